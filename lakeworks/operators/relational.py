@@ -49,3 +49,17 @@ def null_safe_differs(a: Sequence[Column], b: Sequence[Column]) -> Column:
         d = ~x.eqNullSafe(y)
         cond = d if cond is None else (cond | d)
     return cond
+
+
+def join_count_by_strategy(large: DataFrame, small: DataFrame, key: str, max_small_rows: int) -> DataFrame:
+    """Inner-join row counts under the default plan and with the small side broadcast.
+
+    Two rows, ``strategy`` ('default' or 'broadcast') and ``matched_rows``. The
+    broadcast variant ships ``small`` to every task only after its size is
+    proven; both counts run in one distributed job.
+    """
+    default = large.join(small, key, "inner").agg(F.count(F.lit(1)).alias("matched_rows"))
+    shipped = large.join(broadcast_if_small(small, max_small_rows), key, "inner").agg(F.count(F.lit(1)).alias("matched_rows"))
+    return default.select(F.lit("default").alias("strategy"), "matched_rows").unionByName(
+        shipped.select(F.lit("broadcast").alias("strategy"), "matched_rows")
+    )
