@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that round-trip text exactly: quotes doubled inside quoted
-# fields, multi-line fields allowed, white space kept, empty and null distinct.
+# fields, white space kept, and empty text ("") kept apart from null (an
+# unquoted empty field). The read-side null marker is a character that never
+# occurs in text, so only truly empty fields become null.
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
 }
 CSV_WRITE_OPTIONS = {
@@ -37,10 +39,16 @@ def read_csv(
     path: str,
     schema: T.StructType | str | None = None,
     infer: bool = False,
+    multiline: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """CSV with a header row: declared schema, inferred types, or all strings."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).options(**(options or {}))
+    """CSV with a header row: declared schema, inferred types, or all strings.
+
+    ``multiline`` allows quoted fields with line breaks, at the price of one
+    task per file; the default keeps large files splittable across tasks.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true" if multiline else "false")
+    reader = reader.options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -96,13 +104,13 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType
     return spark.read.parquet(dst)
 
 
-def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+def count_csv_rows(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Data rows of a CSV file (header excluded), counted by the cluster.
 
-    Fields are not parsed into columns beyond what the count needs; quoted
-    multi-line fields still count as one row.
+    The file is split across tasks and no column is materialised. Set
+    ``multiline`` when quoted fields may hold line breaks.
     """
-    return read_csv(spark, path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return read_csv(spark, path, multiline=multiline).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
 def decoded_file_name(path: Column) -> Column:
@@ -114,14 +122,37 @@ def decoded_file_name(path: Column) -> Column:
 def read_side_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Whole text files of a folder as ``(file_name, text)``; empty files give ''.
 
-    Read as binary files so empty files are kept (whole-text reads skip
-    them); each file is decoded as UTF-8. Read errors surface as job failures.
+    File contents are read by the cluster as binary files and decoded as
+    UTF-8. File scans skip zero-length files, so those are taken from the
+    folder listing (names only) and given the empty text. Read errors
+    surface as job failures, never as missing files.
     """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.load(folder)
-    return raw.select(decoded_file_name(F.col("path")).alias("file_name"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    texts = raw.select(decoded_file_name(F.col("path")).alias("file_name"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    empty = empty_file_names(spark, folder, glob)
+    if not empty:
+        return texts
+    return texts.unionByName(spark.createDataFrame([(n, "") for n in empty], "file_name STRING, text STRING"))
+
+
+def empty_file_names(spark: SparkSession, folder: str, glob: str | None = None) -> list[str]:
+    """Names of the zero-length visible files under ``folder``, from a file system listing."""
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and not name.startswith(("_", ".")) and (glob is None or fnmatch.fnmatch(name, glob)):
+            names.append(name)
+    return names
 
 
 def attach_text(df: DataFrame, side: DataFrame, file_name: Column, out: str = "text") -> DataFrame:
