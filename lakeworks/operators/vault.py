@@ -12,6 +12,7 @@ best-selling product) is reduced locally instead of landing in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,13 +139,20 @@ def retail_vault(customers: DataFrame, products: DataFrame, purchases: DataFrame
     }
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table as Parquet under ``folder/<name>``; returns the paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+    """Write each table as Parquet under ``folder/<name>``; returns the paths.
+
+    The tables of one layer are independent, so their jobs are submitted
+    together: small tables then share the cluster instead of queueing.
+    """
+    paths = {name: f"{folder}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     return paths
 
 

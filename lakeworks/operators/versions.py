@@ -65,15 +65,19 @@ class VersionedTable:
         self.changes_path = f"{self.path}/changes"
         self.log_path = f"{self.path}/log"
         self.sql_name: str | None = None
+        self._log: list[Commit] | None = None
 
     # Log ---------------------------------------------------------------------
 
-    def commits(self) -> list[Commit]:
-        """Committed versions in order (a small metadata read)."""
-        if not path_exists(self.spark, self.log_path):
-            return []
-        rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy("version").collect()
-        return [Commit(r.version, r.operation, r.base, r.committed_at, r.schema_json) for r in rows]
+    def commits(self, refresh: bool = False) -> list[Commit]:
+        """Committed versions in order (a small metadata read, kept after the first)."""
+        if self._log is None or refresh:
+            if not path_exists(self.spark, self.log_path):
+                self._log = []
+            else:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).orderBy("version").collect()
+                self._log = [Commit(r.version, r.operation, r.base, r.committed_at, r.schema_json) for r in rows]
+        return list(self._log)
 
     def latest_version(self) -> int:
         commits = self.commits()
@@ -98,7 +102,7 @@ class VersionedTable:
             raise SchemaMismatchError(f"table schema is {want}, write has {got}")
 
     def _commit(self, operation: str, inserts: DataFrame | None, deletes: DataFrame | None, base: bool, schema: T.StructType) -> int:
-        commits = self.commits()
+        commits = self.commits(refresh=True)
         version = commits[-1].version + 1 if commits else 0
         cols = schema.fieldNames()
         parts = []
@@ -116,6 +120,7 @@ class VersionedTable:
             now = commits[-1].committed_at
         entry = self.spark.createDataFrame([(version, operation, base, now, schema.json())], LOG_SCHEMA)
         entry.write.mode("overwrite").parquet(f"{self.log_path}/version={version}")
+        self._log = [*commits, Commit(version, operation, base, now, schema.json())]
         if self.sql_name:
             self.spark.catalog.recoverPartitions(self.sql_name)
         return version
