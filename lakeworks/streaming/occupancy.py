@@ -2,9 +2,16 @@
 
 Windows are half-open ``[start, end)`` and aligned to the Unix epoch. Copies
 of a reading (same ``reading_id``) count once and readings without an event
-time are ignored. Without a watermark the de-duplication keeps every id in
-state, which complete-mode results need to stay exact; with one it uses
-``dropDuplicatesWithinWatermark`` and state is released as time moves on.
+time are ignored.
+
+Without a watermark (complete mode) copies are removed with
+``dropDuplicates`` on the id, whose state keeps every id: complete-mode
+results must stay exact for arbitrarily late rows. With a watermark, copies
+are collapsed by a first windowed aggregation keyed by window and id, and a
+second aggregation chained on ``window_time`` produces the result. A row is
+then dropped only once its window has closed (a de-duplication operator
+would drop every row behind the watermark), and the per-reading state of a
+window is released when the window closes.
 """
 
 from __future__ import annotations
@@ -15,11 +22,19 @@ from pyspark.sql import functions as F
 from lakeworks.functions.readings import is_occupied
 
 
-def distinct_timed(readings: DataFrame, watermark: str | None = None) -> DataFrame:
-    rows = readings.filter(F.col("event_time").isNotNull())
-    if watermark is None:
-        return rows.dropDuplicates(["reading_id"])
-    return rows.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["reading_id"])
+def distinct_timed(readings: DataFrame) -> DataFrame:
+    """Readings with an event time, one per id; for complete-mode results."""
+    return readings.filter(F.col("event_time").isNotNull()).dropDuplicates(["reading_id"])
+
+
+def distinct_in_window(readings: DataFrame, size: str, delay: str, keys: list[str]) -> DataFrame:
+    """One row per window, ``keys`` and reading id, under a watermark of ``delay``.
+
+    Output: ``window`` plus ``keys`` and ``status``; emitted when the window
+    closes, so a late copy or a late reading still counts while it is open.
+    """
+    rows = readings.filter(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    return rows.groupBy(F.window("event_time", size).alias("window"), *keys, "reading_id").agg(F.first("status").alias("status"))
 
 
 def _bounds(col: str = "window") -> list:
@@ -57,9 +72,9 @@ def finalized_occupancy(readings: DataFrame, size: str = "30 seconds", delay: st
     With a watermark of ``delay``, each window is emitted once, when final,
     in append mode; rows arriving after their window closed are dropped.
     """
+    per_reading = distinct_in_window(readings, size, delay, ["terminal", "zone"])
     agg = (
-        distinct_timed(readings, watermark=delay)
-        .groupBy(F.window("event_time", size), "terminal", "zone")
+        per_reading.groupBy(F.window(F.window_time("window"), size).alias("window"), "terminal", "zone")
         .agg(
             F.count(F.lit(1)).alias("count"),
             F.count_if(is_occupied("status")).alias("occupied"),
@@ -71,5 +86,6 @@ def finalized_occupancy(readings: DataFrame, size: str = "30 seconds", delay: st
 
 def late_window_counts(readings: DataFrame, size: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
     """Readings per window under a watermark: late rows count while their window is open."""
-    agg = distinct_timed(readings, watermark=delay).groupBy(F.window("event_time", size)).agg(F.count(F.lit(1)).alias("count"))
+    per_reading = distinct_in_window(readings, size, delay, [])
+    agg = per_reading.groupBy(F.window(F.window_time("window"), size).alias("window")).agg(F.count(F.lit(1)).alias("count"))
     return agg.select(*_bounds(), "count")
