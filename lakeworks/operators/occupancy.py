@@ -83,11 +83,13 @@ def rolling_mean(
     span = seconds * MICROS_PER_SECOND
     size = bucket_seconds * MICROS_PER_SECOND
     us = F.unix_micros(F.col(time_col))
-    own = df.withColumn("_us", us).withColumn("_bucket", ((us - F.pmod(us, F.lit(size))) / F.lit(size)).cast("long"))
-    own = own.withColumn("_target", F.lit(True))
-    spill = own.filter(F.col("_us") - F.col("_bucket") * size >= size - span)
-    spill = spill.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_target", F.lit(False))
-    rows = own.unionByName(spill).repartition(*keys, "_bucket")
+    bucket = ((us - F.pmod(us, F.lit(size))) / F.lit(size)).cast("long")
+    own = F.struct(bucket.alias("b"), F.lit(True).alias("t"))
+    spill = F.struct((bucket + 1).alias("b"), F.lit(False).alias("t"))
+    tags = F.when(F.pmod(us, F.lit(size)) >= size - span, F.array(own, spill)).otherwise(F.array(own))
+    tagged = df.withColumn("_us", us).withColumn("_tag", F.explode(tags))
+    tagged = tagged.withColumn("_bucket", F.col("_tag.b")).withColumn("_target", F.col("_tag.t")).drop("_tag")
+    rows = tagged.repartition(*keys, "_bucket")
     if dedup_key is not None:
         rows = rows.dropDuplicates([*keys, "_bucket", "_target", dedup_key])
     frame = Window.partitionBy(*keys, "_bucket").orderBy("_us").rangeBetween(-span, 0)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,3 +169,34 @@ def version_on(facts: DataFrame, dim: DataFrame, fact_key: str, fact_date: str,
         & (F.col("_vend").isNull() | (F.col(fact_date) < F.col("_vend")))
     )
     return facts.join(versions, cond, "left").drop("_vkey", "_vend")
+
+
+def history_from_extracts(
+    extracts: DataFrame,
+    key: str = "customer_id",
+    date: str = "extract_date",
+    columns: dict[str, str] | None = None,
+    tracked: Sequence[str] = ("address", "loyalty_tier"),
+) -> DataFrame:
+    """The dimension that merging every extract in date order produces, in one pass.
+
+    A version starts at a key's first extract row and wherever a tracked
+    column differs (null-safely) from the key's previous extract row; it ends
+    where the next version starts. One shuffle by key and a window over each
+    key's few extract rows replace one full rewrite of the dimension per
+    extract. ``columns`` maps source columns to dimension names.
+    """
+    columns = columns or {"customer_id": "CustomerID", "name": "Name", "address": "Address", "loyalty_tier": "LoyaltyTier"}
+    rows = extracts.select(*columns, date).dropDuplicates([key, date])
+    order = Window.partitionBy(key).orderBy(date)
+    first = F.row_number().over(order) == 1
+    changed = null_safe_differs([F.col(c) for c in tracked], [F.lag(c).over(order) for c in tracked])
+    starts = rows.withColumn("_starts", first | changed).filter(F.col("_starts")).drop("_starts")
+    versions = starts.withColumn("_end", F.lead(date).over(Window.partitionBy(key).orderBy(date)))
+    return versions.select(
+        surrogate_key(F.col(key), F.col(date)).alias("CustomerSK"),
+        *[F.col(src).alias(dst) for src, dst in columns.items()],
+        F.col(date).alias("StartDate"),
+        F.col("_end").alias("EndDate"),
+        F.col("_end").isNull().alias("IsCurrent"),
+    )

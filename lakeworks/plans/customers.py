@@ -50,15 +50,24 @@ def scd2_history_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of each customer."""
-    dim = customer_history(spark, folder)
+    """The current version of each customer.
+
+    Built with the single-pass form of the replay, which yields the same
+    dimension as merging every extract in order.
+    """
+    dim = scd2.history_from_extracts(read_table(spark, folder, "customer_extracts"))
     return scd2.current_rows(dim).select("CustomerID", "Name", "Address", "LoyaltyTier", "StartDate")
 
 
 def purchases_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Each purchase with the customer's address and tier valid on the purchase date."""
+    """Each purchase with the customer's address and tier valid on the purchase date.
+
+    The dimension comes from the single-pass form of the replay; the join is
+    an equi-join on the customer with the validity range as a condition, so
+    a busy account's purchases are split by adaptive skew handling.
+    """
     purchases = read_table(spark, folder, "purchases")
-    dim = customer_history(spark, folder)
+    dim = scd2.history_from_extracts(read_table(spark, folder, "customer_extracts"))
     joined = scd2.version_on(purchases, dim, "customer_id", "purchase_date", ["Address", "LoyaltyTier"])
     return joined.select(
         "customer_id",

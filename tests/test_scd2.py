@@ -88,3 +88,15 @@ def test_version_on_date(spark):
         (2, D(2024, 3, 1), None, None),
     ]
     assert facts.count() == scd2.version_on(facts, dim, "customer_id", "d", ["Address"]).filter(F.lit(True)).count()
+
+
+def test_single_pass_history_equals_merge_replay(spark, tmp_path):
+    schema = "customer_id BIGINT, name STRING, address STRING, contact STRING, loyalty_tier STRING, extract_date DATE"
+    rows = []
+    for date, load in LOADS:
+        rows += [(c, n, a, None, t, date) for c, n, a, t in load]
+    rows.append(rows[0])
+    extracts = spark.createDataFrame(rows, schema)
+    replayed = scd2.replay(spark, extracts, [d for d, _ in LOADS], str(tmp_path / "dim"))
+    single = scd2.history_from_extracts(extracts)
+    assert sorted(tuple(r) for r in replayed.collect()) == sorted(tuple(r) for r in single.select(*replayed.columns).collect())
