@@ -54,3 +54,18 @@ def top_zones(priced: DataFrame, n: int = 5) -> DataFrame:
     best = zone_fee_totals(priced).orderBy(F.col("total_fee").desc(), F.col("zone_id").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("total_fee").desc(), F.col("zone_id").asc()))
     return best.select(rank.cast("int").alias("rank"), "zone_id", F.col("total_fee").cast("decimal(28,2)").alias("total_fee"), "stays")
+
+
+def fee_reconciliation(priced: DataFrame) -> DataFrame:
+    """Per zone: what stays paid against their tariff fee.
+
+    Only stays with both a fee and a paid amount count. A plain aggregate by
+    zone with a partial step; the fleet vehicle's many stays add no skew.
+    """
+    both = priced.filter(F.col("fee").isNotNull() & F.col("paid_amount").isNotNull())
+    agg = both.groupBy("zone_id").agg(
+        F.count(F.lit(1)).alias("priced_stays"),
+        F.sum("fee").cast("decimal(28,2)").alias("total_fee"),
+        F.sum("paid_amount").cast("decimal(28,2)").alias("total_paid"),
+    )
+    return agg.withColumn("paid_minus_fee", (F.col("total_paid") - F.col("total_fee")).cast("decimal(28,2)"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.readings import is_occupied
+from lakeworks.functions.readings import is_occupied, normalized_status
 from lakeworks.functions.timeparts import MICROS_PER_SECOND, utc_date
 
 
@@ -110,3 +110,36 @@ def rolling_occupancy(readings: DataFrame, seconds: int = 5, bucket_seconds: int
         rows, ["terminal", "zone"], "event_time", "_occ", seconds, "rolling_occupancy", bucket_seconds, dedup_key="reading_id"
     )
     return rolled.select("reading_id", "terminal", "zone", "event_time", "rolling_occupancy")
+
+
+def stuck_sensors(readings: DataFrame, min_readings: int = 20) -> DataFrame:
+    """Sensors whose known statuses never change over at least ``min_readings`` readings.
+
+    Per terminal, zone and slot id (readings without a slot id are skipped,
+    copies count once): ``readings`` is the number of readings, and a sensor
+    is reported when at least ``min_readings`` of them have a known status
+    (occupied or available) and all of those are the same; ``status`` is that
+    status. One aggregate with a partial step, so a chatty sensor is no hotter
+    than any other.
+    """
+    rows = readings.filter(F.col("slot_id").isNotNull()).dropDuplicates(["reading_id"])
+    per_sensor = rows.withColumn("_s", normalized_status("status")).groupBy("terminal", "zone", "slot_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("_s").alias("_known"),
+        F.min("_s").alias("_lo"),
+        F.max("_s").alias("_hi"),
+    )
+    stuck = per_sensor.filter((F.col("_known") >= min_readings) & (F.col("_lo") == F.col("_hi")))
+    return stuck.select("terminal", "zone", "slot_id", "readings", F.col("_lo").alias("status"))
+
+
+def lateness_by_terminal(labelled: DataFrame) -> DataFrame:
+    """Per terminal: readings with an event time by lateness label, and the late share."""
+    rows = labelled.filter(F.col("lateness").isNotNull()).dropDuplicates(["reading_id"])
+    agg = rows.groupBy("terminal").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("lateness") == "late").alias("late"),
+        F.count_if(F.col("lateness") == "on-time").alias("on_time"),
+        F.count_if(F.col("lateness") == "current").alias("current"),
+    )
+    return agg.withColumn("late_share", F.col("late").cast("double") / F.col("readings"))

@@ -106,6 +106,24 @@ def sql_table_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT terminal, count(*) AS readings FROM {name} GROUP BY terminal")
 
 
+def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors whose known status never changes over at least 20 readings (maintenance report)."""
+    return occupancy.stuck_sensors(_readings(spark, folder), min_readings=20)
+
+
+def lateness_by_terminal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per terminal, how many readings arrived late, on time or current, and the late share."""
+    return occupancy.lateness_by_terminal(label_lateness(_readings(spark, folder)))
+
+
+def stay_fee_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone, paid amounts of priced stays against their tariff fees."""
+    stays, tariffs = _stays_and_tariffs(spark, folder)
+    valid, _ = fees.split_stays(stays)
+    priced = fees.price_stays(valid, tariffs)
+    return fees.fee_reconciliation(priced)
+
+
 # Reference statements --------------------------------------------------------
 
 _DISTINCT_READINGS = """
@@ -187,3 +205,28 @@ FROM (VALUES ('flat'), ('partitioned')) l(layout)
 """
 
 SQL_TABLE_QUERY_SQL = "SELECT terminal, count(*) AS readings FROM slot_readings GROUP BY terminal"
+
+STUCK_SENSORS_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) *,
+             CASE lower(trim(status)) WHEN 'occupied' THEN 'Occupied' WHEN 'available' THEN 'Available' END AS s
+           FROM slot_readings WHERE slot_id IS NOT NULL)
+SELECT terminal, zone, slot_id, count(*) AS readings, min(s) AS status
+FROM r GROUP BY terminal, zone, slot_id
+HAVING count(s) >= 20 AND min(s) = max(s)
+"""
+
+LATENESS_BY_TERMINAL_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (reading_id) * FROM ({LATENESS_LABEL_SQL}) x JOIN slot_readings USING (reading_id)
+           WHERE lateness IS NOT NULL)
+SELECT terminal, count(*) AS readings, count(*) FILTER (WHERE lateness = 'late') AS late,
+       count(*) FILTER (WHERE lateness = 'on-time') AS on_time, count(*) FILTER (WHERE lateness = 'current') AS current,
+       (count(*) FILTER (WHERE lateness = 'late')) / count(*) AS late_share
+FROM l GROUP BY terminal
+"""
+
+STAY_FEE_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT zone_id, paid_amount, {_FEE} AS fee FROM ({_PRICED}))
+SELECT zone_id, count(*) AS priced_stays, CAST(sum(fee) AS DECIMAL(28,2)) AS total_fee,
+       CAST(sum(paid_amount) AS DECIMAL(28,2)) AS total_paid, CAST(sum(paid_amount) - sum(fee) AS DECIMAL(28,2)) AS paid_minus_fee
+FROM f WHERE fee IS NOT NULL AND paid_amount IS NOT NULL GROUP BY zone_id
+"""
