@@ -31,7 +31,7 @@ def _numeric(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
-def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 10, relative_error: float = 0.001) -> DataFrame:
+def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 8, relative_error: float = 0.005) -> DataFrame:
     """Add ``_zorder``: the bit-interleaved quantile buckets of ``cols``.
 
     Only ``2**bits - 1`` bounds per column reach the driver. Nulls get the
@@ -58,7 +58,7 @@ def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 10, relative_erro
     return out.withColumn("_zorder", z).drop(*[f"_num_{c}" for c in cols], *[f"_bucket_{c}" for c in cols])
 
 
-def cluster_by(df: DataFrame, path: str, cols: Sequence[str], files: int, bits: int = 10) -> None:
+def cluster_by(df: DataFrame, path: str, cols: Sequence[str], files: int, bits: int = 8) -> None:
     """Write ``df`` to ``path`` as ``files`` Parquet files Z-ordered on ``cols``.
 
     With one column this is a plain range sort on it.
@@ -77,11 +77,12 @@ def file_stats(spark: SparkSession, path: str, cols: Sequence[str]) -> DataFrame
     One scan of just the named columns, aggregated by the file each row came
     from; files without rows do not appear.
     """
-    rows = spark.read.parquet(path).select(*cols, decoded_file_name(F.col("_metadata.file_path")).alias("file_name"))
+    rows = spark.read.parquet(path).select(*cols, F.col("_metadata.file_path").alias("_path"))
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in cols:
         aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"), F.count_if(F.col(c).isNull()).alias(f"{c}_nulls")]
-    return rows.groupBy("file_name").agg(*aggs)
+    per_file = rows.groupBy("_path").agg(*aggs)
+    return per_file.select(decoded_file_name(F.col("_path")).alias("file_name"), *[a for a in per_file.columns if a != "_path"])
 
 
 def write_file_stats(spark: SparkSession, path: str, cols: Sequence[str]) -> str:
