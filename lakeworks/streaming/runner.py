@@ -55,17 +55,22 @@ def start(
     partition_by: Sequence[str] | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    console_rows: int = 20,
+    truncate: bool = False,
 ) -> StreamingQuery:
     """Start a named query with a checkpoint.
 
-    ``sink`` is a Parquet folder (file sink, append mode) or a
-    ``foreachBatch`` function. ``trigger`` defaults to draining what is
-    available now and stopping.
+    ``sink`` is a Parquet folder (file sink, append mode), a
+    ``foreachBatch`` function, or ``"console"`` to print each batch (for
+    watching a query by eye; ``console_rows`` and ``truncate`` as in Spark).
+    ``trigger`` defaults to draining what is available now and stopping.
     """
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if callable(sink):
         writer = writer.foreachBatch(sink)
+    elif sink == "console":
+        writer = writer.format("console").option("numRows", str(console_rows)).option("truncate", str(truncate).lower())
     else:
         writer = writer.format("parquet").option("path", sink)
         if partition_by:
