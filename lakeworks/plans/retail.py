@@ -12,6 +12,7 @@ tables; the test suite compares each job with its statement.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,51 +99,96 @@ def vault_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 # PIT tables and star -------------------------------------------------------
 
 
-def build_pits(vault: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    pit_customer = W.pit(vault["hub_customer"], vault["sat_customer"], V.CUSTOMER_HK)
-    pit_product = W.pit(vault["hub_product"], vault["sat_product"], V.PRODUCT_HK)
-    return {
-        "pit_customer": pit_customer,
-        "pit_product": pit_product,
-        "pit_purchase": W.pit_purchase(vault["link_purchase"], vault["sat_purchase"], pit_customer, pit_product),
+# What each warehouse table is built from.
+DEPENDS_ON = {
+    "pit_customer": ["hub_customer", "sat_customer"],
+    "pit_product": ["hub_product", "sat_product"],
+    "pit_purchase": ["link_purchase", "sat_purchase", "pit_customer", "pit_product"],
+    "dim_customer": ["pit_customer"],
+    "dim_product": ["pit_product"],
+    "fact_purchase": ["pit_purchase"],
+}
+VAULT_TABLES = ["hub_customer", "hub_product", "link_purchase", "sat_customer", "sat_product", "sat_purchase"]
+PIT_TABLES = ["pit_customer", "pit_product", "pit_purchase"]
+STAR_TABLES = ["dim_customer", "dim_product", "fact_purchase"]
+KEYED_TABLES = ["hub_customer", "hub_product", "link_purchase"]
+
+
+def _needed(targets: list[str]) -> set[str]:
+    needed, todo = set(), list(targets)
+    while todo:
+        t = todo.pop()
+        if t not in needed:
+            needed.add(t)
+            todo.extend(DEPENDS_ON.get(t, []))
+    return needed
+
+
+def build_pits(vault: dict[str, DataFrame], names: list[str] = PIT_TABLES) -> dict[str, DataFrame]:
+    out = {}
+    if "pit_customer" in names or "pit_purchase" in names:
+        out["pit_customer"] = W.pit(vault["hub_customer"], vault["sat_customer"], V.CUSTOMER_HK)
+    if "pit_product" in names or "pit_purchase" in names:
+        out["pit_product"] = W.pit(vault["hub_product"], vault["sat_product"], V.PRODUCT_HK)
+    if "pit_purchase" in names:
+        out["pit_purchase"] = W.pit_purchase(vault["link_purchase"], vault["sat_purchase"], out["pit_customer"], out["pit_product"])
+    return {k: v for k, v in out.items() if k in names}
+
+
+def build_star(pits: dict[str, DataFrame], names: list[str] = STAR_TABLES) -> dict[str, DataFrame]:
+    makers = {
+        "dim_customer": lambda: W.dimension(pits["pit_customer"], W.DIM_CUSTOMER_COLUMNS),
+        "dim_product": lambda: W.dimension(pits["pit_product"], W.DIM_PRODUCT_COLUMNS),
+        "fact_purchase": lambda: W.fact(pits["pit_purchase"]),
     }
+    return {name: makers[name]() for name in names}
 
 
-def build_star(pits: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "dim_customer": W.dimension(pits["pit_customer"], W.DIM_CUSTOMER_COLUMNS),
-        "dim_product": W.dimension(pits["pit_product"], W.DIM_PRODUCT_COLUMNS),
-        "fact_purchase": W.fact(pits["pit_purchase"]),
-    }
-
-
-def load_warehouse(spark: SparkSession, folder: str, out: str | None = None) -> dict[str, DataFrame]:
-    """The whole chain: vault, key check, PIT tables and star, each layer written.
+def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None = None, out: str | None = None) -> dict[str, DataFrame]:
+    """Vault, PIT tables and star, each layer written and read back.
 
-    The hash keys are validated before the star is built; a true collision
-    stops the load.
+    Only the tables ``targets`` depend on are built (all when None). The
+    hash keys of the hubs and links used are validated before the star is
+    built; a true collision stops the load.
     """
+    needed = _needed(targets or STAR_TABLES)
     out = out or scratch_dir(spark, "warehouse")
-    vault = load_vault(spark, folder, f"{out}/vault")
-    V.assert_no_collisions(V.retail_key_check(*_staging(spark, folder)))
-    pits = V.read_tables(spark, V.write_tables(build_pits(vault), f"{out}/pit"))
-    star = V.read_tables(spark, V.write_tables(build_star(pits), f"{out}/star"))
+    customers, products, purchases = _staging(spark, folder)
+    labels = [t for t in KEYED_TABLES if t in needed]
+    report = V.retail_key_check(customers, products, purchases).filter(F.col("label").isin(labels))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # The key check reads only staging tables, so it runs beside the writes.
+        checked = pool.submit(V.assert_no_collisions, report) if labels else None
+        vault_all = V.retail_vault(customers, products, purchases)
+        vault = V.read_tables(spark, V.write_tables({t: vault_all[t] for t in VAULT_TABLES if t in needed}, f"{out}/vault"))
+        pit_names = [t for t in PIT_TABLES if t in needed]
+        pits = V.read_tables(spark, V.write_tables(build_pits(vault, pit_names), f"{out}/pit")) if pit_names else {}
+        if checked is not None:
+            checked.result()
+    star_names = [t for t in STAR_TABLES if t in needed]
+    star = V.read_tables(spark, V.write_tables(build_star(pits, star_names), f"{out}/star")) if star_names else {}
     return {**vault, **pits, **star}
 
 
+def _pit_on_vault(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A PIT table computed on the written vault tables it reads."""
+    vault = load_warehouse(spark, folder, [t for t in VAULT_TABLES if t in _needed([name])])
+    return build_pits(vault, [name])[name]
+
+
 def pit_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer PIT: hub joined to each customer's latest satellite row."""
-    return build_pits(load_vault(spark, folder))["pit_customer"]
+    return _pit_on_vault(spark, folder, "pit_customer")
 
 
 def pit_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product PIT: hub joined to each SKU's latest satellite row."""
-    return build_pits(load_vault(spark, folder))["pit_product"]
+    return _pit_on_vault(spark, folder, "pit_product")
 
 
 def pit_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase PIT: link joined to its satellite and both hub PITs."""
-    return build_pits(load_vault(spark, folder))["pit_purchase"]
+    return _pit_on_vault(spark, folder, "pit_purchase")
 
 
 PIT_AS_OF = dt.date(2024, 6, 30)
@@ -157,23 +203,23 @@ def pit_customer_as_of(spark: SparkSession, folder: str, as_of: dt.date = PIT_AS
 
 
 def star_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer dimension, written with the rest of the warehouse and read back."""
-    return load_warehouse(spark, folder)["dim_customer"]
+    """Customer dimension, written through its vault and PIT tables and read back."""
+    return load_warehouse(spark, folder, ["dim_customer"])["dim_customer"]
 
 
 def star_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Product dimension, written with the rest of the warehouse and read back."""
-    return load_warehouse(spark, folder)["dim_product"]
+    """Product dimension, written through its vault and PIT tables and read back."""
+    return load_warehouse(spark, folder, ["dim_product"])["dim_product"]
 
 
 def star_fact_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase fact, written with the rest of the warehouse and read back."""
-    return load_warehouse(spark, folder)["fact_purchase"]
+    """Purchase fact, written through the vault and PIT tables and read back."""
+    return load_warehouse(spark, folder, ["fact_purchase"])["fact_purchase"]
 
 
 def star_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: stage, vault, PIT, star, then sales amount per current product category."""
-    wh = load_warehouse(spark, folder)
+    wh = load_warehouse(spark, folder, STAR_TABLES)
     return W.revenue_by(wh["fact_purchase"], wh["dim_product"], V.PRODUCT_HK, "category")
 
 
