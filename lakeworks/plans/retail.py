@@ -147,14 +147,14 @@ def build_star(pits: dict[str, DataFrame], names: list[str] = STAR_TABLES) -> di
 def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None = None, out: str | None = None) -> dict[str, DataFrame]:
     """Vault, PIT tables and star, each layer written and read back.
 
-    Only the tables ``targets`` depend on are built (all when None). The
-    hash keys of the hubs and links used are validated before the star is
-    built; a true collision stops the load.
+    Only the tables ``targets`` depend on are built (all when None). When a
+    star table is built, the hash keys of the hubs and links it uses are
+    validated first; a true collision stops the load.
     """
     needed = _needed(targets or STAR_TABLES)
     out = out or scratch_dir(spark, "warehouse")
     customers, products, purchases = _staging(spark, folder)
-    labels = [t for t in KEYED_TABLES if t in needed]
+    labels = [t for t in KEYED_TABLES if t in needed] if any(t in needed for t in STAR_TABLES) else []
     report = V.retail_key_check(customers, products, purchases).filter(F.col("label").isin(labels))
     with ThreadPoolExecutor(max_workers=1) as pool:
         # The key check reads only staging tables, so it runs beside the writes.
