@@ -16,22 +16,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
-    """Use ``partitions`` shuffle partitions for queries started inside the block.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
-    Stateful queries fix their partition count at the first start (it is
-    kept in the checkpoint), so it is chosen here rather than per batch.
+@contextmanager
+def _state_settings(spark: SparkSession, partitions: int | None):
+    """Settings for stateful queries started inside the block.
+
+    Stateful queries fix their partition count and state store at the first
+    start (both are kept in the checkpoint), so they are chosen here rather
+    than per batch. State goes to RocksDB, which keeps it on local disk
+    instead of the executor heap, so large state (every reading id of a
+    complete-mode de-duplication) does not exhaust memory.
     """
     if partitions is None:
         yield
         return
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def overwrite_table(path: str, partition_by: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
@@ -75,7 +87,7 @@ def start(
         writer = writer.format("parquet").option("path", sink)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-    with _state_partitions(df.sparkSession, state_partitions):
+    with _state_settings(df.sparkSession, state_partitions):
         return writer.start()
 
 
