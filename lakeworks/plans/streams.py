@@ -23,6 +23,8 @@ from lakeworks.streaming.sources import SLOT_READINGS_SCHEMA, readings_stream
 # Stateful streams keep their partition count for life; a small one suits
 # these aggregates, whose state is one row per window and key.
 STATE_PARTITIONS = 8
+# Progress updates kept per query: one small record per micro-batch.
+PROGRESS_RETENTION = 100_000
 
 
 # Library jobs over a streaming DataFrame -------------------------------------------
@@ -71,7 +73,10 @@ def micro_batch_analytics(spark: SparkSession, stream: DataFrame, out: str, chec
 
 def late_drop(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, size: str = "10 seconds", delay: str = "10 seconds") -> tuple[DataFrame, int]:
     """Window counts under a watermark, in append mode, and the number of rows dropped as late."""
-    q = runner.run_available(S.late_window_counts(stream, size, delay), "LateDrop", checkpoint, "append", table, state_partitions=STATE_PARTITIONS)
+    q = runner.run_available(
+        S.late_window_counts(stream, size, delay), "LateDrop", checkpoint, "append", table,
+        state_partitions=STATE_PARTITIONS, progress_retention=PROGRESS_RETENTION,
+    )
     return spark.read.parquet(table), runner.dropped_by_watermark(q)
 
 
@@ -126,7 +131,10 @@ def stream_processing_time(spark: SparkSession, folder: str) -> DataFrame:
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Batch id and input rows of each micro-batch that read data."""
     out = scratch_dir(spark, "stream-progress")
-    q = runner.run_available(readings_stream(spark, folder, max_files_per_trigger=1), "Progress", f"{out}/checkpoint", "append", f"{out}/table")
+    q = runner.run_available(
+        readings_stream(spark, folder, max_files_per_trigger=1), "Progress", f"{out}/checkpoint", "append", f"{out}/table",
+        progress_retention=PROGRESS_RETENTION,
+    )
     return spark.createDataFrame(runner.data_batches(q), "batch_id BIGINT, input_rows BIGINT")
 
 

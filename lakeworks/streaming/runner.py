@@ -69,6 +69,7 @@ def start(
     state_partitions: int | None = None,
     console_rows: int = 20,
     truncate: bool = False,
+    progress_retention: int | None = None,
 ) -> StreamingQuery:
     """Start a named query with a checkpoint.
 
@@ -76,6 +77,8 @@ def start(
     ``foreachBatch`` function, or ``"console"`` to print each batch (for
     watching a query by eye; ``console_rows`` and ``truncate`` as in Spark).
     ``trigger`` defaults to draining what is available now and stopping.
+    ``progress_retention`` keeps that many progress updates on the query
+    (Spark keeps the last 100 by default).
     """
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -87,8 +90,20 @@ def start(
         writer = writer.format("parquet").option("path", sink)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-    with _state_settings(df.sparkSession, state_partitions):
-        return writer.start()
+    spark = df.sparkSession
+    with _state_settings(spark, state_partitions):
+        if progress_retention is None:
+            return writer.start()
+        key = "spark.sql.streaming.numRecentProgressUpdates"
+        old = spark.conf.get(key, None)
+        spark.conf.set(key, str(progress_retention))
+        try:
+            return writer.start()
+        finally:
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:
@@ -107,9 +122,10 @@ def run_available(
     sink: str | Callable[[DataFrame, int], None],
     partition_by: Sequence[str] | None = None,
     state_partitions: int | None = None,
+    progress_retention: int | None = None,
 ) -> StreamingQuery:
     """Process all input available now in micro-batches, then stop; failures are raised."""
-    query = start(df, name, checkpoint, mode, sink, partition_by, None, state_partitions)
+    query = start(df, name, checkpoint, mode, sink, partition_by, None, state_partitions, progress_retention=progress_retention)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -117,7 +133,10 @@ def run_available(
 
 
 def data_batches(query: StreamingQuery) -> list[tuple[int, int]]:
-    """``(batch_id, input_rows)`` of the micro-batches that read data, from the query's progress."""
+    """``(batch_id, input_rows)`` of the micro-batches that read data, from the query's progress.
+
+    Covers the progress updates the query kept (see ``progress_retention``).
+    """
     seen = {}
     for p in query.recentProgress:
         rows = int(p.get("numInputRows", 0)) if isinstance(p, dict) else int(p.numInputRows)
