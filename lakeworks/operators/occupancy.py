@@ -143,3 +143,20 @@ def lateness_by_terminal(labelled: DataFrame) -> DataFrame:
         F.count_if(F.col("lateness") == "current").alias("current"),
     )
     return agg.withColumn("late_share", F.col("late").cast("double") / F.col("readings"))
+
+
+def hourly_occupancy(readings: DataFrame) -> DataFrame:
+    """Per terminal and UTC hour: distinct readings, occupied readings and their share.
+
+    The hour is the event time truncated to the hour in UTC, computed from
+    epoch microseconds so the session time zone does not matter.
+    """
+    rows = distinct_readings(readings)
+    us = F.unix_micros(F.col("event_time"))
+    hour_us = us - F.pmod(us, F.lit(3600 * MICROS_PER_SECOND))
+    keyed = rows.withColumn("hour_start", F.timestamp_micros(hour_us)).withColumn("occupied", is_occupied("status"))
+    agg = keyed.groupBy("terminal", "hour_start").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("occupied")).alias("occupied"),
+    )
+    return agg.withColumn("occupancy_rate", F.col("occupied").cast("double") / F.col("readings"))

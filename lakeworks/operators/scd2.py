@@ -200,3 +200,30 @@ def history_from_extracts(
         F.col("_end").alias("EndDate"),
         F.col("_end").isNull().alias("IsCurrent"),
     )
+
+
+def load_audit(
+    extracts: DataFrame,
+    key: str = "customer_id",
+    date: str = "extract_date",
+    tracked: Sequence[str] = ("address", "loyalty_tier"),
+) -> DataFrame:
+    """Per extract date: customers delivered, and how many were new, changed or unchanged.
+
+    The classification is the one a merge applies (tracked columns,
+    null-safe), computed in one pass with a window over each key's extract
+    rows; the final ranking of dates runs on one row per extract.
+    """
+    rows = extracts.select(key, *tracked, date).dropDuplicates([key, date])
+    order = Window.partitionBy(key).orderBy(date)
+    first = F.row_number().over(order) == 1
+    changed = null_safe_differs([F.col(c) for c in tracked], [F.lag(c).over(order) for c in tracked])
+    kinds = rows.withColumn("_first", first).withColumn("_changed", changed)
+    per_date = kinds.groupBy(date).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("_first")).alias("new_customers"),
+        F.count_if(~F.col("_first") & F.col("_changed")).alias("changed"),
+        F.count_if(~F.col("_first") & ~F.col("_changed")).alias("unchanged"),
+    )
+    number = F.row_number().over(Window.orderBy(date)).cast("int")
+    return per_date.select(date, number.alias("load_number"), "customers", "new_customers", "changed", "unchanged")

@@ -81,6 +81,11 @@ def purchases_with_customer_version(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def customer_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract date: customers delivered and how many were new, changed or unchanged."""
+    return scd2.load_audit(read_table(spark, folder, "customer_extracts"))
+
+
 # Reference statements. A version starts at a customer's first extract row
 # and wherever the tracked columns differ from the customer's previous extract
 # row; this equals merging the extracts one by one.
@@ -124,3 +129,15 @@ FROM purchases p LEFT JOIN ({SCD2_HISTORY_SQL}) d
   ON d.CustomerID = p.customer_id AND d.StartDate <= p.purchase_date
  AND (d.EndDate IS NULL OR p.purchase_date < d.EndDate)
 """
+
+LOAD_AUDIT_SQL = """
+WITH src AS (SELECT DISTINCT customer_id, address, loyalty_tier, extract_date FROM customer_extracts),
+m AS (SELECT *, row_number() OVER w = 1 AS first,
+             (lag(address) OVER w IS DISTINCT FROM address) OR (lag(loyalty_tier) OVER w IS DISTINCT FROM loyalty_tier) AS changed
+      FROM src WINDOW w AS (PARTITION BY customer_id ORDER BY extract_date)),
+d AS (SELECT extract_date, count(*) AS customers, count(*) FILTER (WHERE first) AS new_customers,
+             count(*) FILTER (WHERE NOT first AND changed) AS changed, count(*) FILTER (WHERE NOT first AND NOT changed) AS unchanged
+      FROM m GROUP BY extract_date)
+SELECT extract_date, CAST(row_number() OVER (ORDER BY extract_date) AS INTEGER) AS load_number, customers, new_customers, changed, unchanged
+FROM d
+"""

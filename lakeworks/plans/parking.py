@@ -116,6 +116,11 @@ def lateness_by_terminal(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.lateness_by_terminal(label_lateness(_readings(spark, folder)))
 
 
+def hourly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per terminal and UTC hour: readings, occupied readings and occupancy."""
+    return occupancy.hourly_occupancy(_readings(spark, folder))
+
+
 def stay_fee_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per zone, paid amounts of priced stays against their tariff fees."""
     stays, tariffs = _stays_and_tariffs(spark, folder)
@@ -230,3 +235,9 @@ SELECT zone_id, count(*) AS priced_stays, CAST(sum(fee) AS DECIMAL(28,2)) AS tot
        CAST(sum(paid_amount) AS DECIMAL(28,2)) AS total_paid, CAST(sum(paid_amount) - sum(fee) AS DECIMAL(28,2)) AS paid_minus_fee
 FROM f WHERE fee IS NOT NULL AND paid_amount IS NOT NULL GROUP BY zone_id
 """
+
+HOURLY_OCCUPANCY_SQL = f"""
+SELECT terminal, make_timestamp(us - us % 3600000000) AS hour_start, count(*) AS readings,
+       count(*) FILTER (WHERE occ) AS occupied, (count(*) FILTER (WHERE occ)) / count(*) AS occupancy_rate
+FROM (SELECT *, epoch_us(event_time) AS us FROM ({_DISTINCT_READINGS})) GROUP BY terminal, hour_start
+"""
