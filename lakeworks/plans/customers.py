@@ -86,7 +86,7 @@ def customer_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.load_audit(read_table(spark, folder, "customer_extracts"))
 
 
-# Reference statements. A version starts at a customer's first extract row
+# Equivalent SQL. A version starts at a customer's first extract row
 # and wherever the tracked columns differ from the customer's previous extract
 # row; this equals merging the extracts one by one.
 

@@ -129,7 +129,7 @@ def stay_fee_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return fees.fee_reconciliation(priced)
 
 
-# Reference statements --------------------------------------------------------
+# Equivalent SQL ------------------------------------------------------------------
 
 _DISTINCT_READINGS = """
   SELECT DISTINCT ON (reading_id) *, lower(trim(status)) = 'occupied' AS occ,

@@ -245,7 +245,7 @@ def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return W.order_revenue(read_table(spark, folder, "purchases"), read_table(spark, folder, "product_catalog"))
 
 
-# Reference statements over the staging tables ------------------------------
+# Equivalent SQL over the staging tables ------------------------------------
 
 CATEGORY_REVENUE_SQL = """
 WITH latest AS (

@@ -167,7 +167,7 @@ def stream_concurrent_queries(spark: SparkSession, folder: str) -> DataFrame:
     return counts[0].unionByName(counts[1])
 
 
-# Reference statements (the whole table in one pass, as a batch) ---------------------
+# Equivalent SQL (the whole table in one pass, as a batch) --------------------------
 
 _DISTINCT = """
   SELECT DISTINCT ON (reading_id) *, coalesce(lower(trim(status)) = 'occupied', false) AS occ, epoch_us(event_time) AS us

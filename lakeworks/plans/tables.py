@@ -117,7 +117,7 @@ def table_delete_restore(spark: SparkSession, folder: str) -> DataFrame:
     return ops.join(sizes, "version").select("version", "operation", "rows")
 
 
-# Reference statements -------------------------------------------------------------
+# Equivalent SQL ------------------------------------------------------------------
 
 
 def _extract_sql(date: str) -> str:
