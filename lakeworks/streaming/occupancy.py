@@ -22,9 +22,21 @@ from pyspark.sql import functions as F
 from lakeworks.functions.readings import is_occupied
 
 
-def distinct_timed(readings: DataFrame) -> DataFrame:
-    """Readings with an event time, one per id; for complete-mode results."""
-    return readings.filter(F.col("event_time").isNotNull()).dropDuplicates(["reading_id"])
+def distinct_timed(readings: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Readings with an event time, one per id; for complete-mode results.
+
+    By default the de-duplication state keeps every id, so the result is
+    exact however late a copy comes. Copies are exact, so they share their
+    arrival time; with ``copies_within`` (e.g. ``"6 hours"``) the state of an
+    id is released once arrival time has moved that far past it, which
+    bounds the state. Messages whose arrival time is already behind that
+    point when they are read are then dropped, so choose a delay longer than
+    any replay of old input.
+    """
+    rows = readings.filter(F.col("event_time").isNotNull())
+    if copies_within is None:
+        return rows.dropDuplicates(["reading_id"])
+    return rows.withWatermark("arrival_time", copies_within).dropDuplicatesWithinWatermark(["reading_id"])
 
 
 def distinct_in_window(readings: DataFrame, size: str, delay: str, keys: list[str]) -> DataFrame:
@@ -41,16 +53,16 @@ def _bounds(col: str = "window") -> list:
     return [F.col(f"{col}.start").alias("window_start"), F.col(f"{col}.end").alias("window_end")]
 
 
-def window_counts(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
+def window_counts(readings: DataFrame, size: str = "10 seconds", copies_within: str | None = None) -> DataFrame:
     """Readings per event-time window; no lateness limit."""
-    agg = distinct_timed(readings).groupBy(F.window("event_time", size)).agg(F.count(F.lit(1)).alias("count"))
+    agg = distinct_timed(readings, copies_within).groupBy(F.window("event_time", size)).agg(F.count(F.lit(1)).alias("count"))
     return agg.select(*_bounds(), "count")
 
 
-def windowed_congestion(readings: DataFrame, size: str = "1 minute", threshold: float = 0.5) -> DataFrame:
+def windowed_congestion(readings: DataFrame, size: str = "1 minute", threshold: float = 0.5, copies_within: str | None = None) -> DataFrame:
     """Share of occupied readings per terminal, zone and window, kept above ``threshold``."""
     agg = (
-        distinct_timed(readings)
+        distinct_timed(readings, copies_within)
         .groupBy("terminal", "zone", F.window("event_time", size))
         .agg(F.count_if(is_occupied("status")).alias("occupied_count"), F.count(F.lit(1)).alias("total_slots"))
     )
@@ -59,10 +71,12 @@ def windowed_congestion(readings: DataFrame, size: str = "1 minute", threshold:
     return out.filter(F.col("occupancy_rate") > threshold)
 
 
-def sliding_occupancy(readings: DataFrame, size: str = "15 seconds", slide: str = "5 seconds", threshold: float = 0.85) -> DataFrame:
+def sliding_occupancy(
+    readings: DataFrame, size: str = "15 seconds", slide: str = "5 seconds", threshold: float = 0.85, copies_within: str | None = None
+) -> DataFrame:
     """Mean occupancy per terminal over sliding windows, with an alert flag above ``threshold``."""
     occ = F.when(is_occupied("status"), F.lit(1.0)).otherwise(F.lit(0.0))
-    agg = distinct_timed(readings).groupBy("terminal", F.window("event_time", size, slide)).agg(F.avg(occ).alias("avg_occupancy"))
+    agg = distinct_timed(readings, copies_within).groupBy("terminal", F.window("event_time", size, slide)).agg(F.avg(occ).alias("avg_occupancy"))
     return agg.select("terminal", *_bounds(), "avg_occupancy", (F.col("avg_occupancy") > threshold).alias("high_occupancy_alert"))
 
 

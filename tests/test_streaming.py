@@ -19,7 +19,8 @@ def _write_batches(spark, folder, batches):
     for i, batch in enumerate(batches):
         rows = []
         for seconds, status in batch:
-            rows.append((rid, "T1", "P1", 1, status, EPOCH + dt.timedelta(seconds=seconds), EPOCH))
+            event = EPOCH + dt.timedelta(seconds=seconds)
+            rows.append((rid, "T1", "P1", 1, status, event, event + dt.timedelta(seconds=1)))
             rid += 1
         out = os.path.join(folder, f"b{i}")
         spark.createDataFrame(rows, SLOT_READINGS_SCHEMA).coalesce(1).write.parquet(out)
@@ -56,3 +57,14 @@ def test_ingest_restart_adds_nothing(spark, tmp_path):
     first = streams.ingest_readings(spark, _stream(spark, src), table, ckpt).count()
     again = streams.ingest_readings(spark, _stream(spark, src), table, ckpt).count()
     assert first == again == 2
+
+
+def test_bounded_copy_state_gives_same_counts(spark, tmp_path):
+    src = str(tmp_path / "in")
+    _write_batches(spark, src, [[(1, "Occupied"), (12, "Occupied")], [(13, "Available")]])
+    exact = streams.complete_table(spark, S.window_counts(_stream(spark, src), "10 seconds"), "ExactCounts", str(tmp_path / "t1"), str(tmp_path / "c1"))
+    bounded = streams.complete_table(
+        spark, S.window_counts(_stream(spark, src), "10 seconds", copies_within="1 hour"), "BoundedCounts", str(tmp_path / "t2"), str(tmp_path / "c2")
+    )
+    assert spark_rows(exact) == spark_rows(bounded)
+    assert [r[-1] for r in spark_rows(exact)] == [1, 2]
