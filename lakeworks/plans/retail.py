@@ -12,6 +12,7 @@ tables; the test suite compares each job with its statement.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from lakeworks.operators import vault as V
 from lakeworks.operators import warehouse as W
 from lakeworks.session import scratch_dir
-from lakeworks.sources.tables import read_table
+from lakeworks.sources.tables import read_table, table_path
+
+
+STAGING_TABLES = ["customer_extracts", "product_catalog", "purchases"]
 
 
 def _staging(spark: SparkSession, folder: str):
@@ -147,7 +151,9 @@ def build_star(pits: dict[str, DataFrame], names: list[str] = STAR_TABLES) -> di
 def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None = None, out: str | None = None) -> dict[str, DataFrame]:
     """Vault, PIT tables and star, each layer written and read back.
 
-    Only the tables ``targets`` depend on are built (all when None). When a
+    Vault tables are bucketed on their hash key (one bucket per 128 MB of
+    staging data), so the PIT joins of hubs to satellites and of the link to
+    its satellite need no shuffle. Only the tables ``targets`` depend on are built (all when None). When a
     star table is built, the hash keys of the hubs and links it uses are
     validated first; a true collision stops the load.
     """
@@ -160,7 +166,10 @@ def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None =
         # The key check reads only staging tables, so it runs beside the writes.
         checked = pool.submit(V.assert_no_collisions, report) if labels else None
         vault_all = V.retail_vault(customers, products, purchases)
-        vault = V.read_tables(spark, V.write_tables({t: vault_all[t] for t in VAULT_TABLES if t in needed}, f"{out}/vault"))
+        buckets = V.bucket_count(spark, [table_path(folder, t) for t in STAGING_TABLES])
+        prefix = f"vault_{uuid.uuid4().hex[:12]}"
+        wanted = {t: vault_all[t] for t in VAULT_TABLES if t in needed}
+        vault = V.write_bucketed(spark, wanted, f"{out}/vault", V.BUCKET_KEYS, buckets, prefix)
         pit_names = [t for t in PIT_TABLES if t in needed]
         pits = V.read_tables(spark, V.write_tables(build_pits(vault, pit_names), f"{out}/pit")) if pit_names else {}
         if checked is not None:

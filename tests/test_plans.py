@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -66,3 +67,27 @@ def test_rolling_window_has_one_shuffle(spark, folder):
 def test_no_python_evaluation(spark, folder, job):
     plan = _executed(job(spark, folder))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_bucketed_vault_tables_join_without_exchange(spark, tmp_path):
+    from lakeworks.operators import vault as V
+    from lakeworks.operators import warehouse as W
+
+    # Made-up customers over three extracts.
+    rows = [(i, f"n{i}", f"a{i % 7}", None, None, d) for i in range(200) for d in (dt.date(2024, 1, 31), dt.date(2024, 3, 31), dt.date(2024, 5, 31))]
+    customers = spark.createDataFrame(rows, "customer_id BIGINT, name STRING, address STRING, contact STRING, loyalty_tier STRING, extract_date DATE")
+    tables = {
+        "hub_customer": V.hub(customers, "customer_id", V.CUSTOMER_HK, "extract_date"),
+        "sat_customer": V.satellite(customers, "customer_id", V.CUSTOMER_HK, V.CUSTOMER_ATTRIBUTES, "extract_date"),
+    }
+    stored = V.write_bucketed(spark, tables, str(tmp_path), V.BUCKET_KEYS, 4, "plan_test_vault")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        pit = W.pit(stored["hub_customer"], stored["sat_customer"], V.CUSTOMER_HK)
+        plan = _executed(pit)
+        assert pit.count() == 200
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and _exchanges(plan) == 0
