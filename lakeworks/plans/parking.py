@@ -8,18 +8,23 @@ shared checkpoint location.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.readings import label_lateness, to_readings
 from lakeworks.operators import fees, occupancy
+from lakeworks.operators.measure import median_seconds
 from lakeworks.operators.relational import join_count_by_strategy
 from lakeworks.session import scratch_dir
 from lakeworks.sources import files
 from lakeworks.sources.tables import read_table, table_path
 
 
+log = logging.getLogger(__name__)
+
+
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "slot_readings")
 
@@ -74,10 +79,29 @@ def top_zones_by_fees(spark: SparkSession, folder: str) -> DataFrame:
     return fees.top_zones(fees.price_stays(valid, tariffs), 5)
 
 
-def broadcast_join_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Stays joined to tariffs on zone id, counted with the default plan and with a broadcast."""
+def broadcast_join_count(spark: SparkSession, folder: str, runs: int = 5) -> DataFrame:
+    """Stays joined to tariffs on zone id, counted with the default plan and with a broadcast.
+
+    Each variant's run time (median of ``runs`` after a warm-up) is recorded
+    in a timings table beside the result.
+    """
     stays, tariffs = _stays_and_tariffs(spark, folder)
-    return join_count_by_strategy(stays.select("zone_id"), tariffs.select("zone_id"), "zone_id", fees.MAX_TARIFF_ROWS)
+    counts = join_count_by_strategy(stays.select("zone_id"), tariffs.select("zone_id"), "zone_id", fees.MAX_TARIFF_ROWS)
+    timings = []
+    for strategy in ("default", "broadcast"):
+        variant = counts.filter(F.col("strategy") == strategy)
+        rows, seconds = median_seconds(lambda v=variant: v.collect(), warmups=1, runs=runs)
+        timings.append((strategy, rows[0].matched_rows, seconds))
+    _record(spark, "join-timings", timings, "strategy STRING, matched_rows BIGINT, median_seconds DOUBLE")
+    return spark.createDataFrame([(s, n) for s, n, _ in timings], "strategy STRING, matched_rows BIGINT")
+
+
+def _record(spark: SparkSession, job: str, rows: list[tuple], schema: str) -> str:
+    """Write a small table of measurements under a fresh scratch folder; returns its path."""
+    path = f"{scratch_dir(spark, job)}/measurements"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    log.info("%s: %s", job, rows)
+    return path
 
 
 def partition_filter_count(spark: SparkSession, folder: str, terminal: str = "T2") -> DataFrame:
@@ -87,11 +111,13 @@ def partition_filter_count(spark: SparkSession, folder: str, terminal: str = "T2
     flat, parted = f"{out}/flat", f"{out}/by_terminal"
     files.write_parquet(readings, flat)
     files.write_parquet(readings, parted, partition_by=["terminal"])
-    counts = [
-        spark.read.parquet(path).filter(F.col("terminal") == terminal).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("layout"), "rows")
-        for name, path in (("flat", flat), ("partitioned", parted))
-    ]
-    return counts[0].unionByName(counts[1])
+    measured = []
+    for name, path in (("flat", flat), ("partitioned", parted)):
+        query = spark.read.parquet(path).filter(F.col("terminal") == terminal)
+        n, seconds = median_seconds(query.count, warmups=1, runs=3)
+        measured.append((name, n, seconds))
+    _record(spark, "partition-filter-timings", measured, "layout STRING, rows BIGINT, median_seconds DOUBLE")
+    return spark.createDataFrame([(name, n) for name, n, _ in measured], "layout STRING, rows BIGINT")
 
 
 def readings_table_name(folder: str) -> str:
