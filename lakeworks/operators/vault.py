@@ -299,13 +299,23 @@ def append_new_keys(
 
     Existing rows never change, so loading the same batch twice adds nothing.
     """
-    new_keys = batch.select(business_key).distinct()
-    if path_exists(spark, hub_path):
-        existing = spark.read.parquet(hub_path).select(business_key)
-        new_keys = new_keys.join(existing, business_key, "left_anti")
-    rows = new_keys.select(
+    rows = batch.select(business_key).distinct().select(
         hash_key(business_key).alias(hash_name),
         F.col(business_key),
         *audit(F.lit(load_date), record_source, batch_id),
     )
-    rows.write.mode("append").parquet(hub_path)
+    append_new_rows(spark, hub_path, rows, [hash_name])
+
+
+def append_new_rows(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append to the vault table at ``path`` the rows whose ``keys`` it does not hold yet.
+
+    Works for hubs (hash key), links (link key) and satellites (hash key and
+    load date). Existing rows never change, so a reload adds nothing; the
+    anti join shuffles both sides on the key, or broadcasts a small table.
+    """
+    fresh = rows.dropDuplicates(list(keys))
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).select(*keys)
+        fresh = fresh.join(existing, list(keys), "left_anti")
+    fresh.write.mode("append").parquet(path)

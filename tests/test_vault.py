@@ -167,3 +167,16 @@ def test_order_revenue_uses_latest_price(spark):
     )
     got = {r.category: r.revenue for r in W.order_revenue(purchases, products).collect()}
     assert got == {"B": Decimal("2000.00"), "C": Decimal("5700.00"), None: Decimal("12000.00")}
+
+
+def test_incremental_link_and_satellite_loads(spark, tmp_path, staging):
+    _, _, purchases = staging
+    more = spark.createDataFrame([(1, "P001", D(2023, 12, 1), 3, Decimal("1.00")), (4, "P009", D(2024, 7, 1), 1, None)], PURCHASE_SCHEMA)
+    link_path, sat_path = str(tmp_path / "link"), str(tmp_path / "sat")
+    for batch in (purchases, purchases.unionByName(more), purchases):
+        grain = V.purchase_grain(batch)
+        V.append_new_rows(spark, link_path, V.purchase_link(grain), [V.PURCHASE_HK])
+        V.append_new_rows(spark, sat_path, V.purchase_satellite(grain), [V.PURCHASE_HK, "Load_Date"])
+    assert spark.read.parquet(link_path).count() == 5
+    sat = spark.read.parquet(sat_path)
+    assert sat.count() == 5 and sat.select(V.PURCHASE_HK).distinct().count() == 5
