@@ -172,29 +172,42 @@ BUCKET_KEYS = {
 }
 
 
+# The staging table whose size sets the bucket count of each vault table;
+# tables that join each other share it, so their buckets line up.
+BUCKET_SOURCES = {
+    "hub_customer": "customer_extracts",
+    "sat_customer": "customer_extracts",
+    "hub_product": "product_catalog",
+    "sat_product": "product_catalog",
+    "link_purchase": "purchases",
+    "sat_purchase": "purchases",
+}
+
+
 def write_bucketed(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     folder: str,
     keys: dict[str, str],
-    buckets: int,
+    buckets: int | dict[str, int],
     prefix: str,
     parallel: int = 4,
 ) -> dict[str, DataFrame]:
     """Write tables bucketed (and sorted) on their key; returns them read back as tables.
 
-    Each table is hash-partitioned on its key into ``buckets`` before the
-    write, so every bucket is one file; tables registered as
-    ``<prefix>_<name>`` keep their bucketing when read, and joins or
-    aggregations on the key between tables with the same bucket count run
-    without an exchange.
+    Each table is hash-partitioned on its key into its bucket count (one
+    number for all, or one per table) before the write, so every bucket is
+    one file; tables registered as ``<prefix>_<name>`` keep their bucketing
+    when read, and joins or aggregations on the key between tables with the
+    same bucket count run without an exchange.
     """
 
     def write(name: str) -> None:
         key = keys[name]
+        n = buckets[name] if isinstance(buckets, dict) else buckets
         (
-            tables[name].repartition(buckets, key).write.mode("overwrite")
-            .bucketBy(buckets, key).sortBy(key)
+            tables[name].repartition(n, key).write.mode("overwrite")
+            .bucketBy(n, key).sortBy(key)
             .option("path", f"{folder}/{name}")
             .saveAsTable(f"{prefix}_{name}")
         )
@@ -205,7 +218,7 @@ def write_bucketed(
     return {name: spark.table(f"{prefix}_{name}") for name in tables}
 
 
-def bucket_count(spark: SparkSession, paths: Sequence[str], bytes_per_bucket: int = 128 << 20, most: int = 8192) -> int:
+def bucket_count(spark: SparkSession, paths: Sequence[str], bytes_per_bucket: int = 128 << 20, most: int = 16384) -> int:
     """Buckets for data of the size stored at ``paths``: one per ``bytes_per_bucket``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -152,7 +152,7 @@ def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None =
     """Vault, PIT tables and star, each layer written and read back.
 
     Vault tables are bucketed on their hash key (one bucket per 128 MB of
-    staging data), so the PIT joins of hubs to satellites and of the link to
+    the staging table they come from), so the PIT joins of hubs to satellites and of the link to
     its satellite need no shuffle. Only the tables ``targets`` depend on are built (all when None). When a
     star table is built, the hash keys of the hubs and links it uses are
     validated first; a true collision stops the load.
@@ -166,7 +166,8 @@ def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None =
         # The key check reads only staging tables, so it runs beside the writes.
         checked = pool.submit(V.assert_no_collisions, report) if labels else None
         vault_all = V.retail_vault(customers, products, purchases)
-        buckets = V.bucket_count(spark, [table_path(folder, t) for t in STAGING_TABLES])
+        sizes = {src: V.bucket_count(spark, [table_path(folder, src)]) for src in STAGING_TABLES}
+        buckets = {t: sizes[V.BUCKET_SOURCES[t]] for t in VAULT_TABLES}
         prefix = f"vault_{uuid.uuid4().hex[:12]}"
         wanted = {t: vault_all[t] for t in VAULT_TABLES if t in needed}
         vault = V.write_bucketed(spark, wanted, f"{out}/vault", V.BUCKET_KEYS, buckets, prefix)
