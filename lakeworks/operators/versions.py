@@ -122,7 +122,7 @@ class VersionedTable:
         entry.write.mode("overwrite").parquet(f"{self.log_path}/version={version}")
         self._log = [*commits, Commit(version, operation, base, now, schema.json())]
         if self.sql_name:
-            self.spark.catalog.recoverPartitions(self.sql_name)
+            self._refresh_sql()
         return version
 
     # Writes -------------------------------------------------------------------
@@ -242,10 +242,18 @@ class VersionedTable:
     # SQL ----------------------------------------------------------------------
 
     def register(self, name: str) -> None:
-        """Register the change rows as SQL table ``name`` (partitioned by ``_version``)."""
+        """Register the change rows as SQL table ``name`` (partitioned by ``_version``).
+
+        The history is available to SQL as the view ``<name>_history``, kept
+        current with every commit.
+        """
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.changes_path}'")
-        self.spark.catalog.recoverPartitions(name)
         self.sql_name = name
+        self._refresh_sql()
+
+    def _refresh_sql(self) -> None:
+        self.spark.catalog.recoverPartitions(self.sql_name)
+        self.history().createOrReplaceTempView(f"{self.sql_name}_history")
 
     def snapshot_sql(self, version: int | None = None) -> str:
         """SQL text for the contents at ``version`` over the registered table."""

@@ -104,7 +104,11 @@ def versioned_table_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_delete_restore(spark: SparkSession, folder: str) -> DataFrame:
-    """Members as a SQL-registered versioned table: delete North, read version 0, restore it."""
+    """Members as a SQL-registered versioned table: delete North, read version 0, restore it.
+
+    Deletes, the as-of read and the restore are SQL over the registered
+    table; the history is listed from its SQL view.
+    """
     table = VersionedTable(spark, f"{scratch_dir(spark, 'versioned-members')}/members")
     table.create(read_table(spark, folder, "members"))
     name = "members_versions_" + table.path.rsplit("-", 1)[-1].split("/")[0]
@@ -112,9 +116,7 @@ def table_delete_restore(spark: SparkSession, folder: str) -> DataFrame:
     table.sql_delete("region = 'North'")
     spark.sql(table.snapshot_sql(0)).count()
     table.sql_restore(0)
-    sizes = table.version_sizes()
-    ops = spark.createDataFrame([(c.version, c.operation) for c in table.commits()], "version BIGINT, operation STRING")
-    return ops.join(sizes, "version").select("version", "operation", "rows")
+    return spark.sql(f"SELECT version, operation, rows_after AS rows FROM {name}_history")
 
 
 # Equivalent SQL ------------------------------------------------------------------

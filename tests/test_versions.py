@@ -67,3 +67,5 @@ def test_sql_registered_delete_and_restore(spark, tmp_path):
     assert spark.sql(t.snapshot_sql(0)).count() == 3
     t.sql_restore(0)
     assert _bag(spark.sql(t.snapshot_sql())) == _bag(t.snapshot(0))
+    hist = spark.sql("SELECT version, operation, rows_after FROM members_versions_test_history ORDER BY version").collect()
+    assert [tuple(r) for r in hist] == [(0, "import", 3), (1, "delete", 2), (2, "restore", 3)]
