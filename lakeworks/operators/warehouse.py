@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.relational import broadcast_if_small, latest_per_key, suffixed
 from lakeworks.operators.vault import AUDIT_COLUMNS, CUSTOMER_HK, PRODUCT_HK, PURCHASE_HK
 from lakeworks.functions.keys import hash_key
+from lakeworks.session import checkpoint_root
 
 
 def latest_satellite(sat: DataFrame, hash_name: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -112,14 +113,16 @@ def purchases_of(
 
     ``customer_name`` is a literal or a one-column frame of names to match.
     ``product_keys`` maps ``Hub_Product_HK`` back to ``product_sku``. The name
-    filter leaves a handful of customers, which are broadcast once their count
-    is proven small.
+    filter leaves a handful of customers: they are checkpointed (so the
+    dimension is computed once), counted, and broadcast once their count is
+    proven small.
     """
     if isinstance(customer_name, DataFrame):
         who = dim_customer.join(customer_name.select("name").distinct(), "name", "inner")
     else:
         who = dim_customer.filter(F.col("name") == F.lit(customer_name))
-    who = who.select(CUSTOMER_HK, "customer_id", "name")
+    checkpoint_root(fact_table.sparkSession)
+    who = who.select(CUSTOMER_HK, "customer_id", "name").checkpoint(eager=True)
     rows = fact_table.join(broadcast_if_small(who, max_matching_customers), CUSTOMER_HK, "inner")
     return rows.join(product_keys, PRODUCT_HK, "left").select(
         "customer_id", "name", "product_sku", "purchase_date", "quantity", "sales_amount"
