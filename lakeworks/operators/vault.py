@@ -126,9 +126,13 @@ CUSTOMER_ATTRIBUTES = ["name", "address", "contact", "loyalty_tier"]
 PRODUCT_ATTRIBUTES = ["name", "category", "price"]
 
 
-def retail_vault(customers: DataFrame, products: DataFrame, purchases: DataFrame) -> dict[str, DataFrame]:
-    """The six vault tables from the three staging tables, by table name."""
-    grain = purchase_grain(purchases)
+def retail_vault(customers: DataFrame, products: DataFrame, purchases: DataFrame, grain: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six vault tables from the three staging tables, by table name.
+
+    ``grain`` is the purchases summed to the link grain, when the caller has
+    it already (the link and its satellite both come from it).
+    """
+    grain = grain if grain is not None else purchase_grain(purchases)
     return {
         "hub_customer": hub(customers, "customer_id", CUSTOMER_HK, "extract_date"),
         "hub_product": hub(products, "product_sku", PRODUCT_HK, "extract_date"),

@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,12 +166,22 @@ def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None =
     with ThreadPoolExecutor(max_workers=1) as pool:
         # The key check reads only staging tables, so it runs beside the writes.
         checked = pool.submit(V.assert_no_collisions, report) if labels else None
-        vault_all = V.retail_vault(customers, products, purchases)
-        sizes = {src: V.bucket_count(spark, [table_path(folder, src)]) for src in STAGING_TABLES}
-        buckets = {t: sizes[V.BUCKET_SOURCES[t]] for t in VAULT_TABLES}
-        prefix = f"vault_{uuid.uuid4().hex[:12]}"
-        wanted = {t: vault_all[t] for t in VAULT_TABLES if t in needed}
-        vault = V.write_bucketed(spark, wanted, f"{out}/vault", V.BUCKET_KEYS, buckets, prefix)
+        # The link and its satellite both come from the purchase grain: keep
+        # it while the vault is written so purchases are aggregated once.
+        grain = V.purchase_grain(purchases)
+        shared = "link_purchase" in needed and "sat_purchase" in needed
+        if shared:
+            grain.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            vault_all = V.retail_vault(customers, products, purchases, grain)
+            sizes = {src: V.bucket_count(spark, [table_path(folder, src)]) for src in STAGING_TABLES}
+            buckets = {t: sizes[V.BUCKET_SOURCES[t]] for t in VAULT_TABLES}
+            prefix = f"vault_{uuid.uuid4().hex[:12]}"
+            wanted = {t: vault_all[t] for t in VAULT_TABLES if t in needed}
+            vault = V.write_bucketed(spark, wanted, f"{out}/vault", V.BUCKET_KEYS, buckets, prefix)
+        finally:
+            if shared:
+                grain.unpersist()
         pit_names = [t for t in PIT_TABLES if t in needed]
         pits = V.read_tables(spark, V.write_tables(build_pits(vault, pit_names), f"{out}/pit")) if pit_names else {}
         if checked is not None:
