@@ -25,6 +25,9 @@ from lakeworks.streaming.sources import SLOT_READINGS_SCHEMA, readings_stream
 STATE_PARTITIONS = 8
 # Progress updates kept per query: one small record per micro-batch.
 PROGRESS_RETENTION = 100_000
+# Files per micro-batch for raw ingest: bounds each batch's work and the
+# amount redone after a restart, without one batch per file on large tables.
+FILES_PER_TRIGGER = 1000
 
 
 # Library jobs over a streaming DataFrame -------------------------------------------
@@ -86,8 +89,8 @@ def late_drop(spark: SparkSession, stream: DataFrame, table: str, checkpoint: st
 def readings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings into a landing table by event date, then restart: nothing is repeated."""
     out = scratch_dir(spark, "readings-ingest")
-    ingest_readings(spark, readings_stream(spark, folder, max_files_per_trigger=1), f"{out}/landing", f"{out}/checkpoint")
-    return ingest_readings(spark, readings_stream(spark, folder, max_files_per_trigger=1), f"{out}/landing", f"{out}/checkpoint")
+    ingest_readings(spark, readings_stream(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER), f"{out}/landing", f"{out}/checkpoint")
+    return ingest_readings(spark, readings_stream(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER), f"{out}/landing", f"{out}/checkpoint")
 
 
 def stream_zone_congestion(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +135,7 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Batch id and input rows of each micro-batch that read data."""
     out = scratch_dir(spark, "stream-progress")
     q = runner.run_available(
-        readings_stream(spark, folder, max_files_per_trigger=1), "Progress", f"{out}/checkpoint", "append", f"{out}/table",
+        readings_stream(spark, folder, max_files_per_trigger=FILES_PER_TRIGGER), "Progress", f"{out}/checkpoint", "append", f"{out}/table",
         progress_retention=PROGRESS_RETENTION,
     )
     return spark.createDataFrame(runner.data_batches(q), "batch_id BIGINT, input_rows BIGINT")

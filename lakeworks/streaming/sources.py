@@ -41,9 +41,25 @@ def file_stream(
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``<folder>/<name>.parquet`` as a file stream.
+
+    A table stored as a folder of part files (the usual shape of a large
+    table) is streamed directly; a table stored as a single file is streamed
+    from its parent folder with an exact file-name filter, since a file
+    stream needs a folder.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, folder, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
 def readings_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ``slot_readings`` Parquet file(s) of a folder as a stream."""
-    return file_stream(spark, folder, SLOT_READINGS_SCHEMA, glob="slot_readings*.parquet", max_files_per_trigger=max_files_per_trigger)
+    """The ``slot_readings`` table of a folder as a stream."""
+    return table_stream(spark, folder, "slot_readings", SLOT_READINGS_SCHEMA, max_files_per_trigger)
 
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 5, partitions: int | None = None) -> DataFrame:

@@ -68,3 +68,13 @@ def test_bounded_copy_state_gives_same_counts(spark, tmp_path):
     )
     assert spark_rows(exact) == spark_rows(bounded)
     assert [r[-1] for r in spark_rows(exact)] == [1, 2]
+
+
+def test_table_stored_as_a_folder_streams_too(spark, tmp_path):
+    from lakeworks.plans import streams as plans_streams
+
+    folder = str(tmp_path / "tables")
+    rows = [(i, "T1", "P1", 1, "Occupied", EPOCH + dt.timedelta(seconds=1000 + i), EPOCH + dt.timedelta(seconds=1001 + i)) for i in range(10)]
+    spark.createDataFrame(rows, SLOT_READINGS_SCHEMA).repartition(3).write.parquet(f"{folder}/slot_readings.parquet")
+    out = plans_streams.stream_window_counts_table(spark, folder)
+    assert sum(r["count"] for r in out.collect()) == 10
