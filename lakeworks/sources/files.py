@@ -119,40 +119,29 @@ def decoded_file_name(path: Column) -> Column:
     return F.url_decode(F.replace(last, F.lit("+"), F.lit("%2B")))
 
 
+def file_name_of(path: Column) -> Column:
+    """The last segment of a path that is already decoded (as binary-file scans give it)."""
+    return F.regexp_extract(path, r"([^/]*)$", 1)
+
+
 def read_side_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Whole text files of a folder as ``(file_name, text)``; empty files give ''.
 
     File contents are read by the cluster as binary files and decoded as
-    UTF-8. File scans skip zero-length files, so those are taken from the
-    folder listing (names only) and given the empty text. Read errors
+    UTF-8. File scans skip zero-length files, so those are found by an anti
+    join of the scan's own file list (which Spark already holds) against the
+    files that returned content, and given the empty text. Read errors
     surface as job failures, never as missing files.
     """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.load(folder)
-    texts = raw.select(decoded_file_name(F.col("path")).alias("file_name"), F.decode(F.col("content"), "UTF-8").alias("text"))
-    empty = empty_file_names(spark, folder, glob)
-    if not empty:
-        return texts
-    return texts.unionByName(spark.createDataFrame([(n, "") for n in empty], "file_name STRING, text STRING"))
-
-
-def empty_file_names(spark: SparkSession, folder: str, glob: str | None = None) -> list[str]:
-    """Names of the zero-length visible files under ``folder``, from a file system listing."""
-    import fnmatch
-
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if status.getLen() == 0 and not name.startswith(("_", ".")) and (glob is None or fnmatch.fnmatch(name, glob)):
-            names.append(name)
-    return names
+    texts = raw.select(file_name_of(F.col("path")).alias("file_name"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path STRING")
+    names = listed.select(decoded_file_name(F.col("path")).alias("file_name"))
+    empty = names.join(raw.select(file_name_of(F.col("path")).alias("file_name")), "file_name", "left_anti")
+    return texts.unionByName(empty.withColumn("text", F.lit("")))
 
 
 def attach_text(df: DataFrame, side: DataFrame, file_name: Column, out: str = "text") -> DataFrame:

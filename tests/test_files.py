@@ -30,8 +30,10 @@ def test_side_files_empty_missing_and_odd_names(spark, tmp_path):
     (folder / "ann1cv.txt").write_text("line one\nline two\n", encoding="utf-8")
     (folder / "bob2cv.txt").write_text("", encoding="utf-8")
     (folder / "Żan 3+cv.txt").write_text("x", encoding="utf-8")
+    (folder / "pct%41cv.txt").write_text("y", encoding="utf-8")
+    (folder / "zero%41cv.txt").write_text("", encoding="utf-8")
     side = {r.file_name: r.text for r in files.read_side_files(spark, str(folder)).collect()}
-    assert side == {"ann1cv.txt": "line one\nline two\n", "bob2cv.txt": "", "Żan 3+cv.txt": "x"}
+    assert side == {"ann1cv.txt": "line one\nline two\n", "bob2cv.txt": "", "Żan 3+cv.txt": "x", "pct%41cv.txt": "y", "zero%41cv.txt": ""}
     people = spark.createDataFrame([(1, "ann"), (2, "bob"), (4, "dee")], "id BIGINT, name STRING")
     from pyspark.sql import functions as F
 
