@@ -154,7 +154,7 @@ def attach_text(df: DataFrame, side: DataFrame, file_name: Column, out: str = "t
 def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
     """Register a location as a named table if the name is free; partitions are discovered."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{location}'")
-    if spark.table(name).inputFiles() and _is_partitioned(spark, name):
+    if _is_partitioned(spark, name):
         spark.catalog.recoverPartitions(name)
 
 

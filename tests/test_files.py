@@ -68,3 +68,12 @@ def test_zorder_keeps_rows_and_clusters(spark, tmp_path):
     hits = L.files_that_may_match(spark, out, f"{out}/_file_stats", "a", 3)
     n, _ = L.count_equal(spark, hits, "a", 3)
     assert n == df.filter("a = 3").count() and len(hits) < 4
+
+
+def test_register_partitioned_location_as_table(spark, tmp_path):
+    path = str(tmp_path / "by_terminal")
+    df = spark.createDataFrame([(1, "T1"), (2, "T1"), (3, "T2")], "reading_id BIGINT, terminal STRING")
+    files.write_parquet(df, path, partition_by=["terminal"])
+    files.register_table(spark, "readings_by_terminal_test", path)
+    got = {r.terminal: r.n for r in spark.sql("SELECT terminal, count(*) AS n FROM readings_by_terminal_test GROUP BY terminal").collect()}
+    assert got == {"T1": 2, "T2": 1}
