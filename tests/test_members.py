@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from lakeworks.operators import activity as A
 
 MEMBERS = "id BIGINT, name STRING, age INT, region STRING"
@@ -43,3 +45,13 @@ def test_quarantine_names_first_failing_column(spark):
     valid = A.valid_activity(typed).collect()
     assert [(r.user_id, str(r.activity_date), r.duration_min) for r in valid] == [(1, "2025-01-01", 1.5), (6, "2025-01-01", 2.0)]
     assert A.quarantined_activity(typed).count() + len(valid) == len(rows)
+
+
+def test_typed_activity_is_written_once_and_split(spark, tmp_path):
+    from lakeworks.plans.members import type_activity
+
+    rows = [("1", "2025-01-01", "run", "1.5"), ("x", "2025-01-01", "run", "1"), ("2", "2025-01-01", "run", "n/a")]
+    valid, quarantine = type_activity(spark, spark.createDataFrame(rows, ACTIVITY), str(tmp_path / "typed"))
+    assert [r.user_id for r in valid.collect()] == [1]
+    assert sorted((r.user_id, r.reason) for r in quarantine.collect()) == [("2", "duration_min"), ("x", "user_id")]
+    assert sorted(n for n in os.listdir(tmp_path / "typed") if n.startswith("outcome=")) == ["outcome=quarantine", "outcome=valid"]
