@@ -63,15 +63,22 @@ def _stays_and_tariffs(spark: SparkSession, folder: str):
     return read_table(spark, folder, "parking_stays"), read_table(spark, folder, "zone_tariffs")
 
 
-def parking_fees(spark: SparkSession, folder: str) -> DataFrame:
-    """Price each distinct stay; stays ending before they start go to a quarantine table."""
-    stays, tariffs = _stays_and_tariffs(spark, folder)
+def price_with_quarantine(spark: SparkSession, stays: DataFrame, tariffs: DataFrame, quarantine: str) -> DataFrame:
+    """Price distinct stays; stays that end before they start are written to ``quarantine``."""
     valid, rejected = fees.split_stays(stays)
-    rejected.write.mode("overwrite").parquet(f"{scratch_dir(spark, 'stays-quarantine')}/rejected_stays")
+    rejected.write.mode("overwrite").parquet(quarantine)
     priced = fees.price_stays(valid, tariffs)
     return priced.select("stay_id", "vehicle_id", "zone_id", "entry_time", "exit_time", "hours", "fee")
 
 
+def parking_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Price each distinct stay; stays ending before they start go to a quarantine table."""
+    stays, tariffs = _stays_and_tariffs(spark, folder)
+    quarantine = f"{scratch_dir(spark, 'stays-quarantine')}/rejected_stays"
+    log.info("parking_fees: rejected stays written to %s", quarantine)
+    return price_with_quarantine(spark, stays, tariffs, quarantine)
+
+
 def top_zones_by_fees(spark: SparkSession, folder: str) -> DataFrame:
     """The five tariff zones with the highest total stay fees."""
     stays, tariffs = _stays_and_tariffs(spark, folder)

@@ -113,3 +113,13 @@ def test_broadcast_only_after_size_proof(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert broadcast_if_small(big, 10) is big
     assert hinted.count() == 5 and big.join(F.broadcast(small), "k").count() == 5
+
+
+def test_quarantine_location_is_the_callers(spark, tmp_path):
+    from lakeworks.plans.parking import price_with_quarantine
+
+    tariffs = spark.createDataFrame([("Z001", 50, "a")], "zone_id STRING, rate INT, zone_label STRING")
+    stays = spark.createDataFrame([("S1", "V", "Z001", _at(0), _at(60), None), ("S2", "V", "Z001", _at(60), _at(0), None)], STAYS)
+    priced = price_with_quarantine(spark, stays, tariffs, str(tmp_path / "rejected"))
+    assert [r.stay_id for r in priced.collect()] == ["S1"]
+    assert [r.stay_id for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == ["S2"]
