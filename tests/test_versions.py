@@ -69,3 +69,49 @@ def test_sql_registered_delete_and_restore(spark, tmp_path):
     assert _bag(spark.sql(t.snapshot_sql())) == _bag(t.snapshot(0))
     hist = spark.sql("SELECT version, operation, rows_after FROM members_versions_test_history ORDER BY version").collect()
     assert [tuple(r) for r in hist] == [(0, "import", 3), (1, "delete", 2), (2, "restore", 3)]
+
+
+def _ops():
+    from hypothesis import strategies as st
+
+    rows = st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["a", "b", None])), min_size=0, max_size=4)
+    op = st.one_of(
+        st.tuples(st.just("append"), rows),
+        st.tuples(st.just("overwrite"), rows),
+        st.tuples(st.just("delete"), st.integers(0, 3)),
+        st.tuples(st.just("restore"), st.integers(0, 10)),
+    )
+    return st.tuples(rows, st.lists(op, min_size=1, max_size=4))
+
+
+def test_versions_match_a_bag_model(spark, tmp_path_factory):
+    from collections import Counter
+
+    from hypothesis import given, settings
+
+    @settings(max_examples=3, deadline=None)
+    @given(_ops())
+    def check(case):
+        first, ops = case
+        t = VersionedTable(spark, str(tmp_path_factory.mktemp("model")))
+        t.create(spark.createDataFrame(first, PEOPLE))
+        model = [Counter(first)]
+        for kind, arg in ops:
+            if kind == "append":
+                t.append(spark.createDataFrame(arg, PEOPLE))
+                model.append(model[-1] + Counter(arg))
+            elif kind == "overwrite":
+                t.overwrite(spark.createDataFrame(arg, PEOPLE))
+                model.append(Counter(arg))
+            elif kind == "delete":
+                t.delete_where(F.col("id") == arg)
+                model.append(Counter({r: n for r, n in model[-1].items() if r[0] != arg}))
+            else:
+                target = arg % len(model)
+                t.restore(target)
+                model.append(Counter(model[target]))
+        for version, want in enumerate(model):
+            got = Counter(tuple(r) for r in t.snapshot(version).collect())
+            assert got == want, f"version {version}"
+
+    check()
