@@ -100,3 +100,43 @@ def test_single_pass_history_equals_merge_replay(spark, tmp_path):
     replayed = scd2.replay(spark, extracts, [d for d, _ in LOADS], str(tmp_path / "dim"))
     single = scd2.history_from_extracts(extracts)
     assert sorted(tuple(r) for r in replayed.collect()) == sorted(tuple(r) for r in single.select(*replayed.columns).collect())
+
+
+def _model(extracts):
+    """Plain-Python type 2 replay: (id, name, address, tier, start, end, current) per version."""
+    versions, current = [], {}
+    for date in sorted(extracts):
+        for cid, name, address, tier in sorted(extracts[date], key=lambda r: r[0]):
+            if cid in current and (versions[current[cid]][2], versions[current[cid]][3]) == (address, tier):
+                continue
+            if cid in current:
+                v = versions[current[cid]]
+                versions[current[cid]] = (*v[:5], date, False)
+            current[cid] = len(versions)
+            versions.append((cid, name, address, tier, date, None, True))
+    return sorted(versions, key=lambda v: (v[0], v[4]))
+
+
+def test_replay_matches_a_python_model(spark, tmp_path_factory):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.integers(0, 4), st.sampled_from(["Ann", "ANN"]), st.sampled_from(["A St", "B St", None]), st.sampled_from(["Gold", None]))
+    extract = st.lists(row, max_size=5, unique_by=lambda r: r[0])
+    dates = [D(2024, 1, 31), D(2024, 3, 31), D(2024, 5, 31)]
+    schema = "customer_id BIGINT, name STRING, address STRING, contact STRING, loyalty_tier STRING, extract_date DATE"
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(extract, min_size=3, max_size=3))
+    def check(loads):
+        extracts = dict(zip(dates, loads))
+        rows = [(c, n, a, None, t, d) for d, load in extracts.items() for c, n, a, t in load]
+        df = spark.createDataFrame(rows, schema)
+        dim = scd2.replay(spark, df, dates, str(tmp_path_factory.mktemp("dim")))
+        cols = ["CustomerID", "Name", "Address", "LoyaltyTier", "StartDate", "EndDate", "IsCurrent"]
+        got = sorted((tuple(r) for r in dim.select(*cols).collect()), key=lambda v: (v[0], v[4]))
+        assert got == _model(extracts)
+        single = sorted((tuple(r) for r in scd2.history_from_extracts(df).select(*cols).collect()), key=lambda v: (v[0], v[4]))
+        assert single == got
+
+    check()
