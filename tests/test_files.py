@@ -77,3 +77,14 @@ def test_register_partitioned_location_as_table(spark, tmp_path):
     files.register_table(spark, "readings_by_terminal_test", path)
     got = {r.terminal: r.n for r in spark.sql("SELECT terminal, count(*) AS n FROM readings_by_terminal_test GROUP BY terminal").collect()}
     assert got == {"T1": 2, "T2": 1}
+
+
+def test_file_skipping_never_loses_rows(spark, tmp_path):
+    df = spark.range(0, 3000).selectExpr("id", "CASE WHEN id % 13 = 0 THEN NULL ELSE id % 211 END AS a", "id * 37 % 997 AS b")
+    out = str(tmp_path / "z")
+    L.cluster_by(df, out, ["a", "b"], files=6, bits=5)
+    stats = L.write_file_stats(spark, out, ["a", "b"])
+    for value in (0, 1, 57, 105, 210, 500):
+        hits = L.files_that_may_match(spark, out, stats, "a", value)
+        n, _ = L.count_equal(spark, hits, "a", value)
+        assert n == df.filter(f"a = {value}").count()

@@ -180,3 +180,21 @@ def test_incremental_link_and_satellite_loads(spark, tmp_path, staging):
     assert spark.read.parquet(link_path).count() == 5
     sat = spark.read.parquet(sat_path)
     assert sat.count() == 5 and sat.select(V.PURCHASE_HK).distinct().count() == 5
+
+
+def test_key_check_matches_brute_force(spark):
+    import random
+    from collections import defaultdict
+
+    rng = random.Random(3)
+    # Made-up keys; a two-character "hash" forces collisions on purpose.
+    keys = [f"{rng.choice('abc')}{rng.choice('xyz')}{rng.randint(0, 3)}" for _ in range(300)]
+    df = spark.createDataFrame([(k,) for k in keys], "k STRING")
+    got = V.key_check(df, F.substring("k", 1, 2), ["k"], "weak").first()
+    groups = defaultdict(list)
+    for k in keys:
+        groups[k[:2]].append(k)
+    assert got.row_count == len(keys)
+    assert got.distinct_keys == len(groups)
+    assert got.repeated_keys == sum(1 for v in groups.values() if len(v) > 1)
+    assert got.collisions == sum(1 for v in groups.values() if len(set(v)) > 1)
