@@ -55,7 +55,9 @@ def micro_batch_analytics(spark: SparkSession, stream: DataFrame, out: str, chec
     """Per micro-batch, on that batch alone: zone congestion, rolling occupancy, terminal alerts.
 
     No state is kept between batches. Each batch is persisted once and the
-    three analyses are appended to their own tables, tagged with the batch id.
+    three analyses are written to their own tables, tagged with the batch id.
+    Each batch overwrites only its own ``batch=<id>`` folder, so a batch that
+    is run again after a failure replaces its output instead of adding to it.
     Returns the zone congestion table.
     """
 
@@ -64,9 +66,9 @@ def micro_batch_analytics(spark: SparkSession, stream: DataFrame, out: str, chec
         try:
             daily = batch_occupancy.with_occupancy_columns(batch_occupancy.distinct_readings(batch))
             tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-            batch_occupancy.congested_zones(daily, 0.8).select(tag, "*").write.mode("append").parquet(f"{out}/zone_congestion/batch={batch_id}")
-            batch_occupancy.terminal_alerts(daily, 0.85).select(tag, "*").write.mode("append").parquet(f"{out}/terminal_alerts/batch={batch_id}")
-            batch_occupancy.rolling_occupancy(batch, 5).select(tag, "*").write.mode("append").parquet(f"{out}/rolling_occupancy/batch={batch_id}")
+            batch_occupancy.congested_zones(daily, 0.8).select(tag, "*").write.mode("overwrite").parquet(f"{out}/zone_congestion/batch={batch_id}")
+            batch_occupancy.terminal_alerts(daily, 0.85).select(tag, "*").write.mode("overwrite").parquet(f"{out}/terminal_alerts/batch={batch_id}")
+            batch_occupancy.rolling_occupancy(batch, 5).select(tag, "*").write.mode("overwrite").parquet(f"{out}/rolling_occupancy/batch={batch_id}")
         finally:
             batch.unpersist()
 
