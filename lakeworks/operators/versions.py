@@ -171,7 +171,11 @@ class VersionedTable:
         base = self.snapshot(keep_from).withColumn("_change", F.lit("insert"))
         base.write.mode("overwrite").parquet(f"{out.changes_path}/_version={keep_from}")
         later = self._changes().filter(F.col("_version") > keep_from)
-        later.select(*cols, "_change", "_version").write.mode("append").partitionBy("_version").parquet(out.changes_path)
+        # Dynamic overwrite replaces exactly the versions copied here, so a
+        # rerun after a failure rewrites them instead of adding duplicates.
+        later.select(*cols, "_change", "_version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "_version"
+        ).parquet(out.changes_path)
         log = [(c.version, c.operation, c.base or c.version == keep_from, c.committed_at, c.schema_json) for c in commits]
         for row in log:
             self.spark.createDataFrame([row], LOG_SCHEMA).write.mode("overwrite").parquet(f"{out.log_path}/version={row[0]}")

@@ -56,6 +56,8 @@ def test_expire_keeps_later_versions_only(spark, tmp_path):
     assert _bag(kept.snapshot(2)) == _bag(t.snapshot(2)) and _bag(kept.snapshot(3)) == _bag(t.snapshot(3))
     with pytest.raises(VersionNotFoundError):
         kept.snapshot(1)
+    again = t.expire(2, str(tmp_path / "t2"))
+    assert _bag(again.snapshot(3)) == _bag(t.snapshot(3))
 
 
 def test_sql_registered_delete_and_restore(spark, tmp_path):
