@@ -4,21 +4,22 @@ Documents whose sets of shingles have a Jaccard similarity of 0.8 or more are
 linked, and each document gets the smallest id that links reach. The join loses
 no link:
 
-* A set's parity sketch is a long row of bits in which each shingle flips one.
-  Two sketches differ in no more bits than the sets have shingles apart, which
-  is at most a quarter of either set if the documents are to be linked.
-* Sketches are compared per band of set sizes, in segments. With more segments
-  in use than shingles can differ, one segment at least is equal in both
-  (pigeonhole). A segment is kept as the XOR of its shingles' codes.
-* Each document brings one segment more than may differ, the rarest first in an
-  order that all documents share. The first equal segment of two documents is
-  then among those of both, and passages that many documents share stay out.
+* A set's parity sketch is a row of bits in which each shingle flips one. Two
+  sketches differ in no more bits than the sets have shingles apart, so sketches
+  that differ in too many rule a pair out.
+* In a sketch of 2**64 bits hardly any shingles meet, and only the places of its
+  set bits are kept. If two documents are to be linked, at most a fifth of
+  either one's bits are unset in the other. So of any bits of a document, one
+  more than a fifth in number, the other shares one at least (pigeonhole).
+* These are the rarest bits, in an order that all documents have in common. The
+  first bit that two documents share is then among those that both bring, and
+  passages that many documents hold stay out. They meet per band of set sizes.
 
 Documents with equal sets are one class throughout. Others are linked in two
 steps, so that a large family of near copies never becomes all its pairs: first
-each class with one leader for some of its segments, then, over all segments,
+each class with one leader for some of its bits, then, over all bits,
 only classes that the first step left in different components. Every pair found
-is checked by a short sketch and then by the whole sets.
+is checked by sketches of a fixed length and then by the whole sets.
 """
 
 from __future__ import annotations
@@ -39,11 +40,11 @@ from lakeworks.sources.tables import read_table
 
 # Counters for how common shingles are; a fixed size, whatever the input.
 COUNTERS = 1 << 20
-# A counter leaves its task only if it reached this many shingles there.
-COMMON = 8
-# Longs of the short sketch.
-SKETCH = 16
-# Share of segments, as one in so many, that the first step looks at.
+# A counter leaves its task only if it reached this many shingles there, and so many times the mean.
+COMMON, ABOVE_MEAN = 8, 4
+# Longs of the short sketch and of the wide one, which only documents that are to be compared get.
+SKETCH, WIDE = 16, 256
+# Share of bits, as one in so many, that the first step looks at.
 LEADING = 8
 # Rows up to which the ids of documents to compare go to every task.
 BROADCAST_ROWS = 1_000_000
@@ -65,7 +66,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(total, _counter(shingle_set(text)), 1)
-        high = np.flatnonzero(total >= COMMON)
+        high = np.flatnonzero(total >= max(COMMON, ABOVE_MEAN * total.mean()))
         yield pd.DataFrame({"counter": high, "n": total[high]})
 
     counted = docs.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
@@ -75,30 +76,25 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def bands(size: int) -> list[int]:
-    """Size bands of a set: its own (4 to 15, 16 to 63, ...) and the next if a linked set may lie there."""
-    band = (size.bit_length() - 1) // 2
-    return [band, band + 1] if size * 5 >= 4 ** (band + 1) * 4 else [band]
+    """Size bands of a set: its own (1 to 15, 16 to 255, ...) and the next if a linked set may lie there."""
+    band = (size.bit_length() - 1) // 4
+    return [band, band + 1] if size * 5 >= 16 ** (band + 1) * 4 else [band]
 
 
-def segments(codes: np.ndarray, band: int, common: np.ndarray) -> np.ndarray:
-    """The segments of a set's sketch that it brings to the join in a size band, the rarest first."""
-    count = max(1 << 16, 4 * 4 ** (band + 1))
-    place = (codes >> np.uint64(20)) % np.uint64(count)
-    order = np.argsort(place, kind="stable")
-    starts = np.flatnonzero(np.append(True, np.diff(place[order]) != 0))
-    keys = mixed(np.bitwise_xor.reduceat(codes[order], starts) + np.uint64(band))
-    often = np.minimum.reduceat(common[_counter(codes)][order], starts)
-    return keys[np.lexsort((keys, often))[: len(codes) // 4 + 1]]
+def rarest_bits(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The bits that a set brings to the join, as one code for each bit and size band."""
+    order = np.lexsort((codes, common[_counter(codes)]))[: len(codes) // 5 + 1]
+    return np.concatenate([mixed(codes[order] + np.uint64(band)) for band in bands(len(codes))])
 
 
-def short_sketch(codes: np.ndarray) -> np.ndarray:
-    """Parity sketch of fixed length, as longs."""
-    bits = np.bincount((codes >> np.uint64(44)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+def parity_sketch(codes: np.ndarray, longs: int) -> np.ndarray:
+    """Parity sketch of a fixed length, as longs."""
+    bits = np.bincount((codes >> np.uint64(40)).astype(np.int64) % (64 * longs), minlength=64 * longs) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def sketched(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Size, class, sketch and segments of each document's set.
+    """Size, class, sketch and rarest bits of each document's set.
 
     Returns doc_id, n_shingles, code (of the set; null if it is empty), sketch
     and keys. Sets under four shingles are linked with equal ones only and
@@ -117,8 +113,8 @@ def sketched(docs: DataFrame, common: np.ndarray) -> DataFrame:
                     rows.append((doc, 0, None, None, None))
                     continue
                 code = int(mixed(np.array([codes.sum(dtype=np.uint64) + np.uint64(n)]))[0].view(np.int64))
-                keys = np.concatenate([segments(codes, band, often) for band in bands(n)]).view(np.int64) if n > 3 else None
-                rows.append((doc, n, code, short_sketch(codes), keys))
+                keys = rarest_bits(codes, often).view(np.int64) if n > 3 else None
+                rows.append((doc, n, code, parity_sketch(codes, SKETCH), keys))
             out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "code", "sketch", "keys"])
             yield out.astype({"doc_id": "Int64", "code": "Int64"})
 
@@ -126,6 +122,12 @@ def sketched(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInPandas(sketch, schema)
 
 
+def _wide_enough(a: str, b: str) -> Column:
+    """Whether the wide sketches of two rows allow a link."""
+    apart = F.aggregate(F.zip_with(f"wide_{a}", f"wide_{b}", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return apart * 9 <= F.col(f"n_{a}") + F.col(f"n_{b}")
+
+
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and short sketches of two rows allow a link."""
     larger, smaller = F.greatest(f"{a}.n", f"{b}.n"), F.least(f"{a}.n", f"{b}.n")
@@ -155,7 +157,7 @@ class SimilarityJoin:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def leader_pairs(self) -> DataFrame:
-        """Each class with the leader of some of its segments; another leader for each segment."""
+        """Each class with the leader of some of its bits; each bit has a leader of its own."""
         some = self.keys.where(F.pmod("key", F.lit(LEADING)) == 0)
         leader = F.struct(F.xxhash64("key", "code"), "code")
         leaders = (
@@ -170,7 +172,7 @@ class SimilarityJoin:
         return pairs.join(a, F.col("a") == F.col("x.code")).join(b, F.col("b") == F.col("y.code")).where(_may_link("x", "y")).select("a", "b")
 
     def remaining_pairs(self, components: DataFrame) -> DataFrame:
-        """Pairs of classes that share a segment, may be linked, and lie in different components."""
+        """Pairs of classes that share a bit, may be linked, and lie in different components."""
         several = self.keys.groupBy("key").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
         members = self.keys.join(several.select(F.col("key").alias("k")), F.col("key") == F.col("k")).select("key", "code").distinct()
         placed = self.saved(
@@ -194,17 +196,24 @@ class SimilarityJoin:
 
         def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                found = [shingle_set(t).view(np.int64) for t in batch["text"]]
-                yield pd.DataFrame({"code": batch["code"], "codes": found})
+                found = [shingle_set(t) for t in batch["text"]]
+                wide = [parity_sketch(codes, WIDE) for codes in found]
+                yield pd.DataFrame({"code": batch["code"], "n": list(map(len, found)), "wide": wide, "codes": [c.view(np.int64) for c in found]})
 
         texts = self.docs.join(broadcast_if_small(chosen, BROADCAST_ROWS), "doc_id").select("code", "text")
-        sets = self.saved(texts.mapInPandas(collect, "code long, codes array<long>").dropDuplicates(["code"]), f"{name}-sets")
-        a, b = sets.select(F.col("code").alias("a"), F.col("codes").alias("of_a")), sets.select(F.col("code").alias("b"), F.col("codes").alias("of_b"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return self.saved(
-            pairs.join(a, "a").join(b, "b").where(common * 100 >= (F.size("of_a") + F.size("of_b") - common) * 80).select("a", "b"), name
+        sets = self.saved(
+            texts.mapInPandas(collect, "code long, n int, wide array<long>, codes array<long>").dropDuplicates(["code"]), f"{name}-sets"
         )
 
+        def of(end: str, *columns: str) -> DataFrame:
+            return sets.select(F.col("code").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns])
+
+        close = pairs.join(of("a", "n", "wide"), "a").join(of("b", "n", "wide"), "b").where(_wide_enough("a", "b")).select("a", "b")
+        close = self.saved(close, f"{name}-close")
+        common = F.size(F.array_intersect("codes_a", "codes_b"))
+        alike = common * 100 >= (F.col("n_a") + F.col("n_b") - common) * 80
+        return self.saved(close.join(of("a", "n", "codes"), "a").join(of("b", "n", "codes"), "b").where(alike).select("a", "b"), name)
+
     def run(self) -> DataFrame:
         first = self.linked(self.leader_pairs(), "first")
         second = self.linked(self.remaining_pairs(connected_components(first)), "second")
