@@ -15,10 +15,10 @@ no link:
   first bit that two documents share is then among those that both bring, and
   passages that many documents hold stay out. They meet per band of set sizes.
 
-Documents with equal sets are one class throughout. Others are linked in two
-steps, so that a large family of near copies never becomes all its pairs: first
-each class with one leader for some of its bits, then, over all bits,
-only classes that the first step left in different components. Every pair found
+Documents with equal sets are one class throughout. Others are linked in steps,
+so that a large family of near copies never becomes all its pairs: first each
+class with one leader for each of some of its bits, then of all, and at last any
+classes that share a bit and that these steps left in different components. Every pair found
 is checked by sketches of a fixed length and then by the whole sets.
 """
 
@@ -46,6 +46,8 @@ COMMON, ABOVE_MEAN = 8, 4
 SKETCH, WIDE = 16, 256
 # Share of bits, as one in so many, that the first step looks at.
 LEADING = 8
+# Rounds over all bits that link classes with leaders only, before all pairs that are left.
+LED_ROUNDS = 2
 # Rows up to which the ids of documents to compare go to every task.
 BROADCAST_ROWS = 1_000_000
 
@@ -93,6 +95,11 @@ def parity_sketch(codes: np.ndarray, longs: int) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def set_code(codes: np.ndarray) -> int:
+    """One code for a whole set that isn't empty."""
+    return int(mixed(codes.sum(dtype=np.uint64, keepdims=True) ^ mixed(np.bitwise_xor.reduce(codes, keepdims=True)))[0].view(np.int64))
+
+
 def sketched(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """Size, class, sketch and rarest bits of each document's set.
 
@@ -112,7 +119,7 @@ def sketched(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 if not n:
                     rows.append((doc, 0, None, None, None))
                     continue
-                code = int(mixed(np.array([codes.sum(dtype=np.uint64) + np.uint64(n)]))[0].view(np.int64))
+                code = set_code(codes)
                 keys = rarest_bits(codes, often).view(np.int64) if n > 3 else None
                 rows.append((doc, n, code, parity_sketch(codes, SKETCH), keys))
             out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "code", "sketch", "keys"])
@@ -122,7 +129,7 @@ def sketched(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInPandas(sketch, schema)
 
 
-def _wide_enough(a: str, b: str) -> Column:
+def _may_link_wide(a: str, b: str) -> Column:
     """Whether the wide sketches of two rows allow a link."""
     apart = F.aggregate(F.zip_with(f"wide_{a}", f"wide_{b}", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     return apart * 9 <= F.col(f"n_{a}") + F.col(f"n_{b}")
@@ -171,20 +178,35 @@ class SimilarityJoin:
         a, b = self.classes.alias("x"), self.classes.alias("y")
         return pairs.join(a, F.col("a") == F.col("x.code")).join(b, F.col("b") == F.col("y.code")).where(_may_link("x", "y")).select("a", "b")
 
-    def remaining_pairs(self, components: DataFrame) -> DataFrame:
-        """Pairs of classes that share a bit, may be linked, and lie in different components."""
+    def meetings(self) -> DataFrame:
+        """Classes that share a bit with another one (key, code)."""
         several = self.keys.groupBy("key").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
-        members = self.keys.join(several.select(F.col("key").alias("k")), F.col("key") == F.col("k")).select("key", "code").distinct()
+        members = self.keys.join(several.select(F.col("key").alias("k")), F.col("key") == F.col("k"))
+        return self.saved(members.select("key", "code").distinct(), "meetings")
+
+    def apart(self, meetings: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+        """Those of ``meetings`` where links so far leave different components, with component, size and sketch."""
         placed = self.saved(
-            members.join(components, F.col("code") == F.col("node"), "left").select(
+            meetings.join(connected_components(edges), F.col("code") == F.col("node"), "left").select(
                 "key", "code", F.coalesce("component", "code").alias("component")
             ),
-            "members",
+            f"{name}-placed",
         )
         split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         rest = placed.join(split.select(F.col("key").alias("k")), F.col("key") == F.col("k")).drop("k")
-        rows = self.saved(rest.join(self.classes, "code"), "rest")
-        x, y = rows.alias("x"), rows.alias("y")
+        return self.saved(rest.join(self.classes, "code"), f"{name}-apart")
+
+    def led_pairs(self, apart: DataFrame, turn: int) -> DataFrame:
+        """Each class with the leader of each of its bits, if that lies in another component."""
+        leader = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "code", F.lit(turn)), "code"))["code"].alias("led_by"))
+        x, y = apart.alias("x"), apart.join(leader.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & (F.col("code") == F.col("led_by"))).alias("y")
+        return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y")).select(
+            F.least("x.code", "y.code").alias("a"), F.greatest("x.code", "y.code").alias("b")
+        ).distinct()
+
+    def remaining_pairs(self, apart: DataFrame) -> DataFrame:
+        """All pairs of classes that share a bit, may be linked, and lie in different components."""
+        x, y = apart.alias("x"), apart.alias("y")
         met = (F.col("x.key") == F.col("y.key")) & (F.col("x.code") < F.col("y.code")) & (F.col("x.component") != F.col("y.component"))
         return x.join(y, met & _may_link("x", "y")).select(F.col("x.code").alias("a"), F.col("y.code").alias("b")).distinct()
 
@@ -196,28 +218,33 @@ class SimilarityJoin:
 
         def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                found = [shingle_set(t) for t in batch["text"]]
-                wide = [parity_sketch(codes, WIDE) for codes in found]
-                yield pd.DataFrame({"code": batch["code"], "n": list(map(len, found)), "wide": wide, "codes": [c.view(np.int64) for c in found]})
+                rows = []
+                for code, text in zip(batch["code"], batch["text"]):
+                    codes = shingle_set(text)
+                    # Where an id comes more than once, only texts with the set that was asked for.
+                    if len(codes) and set_code(codes) == code:
+                        rows.append((code, len(codes), parity_sketch(codes, WIDE), codes.view(np.int64)))
+                yield pd.DataFrame(rows, columns=["code", "n", "wide", "codes"])
 
         texts = self.docs.join(broadcast_if_small(chosen, BROADCAST_ROWS), "doc_id").select("code", "text")
-        sets = self.saved(
-            texts.mapInPandas(collect, "code long, n int, wide array<long>, codes array<long>").dropDuplicates(["code"]), f"{name}-sets"
-        )
+        sets = self.saved(texts.mapInPandas(collect, "code long, n int, wide array<long>, codes array<long>"), f"{name}-sets")
 
         def of(end: str, *columns: str) -> DataFrame:
             return sets.select(F.col("code").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns])
 
-        close = pairs.join(of("a", "n", "wide"), "a").join(of("b", "n", "wide"), "b").where(_wide_enough("a", "b")).select("a", "b")
+        close = pairs.join(of("a", "n", "wide"), "a").join(of("b", "n", "wide"), "b").where(_may_link_wide("a", "b")).select("a", "b").distinct()
         close = self.saved(close, f"{name}-close")
         common = F.size(F.array_intersect("codes_a", "codes_b"))
         alike = common * 100 >= (F.col("n_a") + F.col("n_b") - common) * 80
-        return self.saved(close.join(of("a", "n", "codes"), "a").join(of("b", "n", "codes"), "b").where(alike).select("a", "b"), name)
+        return self.saved(close.join(of("a", "n", "codes"), "a").join(of("b", "n", "codes"), "b").where(alike).select("a", "b").distinct(), name)
 
     def run(self) -> DataFrame:
-        first = self.linked(self.leader_pairs(), "first")
-        second = self.linked(self.remaining_pairs(connected_components(first)), "second")
-        components = connected_components(first.unionByName(second))
+        edges = self.linked(self.leader_pairs(), "first")
+        meetings = self.meetings()
+        for turn in range(LED_ROUNDS):
+            edges = edges.unionByName(self.linked(self.led_pairs(self.apart(meetings, edges, f"led{turn}"), turn), f"led{turn}"))
+        edges = edges.unionByName(self.linked(self.remaining_pairs(self.apart(meetings, edges, "last")), "last"))
+        components = connected_components(edges)
         placed = self.classes.join(components, F.col("code") == F.col("node"), "left").select(
             "code", "first_id", F.coalesce("component", "code").alias("component")
         )
