@@ -213,6 +213,8 @@ class SimilarityJoin:
     def linked(self, pairs: DataFrame, name: str) -> DataFrame:
         """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
         pairs = self.saved(pairs, f"{name}-pairs")
+        if pairs.isEmpty():
+            return pairs
         codes = pairs.select(F.col("a").alias("code")).unionByName(pairs.select(F.col("b").alias("code"))).distinct()
         chosen = self.saved(self.classes.join(codes, "code").select("code", F.col("first_id").alias("doc_id"), "n"), f"{name}-chosen")
 
