@@ -15,6 +15,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,12 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
+@lru_cache(maxsize=1)
+def worker_bpe(path: str) -> ByteBpe:
+    """The encoder of this Python worker, with what it remembers from earlier tasks."""
+    return ByteBpe(read_ranks(path))
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Encode each row's whole text (doc_id, n_tokens, ids).
 
@@ -129,7 +136,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = ByteBpe(read_ranks(path))
+        bpe = worker_bpe(path)
         for texts in batches:
             yield pd.Series([bpe.encode(t or "") for t in texts], dtype="object")
 
@@ -143,9 +150,9 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in read_ranks(path).items()}
+        bpe = worker_bpe(path)
         for column in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, memoryview(ids or b"").cast("I"))) for ids in column], dtype="object")
+            yield pd.Series([bpe.decode(ids or b"") for ids in column], dtype="object")
 
     return encoded.withColumn("decoded", decode(encoded["ids"]))
 

@@ -171,7 +171,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if size > MOST_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes; search for it in parts of at most {MOST_BENCHMARK_BYTES}")
     items = sorted(((r.item_id, r.text) for r in benchmark.select("item_id", "text").collect() if r.text), key=str)
-    names, passages = [i for i, _ in items], [t for _, t in items]
+    names, passages = [None if i is None else str(i) for i, _ in items], [t for _, t in items]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = PassageIndex(passages)
@@ -185,9 +185,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             if rows:
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start_byte", "end_byte", "edits"])
 
-    kinds = {f.name: f.dataType.simpleString() for f in [docs.schema["doc_id"], benchmark.schema["item_id"]]}
-    schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, start_byte long, end_byte long, edits int"
-    return docs.select("doc_id", "text").mapInPandas(search, schema)
+    # Ids travel as text: beside a null, pandas would round whole numbers.
+    schema = "doc_id string, item_id string, start_byte long, end_byte long, edits int"
+    found = docs.select(docs["doc_id"].cast("string").alias("doc_id"), "text").mapInPandas(search, schema)
+    kinds = {"doc_id": docs.schema["doc_id"].dataType, "item_id": benchmark.schema["item_id"].dataType}
+    return found.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,11 +122,14 @@ def sketched(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 code = set_code(codes)
                 keys = rarest_bits(codes, often).view(np.int64) if n > 3 else None
                 rows.append((doc, n, code, parity_sketch(codes, SKETCH), keys))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "code", "sketch", "keys"])
-            yield out.astype({"doc_id": "Int64", "code": "Int64"})
-
-    schema = "doc_id long, n_shingles long, code long, sketch array<long>, keys array<long>"
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInPandas(sketch, schema)
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            out = dict(zip(("doc_id", "n_shingles", "code", "sketch", "keys"), map(list, columns), strict=True))
+            # Beside a null, pandas would round whole numbers.
+            yield pd.DataFrame(out | {"code": pd.array(out["code"], dtype="Int64")})
+
+    schema = "doc_id string, n_shingles long, code long, sketch array<long>, keys array<long>"
+    found = docs.select(docs["doc_id"].cast("string").alias("doc_id"), "text").mapInPandas(sketch, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _may_link_wide(a: str, b: str) -> Column:

@@ -183,13 +183,15 @@ def scan(docs: DataFrame, index: LicenceIndex) -> DataFrame:
                     )
                 )
             out = pd.DataFrame(rows, columns=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "places"])
-            yield out.astype({"doc_id": "Int64", "first_word": "Int64", "last_word": "Int64"})
+            yield out.astype({"first_word": "Int64", "last_word": "Int64"})
 
     schema = (
-        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
+        "doc_id string, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
         "score double, places array<struct<label: string, start: long, share: double>>"
     )
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInPandas(find, schema)
+    # Ids travel as text: beside a null, pandas would round whole numbers.
+    found = docs.select(docs["doc_id"].cast("string").alias("doc_id"), "text").mapInPandas(find, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,13 +80,19 @@ class ChunkedEncoder:
         return [len(self.ids(t)) if found is None else sum(map(known, found)) for t, found in zip(texts, parts, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> ChunkedEncoder:
+    """The encoder of this Python worker, with what it remembers from earlier tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return ChunkedEncoder(path)
+
+
 def token_count_column(text: Column, path: str) -> Column:
     """Number of tokens of each whole text; null counts as empty."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = ChunkedEncoder(path)
+        encoder = worker_encoder(path)
         for texts in batches:
             values = ["" if t is None else t for t in texts]
             # A few texts at a time, so that new parts don't pile up.
