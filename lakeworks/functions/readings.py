@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.functions.parsing import WHITE_SPACE
 from lakeworks.functions.timeparts import seconds_between
 
 OCCUPIED = "Occupied"
@@ -13,7 +14,7 @@ AVAILABLE = "Available"
 
 def _status_word(status: Column | str) -> Column:
     col = F.col(status) if isinstance(status, str) else status
-    return F.lower(F.trim(col))
+    return F.lower(F.trim(col, F.lit(WHITE_SPACE)))
 
 
 def is_occupied(status: Column | str = "status") -> Column:

@@ -55,11 +55,13 @@ def join_count_by_strategy(large: DataFrame, small: DataFrame, key: str, max_sma
     """Inner-join row counts under the default plan and with the small side broadcast.
 
     Two rows, ``strategy`` ('default' or 'broadcast') and ``matched_rows``. The
-    broadcast variant ships ``small`` to every task only after its size is
-    proven; both counts run in one distributed job.
+    broadcast variant ships ``small`` to every task, so a table of more than
+    ``max_small_rows`` rows is an error; both counts run in one distributed job.
     """
+    if small.limit(max_small_rows + 1).count() > max_small_rows:
+        raise ValueError(f"the side to broadcast has more than {max_small_rows} rows")
     default = large.join(small, key, "inner").agg(F.count(F.lit(1)).alias("matched_rows"))
-    shipped = large.join(broadcast_if_small(small, max_small_rows), key, "inner").agg(F.count(F.lit(1)).alias("matched_rows"))
+    shipped = large.join(F.broadcast(small), key, "inner").agg(F.count(F.lit(1)).alias("matched_rows"))
     return default.select(F.lit("default").alias("strategy"), "matched_rows").unionByName(
         shipped.select(F.lit("broadcast").alias("strategy"), "matched_rows")
     )

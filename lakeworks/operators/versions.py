@@ -115,7 +115,8 @@ class VersionedTable:
             for p in parts[1:]:
                 rows = rows.unionByName(p)
             rows.write.mode("overwrite").parquet(f"{self.changes_path}/_version={version}")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        # Spark takes and returns times without a zone as local ones.
+        now = dt.datetime.now()
         if commits and commits[-1].committed_at and now < commits[-1].committed_at:
             now = commits[-1].committed_at
         entry = self.spark.createDataFrame([(version, operation, base, now, schema.json())], LOG_SCHEMA)

@@ -20,11 +20,8 @@ from lakeworks.streaming import occupancy as S
 from lakeworks.streaming import runner
 from lakeworks.streaming.sources import SLOT_READINGS_SCHEMA, readings_stream
 
-# Stateful streams keep their partition count for life; a small one suits
-# these aggregates, whose state is one row per window and key.
-STATE_PARTITIONS = 8
-# Progress updates kept per query: one small record per micro-batch.
-PROGRESS_RETENTION = 100_000
+# Progress updates kept per query: all that a query can make, one small record per micro-batch.
+PROGRESS_RETENTION = 2**31 - 1
 # Files per micro-batch for raw ingest: bounds each batch's work and the
 # amount redone after a restart, without one batch per file on large tables.
 FILES_PER_TRIGGER = 1000
@@ -47,7 +44,7 @@ def ingest_readings(spark: SparkSession, stream: DataFrame, table: str, checkpoi
 
 def complete_table(spark: SparkSession, result: DataFrame, name: str, table: str, checkpoint: str) -> DataFrame:
     """Keep ``table`` equal to the whole aggregate ``result``; returns it read back."""
-    runner.run_available(result, name, checkpoint, "complete", runner.overwrite_table(table), state_partitions=STATE_PARTITIONS)
+    runner.run_available(result, name, checkpoint, "complete", runner.overwrite_table(table))
     return spark.read.parquet(table)
 
 
@@ -80,7 +77,7 @@ def late_drop(spark: SparkSession, stream: DataFrame, table: str, checkpoint: st
     """Window counts under a watermark, in append mode, and the number of rows dropped as late."""
     q = runner.run_available(
         S.late_window_counts(stream, size, delay), "LateDrop", checkpoint, "append", table,
-        state_partitions=STATE_PARTITIONS, progress_retention=PROGRESS_RETENTION,
+        progress_retention=PROGRESS_RETENTION,
     )
     return spark.read.parquet(table), runner.dropped_by_watermark(q)
 
@@ -113,7 +110,7 @@ def stream_watermarked_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """30-second window counts per terminal and zone, each emitted once when final."""
     out = scratch_dir(spark, "stream-watermarked")
     result = S.finalized_occupancy(readings_stream(spark, folder), "30 seconds", "10 seconds")
-    runner.run_available(result, "WatermarkedOccupancy", f"{out}/checkpoint", "append", f"{out}/table", state_partitions=STATE_PARTITIONS)
+    runner.run_available(result, "WatermarkedOccupancy", f"{out}/checkpoint", "append", f"{out}/table")
     return spark.read.parquet(f"{out}/table")
 
 
@@ -153,7 +150,7 @@ def stream_concurrent_queries(spark: SparkSession, folder: str) -> DataFrame:
     queries = [
         runner.start(
             df, name, f"{out}/{name}/checkpoint", "complete", runner.overwrite_table(f"{out}/{name}/table"),
-            trigger={"processingTime": "5 seconds"}, state_partitions=STATE_PARTITIONS,
+            trigger={"processingTime": "5 seconds"},
         )
         for name, df in specs.items()
     ]

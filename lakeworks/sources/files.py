@@ -72,7 +72,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (``value``) with the decoded name of the file it came from."""
-    return spark.read.text(path).select("value", decoded_file_name(F.col("_metadata.file_path")).alias("file_name"))
+    return spark.read.text(path, lineSep="\n").select("value", decoded_file_name(F.col("_metadata.file_path")).alias("file_name"))
 
 
 def read_parquet(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -12,21 +12,21 @@ ACTIVITY = "user_id STRING, activity_date STRING, activity_type STRING, duration
 
 def test_stats_and_engagement(spark):
     members = spark.createDataFrame(
-        [(1, "Alice", 35, "North"), (2, "Bob", 28, "South"), (3, "Charlie", 40, "East"), (4, "Diana", 32, "West"), (5, "Eve", 25, None), (6, "Finn", None, None)],
+        [(31, "Imke", 44, "Coast"), (32, "Jory", 19, "Hills"), (33, "Kalla", 52, "Delta"), (34, "Lubo", 61, None), (35, "Mina", None, None)],
         MEMBERS,
     )
     activity = spark.createDataFrame(
-        [(" 1", "2025-01-01", "run", "30"), ("1", "2025-01-02", "run", " 45 "), ("2", "2025-01-01", "x", "15"),
-         ("3", "2025-01-01", "x", "20"), ("3", "2025-01-01", "x", "25"), ("3", "2025/01/02", "x", "n/a"),
-         ("4", "2025-01-01", "x", "50"), ("5", "2025-01-01", "x", "10"), ("6", "2025-01-01", "x", "99"), ("x1", "2025-01-01", "x", "5")],
+        [("\t31", "2025-02-03", "swim", "20"), ("31", "2025-02-04", "swim", " 70 "), ("32", "2025-02-03", "row", "40"),
+         ("33", "2025-02-03", "row", "12"), ("33", "2025-02-03", "row", "18"), ("33", "2025/02/05", "row", "n/a"),
+         ("34", "2025-02-06", "ski", "8"), ("35", "2025-02-06", "ski", "99"), ("x1", "2025-02-06", "ski", "5")],
         ACTIVITY,
     )
     stats = {r.id: r for r in A.activity_stats(members, activity).collect()}
-    assert sorted(stats) == [1, 3, 4]
-    assert (stats[1].total_duration_min, stats[1].avg_duration_min, stats[1].total_duration_hrs, stats[1].avg_duration_hrs) == (75.0, 37.5, 1.25, 0.625)
-    assert (stats[3].total_duration_min, stats[3].avg_duration_min) == (45.0, 22.5)
+    assert sorted(stats) == [31, 33, 34]
+    assert (stats[31].total_duration_min, stats[31].avg_duration_min, stats[31].total_duration_hrs, stats[31].avg_duration_hrs) == (90.0, 45.0, 1.5, 0.75)
+    assert (stats[33].total_duration_min, stats[33].avg_duration_min) == (30.0, 15.0)
     engaged = A.engagement(A.activity_stats(members, activity)).collect()
-    assert [(r.id, r.engagement_score) for r in engaged] == [(1, 2.5)]
+    assert [(r.id, r.engagement_score) for r in engaged] == [(31, 3.0)]
 
 
 def test_quarantine_names_first_failing_column(spark):

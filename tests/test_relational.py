@@ -51,3 +51,12 @@ def test_console_sink_runs(spark, tmp_path, capsys):
     q.awaitTermination()
     assert q.exception() is None
     assert runner.data_batches(q) == [(0, 1)]
+
+
+def test_too_large_a_side_is_not_broadcast(spark):
+    import pytest
+
+    from lakeworks.operators.relational import join_count_by_strategy
+
+    with pytest.raises(ValueError, match="more than 5 rows"):
+        join_count_by_strategy(spark.range(20), spark.range(6), "id", 5)

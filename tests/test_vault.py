@@ -23,29 +23,31 @@ PURCHASE_SCHEMA = "customer_id BIGINT, product_sku STRING, purchase_date DATE, q
 
 @pytest.fixture()
 def staging(spark):
-    load = D(2025, 7, 25)
+    load = D(2024, 10, 6)
     customers = spark.createDataFrame(
         [
-            (1, "Alice", "1 Main St", "alice@example.test", None, load),
-            (2, "Bob", "2 High St", "bob@example.test", None, load),
-            (3, "Charlie", "3 Low St", "charlie@example.test", None, load),
+            (11, "Ondine", "Quay 4", "ondine@example.test", "Silver", load),
+            (12, "Tarek", "Mill Lane 19", None, None, load),
+            (13, "Wren", None, "wren@example.test", "Gold", load),
+            (14, "Ysolde", "Hilltop", "ysolde@example.test", None, load),
         ],
         CUSTOMER_SCHEMA,
     )
     products = spark.createDataFrame(
         [
-            ("P001", "Laptop", "Electronics", Decimal("1000.00"), load),
-            ("P002", "Phone", "Electronics", Decimal("500.00"), load),
-            ("P003", "Case", "Accessories", Decimal("150.00"), load),
+            ("KET-3", "Kettle", "Kitchen", Decimal("18.50"), load),
+            ("LAM-8", "Reading lamp", "Lighting", Decimal("42.00"), load),
+            ("PAN-1", "Frying pan", "Kitchen", Decimal("27.25"), load),
         ],
         PRODUCT_SCHEMA,
     )
     purchases = spark.createDataFrame(
         [
-            (1, "P001", D(2023, 12, 1), 1, Decimal("1000.00")),
-            (2, "P002", D(2024, 1, 15), 2, Decimal("1000.00")),
-            (1, "P003", D(2024, 3, 10), 1, Decimal("150.00")),
-            (3, "P001", D(2024, 6, 5), 1, Decimal("1000.00")),
+            (11, "KET-3", D(2024, 2, 29), 3, Decimal("55.50")),
+            (11, "LAM-8", D(2024, 3, 4), 1, Decimal("42.00")),
+            (12, "PAN-1", D(2024, 3, 4), 2, Decimal("54.50")),
+            (14, "KET-3", D(2024, 8, 19), 1, Decimal("18.50")),
+            (14, "PAN-1", D(2024, 8, 19), 4, Decimal("109.00")),
         ],
         PURCHASE_SCHEMA,
     )
@@ -66,7 +68,7 @@ def test_hash_vectors(spark):
 def test_golden_star(spark, staging):
     vault = V.retail_vault(*staging)
     assert {k: v.count() for k, v in vault.items()} == {
-        "hub_customer": 3, "hub_product": 3, "link_purchase": 4, "sat_customer": 3, "sat_product": 3, "sat_purchase": 4,
+        "hub_customer": 4, "hub_product": 3, "link_purchase": 5, "sat_customer": 4, "sat_product": 3, "sat_purchase": 5,
     }
     pit_c = W.pit(vault["hub_customer"], vault["sat_customer"], V.CUSTOMER_HK)
     pit_p = W.pit(vault["hub_product"], vault["sat_product"], V.PRODUCT_HK)
@@ -77,12 +79,12 @@ def test_golden_star(spark, staging):
     fact = W.fact(W.pit_purchase(vault["link_purchase"], vault["sat_purchase"], pit_c, pit_p))
     dim_p = W.dimension(pit_p, W.DIM_PRODUCT_COLUMNS)
     revenue = {r.category: r.revenue for r in W.revenue_by(fact, dim_p, V.PRODUCT_HK, "category").collect()}
-    assert revenue == {"Electronics": Decimal("3000.00"), "Accessories": Decimal("150.00")}
+    assert revenue == {"Kitchen": Decimal("237.50"), "Lighting": Decimal("42.00")}
     dim_c = W.dimension(pit_c, W.DIM_CUSTOMER_COLUMNS)
-    alice = W.purchases_of(fact, dim_c, W.product_keys(staging[2]), "Alice").orderBy("purchase_date").collect()
-    assert [(r.product_sku, r.purchase_date, r.sales_amount) for r in alice] == [
-        ("P001", D(2023, 12, 1), Decimal("1000.00")),
-        ("P003", D(2024, 3, 10), Decimal("150.00")),
+    bought = W.purchases_of(fact, dim_c, W.product_keys(staging[2]), "Ondine").orderBy("purchase_date").collect()
+    assert [(r.product_sku, r.purchase_date, r.sales_amount) for r in bought] == [
+        ("KET-3", D(2024, 2, 29), Decimal("55.50")),
+        ("LAM-8", D(2024, 3, 4), Decimal("42.00")),
     ]
     report = V.retail_key_check(*staging).collect()
     assert all(r.repeated_keys == 0 and r.collisions == 0 and not r.has_repeats for r in report)
@@ -91,14 +93,14 @@ def test_golden_star(spark, staging):
 def test_same_day_purchases_are_summed_not_multiplied(spark, staging):
     customers, products, purchases = staging
     extra = spark.createDataFrame(
-        [(1, "P001", D(2023, 12, 1), 2, Decimal("2000.00")), (1, "P001", D(2023, 12, 1), -1, None)], PURCHASE_SCHEMA
+        [(11, "KET-3", D(2024, 2, 29), 2, Decimal("37.00")), (11, "KET-3", D(2024, 2, 29), -1, None)], PURCHASE_SCHEMA
     )
     grain = V.purchase_grain(purchases.unionByName(extra))
-    row = grain.filter((F.col("customer_id") == 1) & (F.col("product_sku") == "P001")).collect()
+    row = grain.filter((F.col("customer_id") == 11) & (F.col("product_sku") == "KET-3")).collect()
     assert len(row) == 1
-    assert row[0].quantity == 2 and row[0].sales_amount == Decimal("3000.00")
+    assert row[0].quantity == 4 and row[0].sales_amount == Decimal("92.50")
     totals = grain.agg(F.sum("quantity"), F.sum("sales_amount")).first()
-    assert totals[0] == 6 and totals[1] == Decimal("5150.00")
+    assert totals[0] == 12 and totals[1] == Decimal("316.50")
 
 
 def test_hub_keeps_first_load_and_satellite_keeps_each_delivery(spark):
@@ -123,8 +125,8 @@ def test_hub_keeps_first_load_and_satellite_keeps_each_delivery(spark):
 def test_hub_without_satellite_drops_out_of_pit(spark, staging):
     customers, _, _ = staging
     hub = V.hub(customers, "customer_id", V.CUSTOMER_HK, "extract_date")
-    sat = V.satellite(customers.filter(F.col("customer_id") != 3), "customer_id", V.CUSTOMER_HK, V.CUSTOMER_ATTRIBUTES, "extract_date")
-    assert sorted(r.customer_id for r in W.pit(hub, sat, V.CUSTOMER_HK).collect()) == [1, 2]
+    sat = V.satellite(customers.filter(F.col("customer_id") != 13), "customer_id", V.CUSTOMER_HK, V.CUSTOMER_ATTRIBUTES, "extract_date")
+    assert sorted(r.customer_id for r in W.pit(hub, sat, V.CUSTOMER_HK).collect()) == [11, 12, 14]
 
 
 def test_collisions_are_reported_apart_from_repeats(spark):
@@ -153,33 +155,33 @@ def test_incremental_hub_load_adds_only_new_keys(spark, tmp_path):
 def test_order_revenue_uses_latest_price(spark):
     products = spark.createDataFrame(
         [
-            ("P2", "b", "B", Decimal("100.00"), D(2024, 1, 31)),
-            ("P2", "b", "B", Decimal("200.00"), D(2024, 3, 31)),
-            ("P3", "c", "C", Decimal("300.00"), D(2024, 1, 31)),
-            ("P4", "d", None, Decimal("400.00"), D(2024, 1, 31)),
+            ("SOAP", "Soap", "Bath", Decimal("4.00"), D(2024, 2, 2)),
+            ("SOAP", "Soap", "Bath", Decimal("5.50"), D(2024, 4, 9)),
+            ("RUG", "Rug", "Floor", Decimal("80.00"), D(2024, 2, 2)),
+            ("CLOCK", "Clock", None, Decimal("12.00"), D(2024, 4, 9)),
         ],
         PRODUCT_SCHEMA,
     )
     purchases = spark.createDataFrame(
-        [(1, "P2", D(2024, 5, 1), 10, None), (1, "P3", D(2024, 5, 1), 20, None), (2, "P3", D(2024, 5, 2), -1, None),
-         (1, "P4", D(2024, 5, 1), 30, None), (1, "P9", D(2024, 5, 1), 40, None)],
+        [(21, "SOAP", D(2024, 6, 3), 6, None), (21, "RUG", D(2024, 6, 3), 3, None), (22, "RUG", D(2024, 6, 7), -1, None),
+         (23, "CLOCK", D(2024, 6, 8), 5, None), (23, "GONE", D(2024, 6, 8), 9, None)],
         PURCHASE_SCHEMA,
     )
     got = {r.category: r.revenue for r in W.order_revenue(purchases, products).collect()}
-    assert got == {"B": Decimal("2000.00"), "C": Decimal("5700.00"), None: Decimal("12000.00")}
+    assert got == {"Bath": Decimal("33.00"), "Floor": Decimal("160.00"), None: Decimal("60.00")}
 
 
 def test_incremental_link_and_satellite_loads(spark, tmp_path, staging):
     _, _, purchases = staging
-    more = spark.createDataFrame([(1, "P001", D(2023, 12, 1), 3, Decimal("1.00")), (4, "P009", D(2024, 7, 1), 1, None)], PURCHASE_SCHEMA)
+    more = spark.createDataFrame([(11, "KET-3", D(2024, 2, 29), 3, Decimal("1.00")), (15, "MUG-2", D(2024, 9, 1), 1, None)], PURCHASE_SCHEMA)
     link_path, sat_path = str(tmp_path / "link"), str(tmp_path / "sat")
     for batch in (purchases, purchases.unionByName(more), purchases):
         grain = V.purchase_grain(batch)
         V.append_new_rows(spark, link_path, V.purchase_link(grain), [V.PURCHASE_HK])
         V.append_new_rows(spark, sat_path, V.purchase_satellite(grain), [V.PURCHASE_HK, "Load_Date"])
-    assert spark.read.parquet(link_path).count() == 5
+    assert spark.read.parquet(link_path).count() == 6
     sat = spark.read.parquet(sat_path)
-    assert sat.count() == 5 and sat.select(V.PURCHASE_HK).distinct().count() == 5
+    assert sat.count() == 6 and sat.select(V.PURCHASE_HK).distinct().count() == 6
 
 
 def test_key_check_matches_brute_force(spark):

@@ -117,3 +117,21 @@ def test_versions_match_a_bag_model(spark, tmp_path_factory):
             assert got == want, f"version {version}"
 
     check()
+
+
+def test_commit_times_are_right_outside_utc(spark, tmp_path, monkeypatch):
+    import datetime as dt
+    import time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        table = VersionedTable(spark, str(tmp_path / "zoned"))
+        before = time.time()
+        table.create(spark.range(1))
+        seconds = table.history().selectExpr("unix_micros(committed_at) / 1e6 AS s").first().s
+        assert before - 1 <= seconds <= time.time() + 1
+        assert dt.datetime.now().astimezone().utcoffset() != dt.timedelta(0)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
