@@ -16,7 +16,7 @@ from lakeworks.llm.embeddings import Classifier, Features, score_column, train
 from lakeworks.sources.tables import read_table
 
 # At most so many labelled documents of class 0 and of class 1 are read for training.
-TRAINING_ROWS = (4000, 2000)
+TRAINING_ROWS = (3000, 1500)
 
 QUALITY_FEATURES = Features(prose=False)
 TOXICITY_FEATURES = Features(prose=True)

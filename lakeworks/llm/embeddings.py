@@ -95,7 +95,7 @@ class _WordScores(dict):
 class _Batch:
     """A few texts as one sparse two-layer sum: pieces into words, words into texts."""
 
-    def __init__(self, texts: Sequence[str | None], labels: np.ndarray, features: Features, known: dict[str, list[int]]):
+    def __init__(self, texts: Sequence[str | None], labels: np.ndarray, features: Features, known: dict[str, np.ndarray]):
         self.labels = labels
         slots: dict[str, int] = {}
         owner, word, share = [], [], []
@@ -108,21 +108,18 @@ class _Batch:
                 word.append(slots.setdefault(token, len(slots)))
                 share.append(times / (len(words) + features.padding))
         self.same = same
-        self.owner, self.word, self.share = np.array(owner, np.int64), np.array(word, np.int64), np.array(share, np.float32)
-        pieces = [known[w] if w in known else known.setdefault(w, features.pieces(w)) for w in slots]
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.fromiter((x for found in pieces for x in found), np.int64, int(sizes.sum()))
+        self.owner, self.word, self.share = np.array(owner, np.int32), np.array(word, np.int32), np.array(share, np.float32)
+        pieces = [known[w] if w in known else known.setdefault(w, np.array(features.pieces(w), np.int32)) for w in slots]
+        self.sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
         self.words = len(slots)
-        self.of = np.repeat(np.arange(len(sizes)), sizes)
-        self.part = np.repeat(1 / np.maximum(sizes, 1), sizes).astype(np.float32)
-        self.used, self.piece = np.unique(np.append(flat, features.buckets), return_inverse=True)
-        self.piece = self.piece[:-1]
+        self.used, piece = np.unique(np.concatenate([*pieces, [features.buckets]]).astype(np.int32), return_inverse=True)
+        self.piece = piece[:-1].astype(np.int32)
 
     def means(self, vectors: np.ndarray) -> np.ndarray:
         """Average vector of each text, from the vectors of the used buckets (dims x used)."""
-        found = []
+        found, of = [], np.repeat(np.arange(self.words), self.sizes)
         for v in vectors:
-            of_word = np.bincount(self.of, v[self.piece] * self.part, self.words)
+            of_word = np.bincount(of, v[self.piece], self.words) / self.sizes
             found.append(np.bincount(self.owner, of_word[self.word] * self.share, len(self.labels)) + v[-1] * self.same)
         return np.stack(found, axis=1)
 
@@ -130,8 +127,8 @@ class _Batch:
         """Gradient of the used buckets from that of each text's average (texts x dims)."""
         found = []
         for g in back.T:
-            of_word = np.bincount(self.word, g[self.owner] * self.share, self.words)
-            step = np.bincount(self.piece, of_word[self.of] * self.part, len(self.used))
+            of_word = np.bincount(self.word, g[self.owner] * self.share, self.words) / self.sizes
+            step = np.bincount(self.piece, np.repeat(of_word, self.sizes), len(self.used))
             step[-1] += (g * self.same).sum()
             found.append(step)
         return np.stack(found)
@@ -143,7 +140,7 @@ def train(
     features: Features,
     share: float | None = None,
     dims: int = 4,
-    epochs: int = 20,
+    epochs: int = 15,
     batch: int = 128,
     rate: float = 0.1,
     seed: int = 7,
@@ -165,6 +162,7 @@ def train(
     order, known = rng.permutation(len(y)), {}
     parts = [order[i : i + batch] for i in range(0, len(y), batch)]
     batches = [_Batch([texts[i] for i in rows], y[rows], features, known) for rows in parts]
+    known.clear()
     vectors = rng.normal(0, 0.1, (dims, features.buckets + 1))
     out, bias = rng.normal(0, 0.5, (dims, 2)), np.array([0, odds])
     seen = [np.full(x.shape, 1e-12) for x in (vectors, out, bias)]
