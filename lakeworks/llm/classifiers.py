@@ -18,6 +18,9 @@ from lakeworks.sources.tables import read_table
 # At most so many labelled documents of class 0 and of class 1 are read for training.
 TRAINING_ROWS = (3000, 1500)
 
+# A missed toxic document counts as so many clean ones that are taken for toxic.
+MISSED_TOXIC = 3.0
+
 QUALITY_FEATURES = Features(prose=False)
 TOXICITY_FEATURES = Features(prose=True)
 
@@ -28,12 +31,20 @@ def remainder(doc_id: Column, parts: int) -> Column:
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, target: str, features: Features, usable: Column, rows: tuple[int, int] = TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    target: str,
+    features: Features,
+    usable: Column,
+    rows: tuple[int, int] = TRAINING_ROWS,
+    missed: float = 1.0,
 ) -> Classifier:
     """Train on a bounded sample of labelled documents.
 
     ``usable`` is a condition on ``doc_id`` that training rows must meet. The
     sample is the same in every run: the first ids by hash, in each class.
+    ``missed`` is what a missed document of class 1 costs, in documents of
+    class 0 that are taken for class 1; scores lean towards 1 by as much.
     """
     known = (
         labels.select("doc_id", F.col(target).cast("int").alias("label"))
@@ -46,14 +57,15 @@ def fit(
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
     texts = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "label").collect()
     texts.sort(key=lambda r: (r.doc_id, r.text or ""))
-    share = sizes.get(1, 0) / (sum(sizes.values()) or 1)
+    weighed = missed * sizes.get(1, 0)
+    share = weighed / ((weighed + sizes.get(0, 0)) or 1)
     return train([r.text for r in texts], [r.label for r in texts], features, share if 0 < share < 1 else None)
 
 
-def _scores(spark: SparkSession, folder: str, target: str, features: Features, parts: int, held: int) -> DataFrame:
+def _scores(spark: SparkSession, folder: str, target: str, features: Features, parts: int, held: int, missed: float = 1.0) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels")
-    model = fit(docs, labels, target, features, remainder(F.col("doc_id"), parts) != held)
+    model = fit(docs, labels, target, features, remainder(F.col("doc_id"), parts) != held, missed=missed)
     scored = docs.select(
         "doc_id", (remainder(F.col("doc_id"), parts) == held).alias("held_out"), score_column(model, F.col("text")).alias("score")
     )
@@ -73,10 +85,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents whose id has crc32 modulo 5 of 0 are held out of training.
     """
-    return _scores(spark, folder, "toxic", TOXICITY_FEATURES, 5, 0)
+    return _scores(spark, folder, "toxic", TOXICITY_FEATURES, 5, 0, MISSED_TOXIC)
 
 
 def without_toxic(docs: DataFrame, train_docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the toxicity classifier accepts, with all their columns."""
-    model = fit(train_docs, labels, "toxic", TOXICITY_FEATURES, remainder(F.col("doc_id"), 5) != 0)
+    model = fit(train_docs, labels, "toxic", TOXICITY_FEATURES, remainder(F.col("doc_id"), 5) != 0, missed=MISSED_TOXIC)
     return docs.where(score_column(model, docs["text"]) < 0.5)
