@@ -73,10 +73,13 @@ def rolling_mean(
     and zone in one task. Instead time is cut into buckets of
     ``bucket_seconds``: each row is a target in its own bucket and, when it
     falls in the last ``seconds`` of a bucket, also a context row of the next
-    one. A range frame inside ``(keys, bucket)`` then sees exactly the rows of
-    ``[t - seconds, t]`` (both ends inclusive, peers included), and tasks are
-    bounded by one bucket of one group. With ``dedup_key`` copies are removed
-    inside the same partitioning, so the job has a single shuffle.
+    one. Tasks are bounded by one bucket of one group. Inside it each row adds
+    its value at ``t`` and takes it away just after ``t + seconds``, so one
+    running sum gives every mean, however many rows a frame holds (both ends
+    inclusive, peers included). Sums of whole numbers are exact; other doubles
+    may carry rounding from earlier rows of the bucket. With ``dedup_key``
+    copies are removed inside the same partitioning, so the job has a single
+    shuffle.
     """
     if bucket_seconds < seconds:
         raise ValueError("bucket_seconds must be at least the frame length")
@@ -92,9 +95,14 @@ def rolling_mean(
     rows = tagged.repartition(*keys, "_bucket")
     if dedup_key is not None:
         rows = rows.dropDuplicates([*keys, "_bucket", "_target", dedup_key])
-    frame = Window.partitionBy(*keys, "_bucket").orderBy("_us").rangeBetween(-span, 0)
-    result = rows.withColumn(out, F.avg(F.col(value)).over(frame)).filter(F.col("_target"))
-    return result.drop("_us", "_bucket", "_target")
+    enter = F.struct(F.col("_us").alias("at"), F.lit(1).alias("sign"))
+    leave = F.struct((F.col("_us") + span + 1).alias("at"), F.lit(-1).alias("sign"))
+    events = rows.withColumn("_event", F.explode(F.array(enter, leave))).withColumns({"_at": F.col("_event.at"), "_sign": F.col("_event.sign")})
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(F.col(value) * F.col("_sign")).over(so_far)
+    counted = F.sum(F.when(F.col(value).isNotNull(), F.col("_sign"))).over(so_far)
+    result = events.withColumn(out, F.try_divide(total, counted)).filter(F.col("_target") & (F.col("_sign") > 0))
+    return result.drop("_us", "_bucket", "_target", "_event", "_at", "_sign")
 
 
 def rolling_occupancy(readings: DataFrame, seconds: int = 5, bucket_seconds: int = 60) -> DataFrame:

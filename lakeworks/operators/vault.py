@@ -164,75 +164,6 @@ def read_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-# Hash key each vault table is bucketed on, so that hub/satellite and
-# link/satellite pairs join (and satellites aggregate) without a shuffle.
-BUCKET_KEYS = {
-    "hub_customer": CUSTOMER_HK,
-    "sat_customer": CUSTOMER_HK,
-    "hub_product": PRODUCT_HK,
-    "sat_product": PRODUCT_HK,
-    "link_purchase": PURCHASE_HK,
-    "sat_purchase": PURCHASE_HK,
-}
-
-
-# The staging table whose size sets the bucket count of each vault table;
-# tables that join each other share it, so their buckets line up.
-BUCKET_SOURCES = {
-    "hub_customer": "customer_extracts",
-    "sat_customer": "customer_extracts",
-    "hub_product": "product_catalog",
-    "sat_product": "product_catalog",
-    "link_purchase": "purchases",
-    "sat_purchase": "purchases",
-}
-
-
-def write_bucketed(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    folder: str,
-    keys: dict[str, str],
-    buckets: int | dict[str, int],
-    prefix: str,
-    parallel: int = 4,
-) -> dict[str, DataFrame]:
-    """Write tables bucketed (and sorted) on their key; returns them read back as tables.
-
-    Each table is hash-partitioned on its key into its bucket count (one
-    number for all, or one per table) before the write, so every bucket is
-    one file; tables registered as ``<prefix>_<name>`` keep their bucketing
-    when read, and joins or aggregations on the key between tables with the
-    same bucket count run without an exchange.
-    """
-
-    def write(name: str) -> None:
-        key = keys[name]
-        n = buckets[name] if isinstance(buckets, dict) else buckets
-        (
-            tables[name].repartition(n, key).write.mode("overwrite")
-            .bucketBy(n, key).sortBy(key)
-            .option("path", f"{folder}/{name}")
-            .saveAsTable(f"{prefix}_{name}")
-        )
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        for done in [pool.submit(write, name) for name in tables]:
-            done.result()
-    return {name: spark.table(f"{prefix}_{name}") for name in tables}
-
-
-def bucket_count(spark: SparkSession, paths: Sequence[str], bytes_per_bucket: int = 128 << 20, most: int = 16384) -> int:
-    """Buckets for data of the size stored at ``paths``: one per ``bytes_per_bucket``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
-    return max(1, min(most, -(-total // bytes_per_bucket)))
-
-
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count``, counted by Spark."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
@@ -299,6 +230,14 @@ def assert_no_collisions(report: DataFrame) -> None:
         raise HashCollisionError(", ".join(f"{r.label}: {r.collisions}" for r in bad))
 
 
+def passed_key_check(report: DataFrame, path: str) -> DataFrame:
+    """Write a key check to ``path`` and return it; a collision is an error, and the report stays for a look."""
+    report.write.parquet(path)
+    saved = report.sparkSession.read.parquet(path)
+    assert_no_collisions(saved)
+    return saved
+
+
 # Incremental hub loading ----------------------------------------------------
 
 

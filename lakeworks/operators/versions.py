@@ -39,6 +39,11 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+# Operations that only add rows.
+ADDING = frozenset(("import", "append", "overwrite"))
+COPIES_AT_ONCE = 10_000
+
+
 class SchemaMismatchError(ValueError):
     """A write whose schema differs from the table's."""
 
@@ -47,6 +52,10 @@ class VersionNotFoundError(LookupError):
     """A version that was never committed or whose history was expired."""
 
 
+def _marked(rows: DataFrame, change: str) -> DataFrame:
+    return rows.withColumn("_change", F.lit(change))
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -101,20 +110,11 @@ class VersionedTable:
         if want != got:
             raise SchemaMismatchError(f"table schema is {want}, write has {got}")
 
-    def _commit(self, operation: str, inserts: DataFrame | None, deletes: DataFrame | None, base: bool, schema: T.StructType) -> int:
+    def _commit(self, operation: str, changes: DataFrame, base: bool, schema: T.StructType) -> int:
+        """Write change rows (the data columns and ``_change``) as the next version."""
         commits = self.commits(refresh=True)
         version = commits[-1].version + 1 if commits else 0
-        cols = schema.fieldNames()
-        parts = []
-        if inserts is not None:
-            parts.append(inserts.select(*cols).withColumn("_change", F.lit("insert")))
-        if deletes is not None:
-            parts.append(deletes.select(*cols).withColumn("_change", F.lit("delete")))
-        if parts:
-            rows = parts[0]
-            for p in parts[1:]:
-                rows = rows.unionByName(p)
-            rows.write.mode("overwrite").parquet(f"{self.changes_path}/_version={version}")
+        changes.select(*schema.fieldNames(), "_change").write.mode("overwrite").parquet(f"{self.changes_path}/_version={version}")
         # Spark takes and returns times without a zone as local ones.
         now = dt.datetime.now()
         if commits and commits[-1].committed_at and now < commits[-1].committed_at:
@@ -132,29 +132,42 @@ class VersionedTable:
         """Version 0 from ``df``; its schema becomes the table's."""
         if self.commits():
             raise ValueError(f"table at {self.path} already exists")
-        return self._commit(operation, df, None, True, df.schema)
+        return self._commit(operation, _marked(df, "insert"), True, df.schema)
 
     def append(self, df: DataFrame) -> int:
         """Add the rows of ``df`` as a new version."""
         self._check_schema(df)
-        return self._commit("append", df, None, False, self.schema())
+        return self._commit("append", _marked(df, "insert"), False, self.schema())
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace the contents with ``df``; creates the table when it does not exist."""
         if not self.commits():
             return self.create(df, operation="overwrite")
         self._check_schema(df)
-        return self._commit("overwrite", df, None, True, self.schema())
+        return self._commit("overwrite", _marked(df, "insert"), True, self.schema())
 
     def delete_where(self, condition: Column | str) -> int:
         """Remove rows for which ``condition`` is true (null keeps the row)."""
         cond = F.expr(condition) if isinstance(condition, str) else condition
-        return self._commit("delete", None, self.snapshot().filter(cond), False, self.schema())
+        return self._commit("delete", _marked(self.snapshot().filter(cond), "delete"), False, self.schema())
 
     def restore(self, version: int) -> int:
-        """A new version whose contents equal those of ``version``."""
-        target, current = self.snapshot(version), self.snapshot()
-        return self._commit("restore", target.exceptAll(current), current.exceptAll(target), False, self.schema())
+        """A new version whose contents equal those of ``version``.
+
+        One pass over the change rows: each counts for the version to restore
+        and against the current one, so what both share cancels out.
+        """
+        counted = F.lit(0)
+        for (base, last), sign in ((self._window(version), 1), (self._window(None), -1)):
+            counted = counted + F.when(F.col("_version").between(base, last), sign).otherwise(0)
+        rows = self._changes().withColumn("_n", counted * F.when(F.col("_change") == "insert", 1).otherwise(-1))
+        net = rows.where("_n <> 0").groupBy(*self.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+        # Copies come in blocks, so that a row repeated very often never becomes one huge array.
+        times = F.abs("_n")
+        blocks = net.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), times - 1, F.lit(COPIES_AT_ONCE).cast("long"))))
+        copies = F.array_repeat(F.lit(0), F.least(F.lit(COPIES_AT_ONCE), times - F.col("_from")).cast("int"))
+        changes = blocks.withColumn("_copy", F.explode(copies)).withColumn("_change", F.when(F.col("_n") > 0, "insert").otherwise("delete"))
+        return self._commit("restore", changes, False, self.schema())
 
     def expire(self, keep_from: int, new_path: str) -> VersionedTable:
         """A copy at ``new_path`` holding versions ``keep_from`` onwards only.
@@ -200,10 +213,12 @@ class VersionedTable:
         return base, v
 
     def snapshot(self, version: int | None = None) -> DataFrame:
-        """Contents at ``version`` (latest when None), as a bag."""
+        """Contents at ``version`` (latest when None), as a bag; without deletes it is a plain read."""
         base, v = self._window(version)
         rows = self._changes().filter((F.col("_version") >= base) & (F.col("_version") <= v))
         cols = self.columns
+        if all(c.operation in ADDING for c in self.commits() if base <= c.version <= v):
+            return rows.select(*cols)
         inserts = rows.filter(F.col("_change") == "insert").select(*cols)
         deletes = rows.filter(F.col("_change") == "delete").select(*cols)
         return inserts.exceptAll(deletes)
@@ -272,11 +287,11 @@ class VersionedTable:
     def sql_delete(self, predicate: str) -> int:
         """Delete the rows matching a SQL predicate, selected with SQL."""
         doomed = self.spark.sql(f"SELECT * FROM ({self.snapshot_sql()}) WHERE {predicate}")
-        return self._commit("delete", None, doomed, False, self.schema())
+        return self._commit("delete", _marked(doomed, "delete"), False, self.schema())
 
     def sql_restore(self, version: int) -> int:
         """Restore ``version``, with the bag differences computed in SQL."""
         target, current = self.snapshot_sql(version), self.snapshot_sql()
         adds = self.spark.sql(f"({target}) EXCEPT ALL ({current})")
         removes = self.spark.sql(f"({current}) EXCEPT ALL ({target})")
-        return self._commit("restore", adds, removes, False, self.schema())
+        return self._commit("restore", _marked(adds, "insert").unionByName(_marked(removes, "delete")), False, self.schema())

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.relational import broadcast_if_small, latest_per_key, suffixed
-from lakeworks.operators.vault import AUDIT_COLUMNS, CUSTOMER_HK, PRODUCT_HK, PURCHASE_HK
-from lakeworks.functions.keys import hash_key
+from lakeworks.operators.vault import AUDIT_COLUMNS, CUSTOMER_HK, PRODUCT_HK, PURCHASE_HK, purchase_grain
 from lakeworks.session import checkpoint_root
 
 
@@ -82,9 +81,9 @@ DIM_PRODUCT_COLUMNS = [PRODUCT_HK, "product_sku", "name", "category", "price"]
 FACT_COLUMNS = [PURCHASE_HK, CUSTOMER_HK, PRODUCT_HK, "purchase_date", "quantity", "sales_amount"]
 
 
-def fact(pit_purchase_table: DataFrame) -> DataFrame:
+def fact(link: DataFrame, sat_purchase: DataFrame) -> DataFrame:
     """The purchase fact: keys, date and measures at the link grain."""
-    return pit_purchase_table.select(*FACT_COLUMNS)
+    return link.select(PURCHASE_HK, CUSTOMER_HK, PRODUCT_HK).join(sat_purchase, PURCHASE_HK).select(*FACT_COLUMNS)
 
 
 def revenue_by(fact_table: DataFrame, dim: DataFrame, key: str, attribute: str, measure: str = "sales_amount") -> DataFrame:
@@ -103,37 +102,27 @@ def name_of_first_customer(dim_customer: DataFrame) -> DataFrame:
 
 
 def purchases_of(
-    fact_table: DataFrame,
-    dim_customer: DataFrame,
-    product_keys: DataFrame,
-    customer_name: str | DataFrame,
-    max_matching_customers: int = 100_000,
+    purchases: DataFrame, dim_customer: DataFrame, customer_name: str | DataFrame, max_matching_customers: int = 100_000
 ) -> DataFrame:
-    """Fact rows of the customers whose current name equals ``customer_name`` exactly.
+    """Purchases, at the link grain, of the customers whose current name equals ``customer_name`` exactly.
 
     ``customer_name`` is a literal or a one-column frame of names to match.
-    ``product_keys`` maps ``Hub_Product_HK`` back to ``product_sku``. The name
-    filter leaves a handful of customers: they are checkpointed (so the
-    dimension is computed once), counted, and broadcast once their count is
-    proven small.
+    The name filter leaves a handful of customers. They are found first
+    (checkpointed, so the dimension is computed once, and broadcast once their
+    count is proven small), so that only their purchases are summed.
     """
     if isinstance(customer_name, DataFrame):
         who = dim_customer.join(customer_name.select("name").distinct(), "name", "inner")
     else:
         who = dim_customer.filter(F.col("name") == F.lit(customer_name))
-    checkpoint_root(fact_table.sparkSession)
-    who = who.select(CUSTOMER_HK, "customer_id", "name").checkpoint(eager=True)
-    rows = fact_table.join(broadcast_if_small(who, max_matching_customers), CUSTOMER_HK, "inner")
-    return rows.join(product_keys, PRODUCT_HK, "left").select(
+    checkpoint_root(purchases.sparkSession)
+    who = broadcast_if_small(who.select("customer_id", "name").checkpoint(eager=True), max_matching_customers)
+    theirs = purchases.join(who, "customer_id", "left_semi")
+    return purchase_grain(theirs).join(who, "customer_id").select(
         "customer_id", "name", "product_sku", "purchase_date", "quantity", "sales_amount"
     )
 
 
-def product_keys(purchases: DataFrame) -> DataFrame:
-    """Distinct SKUs of the purchases with their hub hash key."""
-    return purchases.select("product_sku").distinct().select(hash_key("product_sku").alias(PRODUCT_HK), "product_sku")
-
-
 def latest_catalog(products: DataFrame) -> DataFrame:
     """Each SKU's row in its latest catalog extract."""
     return latest_per_key(products.select("product_sku", "category", "price", "extract_date"), ["product_sku"], ["extract_date"])

@@ -62,12 +62,15 @@ def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
 def purchases_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase with the customer's address and tier valid on the purchase date.
 
-    The dimension comes from the single-pass form of the replay; the join is
-    an equi-join on the customer with the validity range as a condition, so
-    a busy account's purchases are split by adaptive skew handling.
+    The dimension comes from the single-pass form of the replay. It is written
+    and read back, so that the join, on the customer with the validity range as
+    a condition, has two plain inputs and adaptive execution can split the
+    purchases of a busy account.
     """
     purchases = read_table(spark, folder, "purchases")
-    dim = scd2.history_from_extracts(read_table(spark, folder, "customer_extracts"))
+    path = scratch_dir(spark, "customer-versions")
+    scd2.history_from_extracts(read_table(spark, folder, "customer_extracts")).write.parquet(path)
+    dim = spark.read.parquet(path)
     joined = scd2.version_on(purchases, dim, "customer_id", "purchase_date", ["Address", "LoyaltyTier"])
     return joined.select(
         "customer_id",

@@ -12,7 +12,6 @@ tables; the test suite compares each job with its statement.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -22,10 +21,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators import vault as V
 from lakeworks.operators import warehouse as W
 from lakeworks.session import scratch_dir
-from lakeworks.sources.tables import read_table, table_path
-
-
-STAGING_TABLES = ["customer_extracts", "product_catalog", "purchases"]
+from lakeworks.sources.tables import read_table
 
 
 def _staging(spark: SparkSession, folder: str):
@@ -86,8 +82,11 @@ def retail_vault_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vault_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated hash keys and true collisions per hub and link, over staging rows."""
-    return V.retail_key_check(*_staging(spark, folder))
+    """Repeated hash keys and true collisions per hub and link, over staging rows.
+
+    The report is written first; the job then fails if any key has a collision.
+    """
+    return V.passed_key_check(V.retail_key_check(*_staging(spark, folder)), scratch_dir(spark, "key-check"))
 
 
 def vault_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,13 +110,25 @@ DEPENDS_ON = {
     "pit_purchase": ["link_purchase", "sat_purchase", "pit_customer", "pit_product"],
     "dim_customer": ["pit_customer"],
     "dim_product": ["pit_product"],
-    "fact_purchase": ["pit_purchase"],
+    "fact_purchase": ["link_purchase", "sat_purchase"],
 }
 VAULT_TABLES = ["hub_customer", "hub_product", "link_purchase", "sat_customer", "sat_product", "sat_purchase"]
 PIT_TABLES = ["pit_customer", "pit_product", "pit_purchase"]
 STAR_TABLES = ["dim_customer", "dim_product", "fact_purchase"]
 KEYED_TABLES = ["hub_customer", "hub_product", "link_purchase"]
 
+# Tables above the vault, from those they depend on.
+BUILDERS = {
+    "pit_customer": lambda t: W.pit(t["hub_customer"], t["sat_customer"], V.CUSTOMER_HK),
+    "pit_product": lambda t: W.pit(t["hub_product"], t["sat_product"], V.PRODUCT_HK),
+    "pit_purchase": lambda t: W.pit_purchase(t["link_purchase"], t["sat_purchase"], t["pit_customer"], t["pit_product"]),
+    "dim_customer": lambda t: W.dimension(t["pit_customer"], W.DIM_CUSTOMER_COLUMNS),
+    "dim_product": lambda t: W.dimension(t["pit_product"], W.DIM_PRODUCT_COLUMNS),
+    "fact_purchase": lambda t: W.fact(t["link_purchase"], t["sat_purchase"]),
+}
+# Each layer reads only tables of earlier ones.
+LAYERS = [["pit_customer", "pit_product"], ["pit_purchase"], STAR_TABLES]
+
 
 def _needed(targets: list[str]) -> set[str]:
     needed, todo = set(), list(targets)
@@ -129,36 +140,16 @@ def _needed(targets: list[str]) -> set[str]:
     return needed
 
 
-def build_pits(vault: dict[str, DataFrame], names: list[str] = PIT_TABLES) -> dict[str, DataFrame]:
-    out = {}
-    if "pit_customer" in names or "pit_purchase" in names:
-        out["pit_customer"] = W.pit(vault["hub_customer"], vault["sat_customer"], V.CUSTOMER_HK)
-    if "pit_product" in names or "pit_purchase" in names:
-        out["pit_product"] = W.pit(vault["hub_product"], vault["sat_product"], V.PRODUCT_HK)
-    if "pit_purchase" in names:
-        out["pit_purchase"] = W.pit_purchase(vault["link_purchase"], vault["sat_purchase"], out["pit_customer"], out["pit_product"])
-    return {k: v for k, v in out.items() if k in names}
-
-
-def build_star(pits: dict[str, DataFrame], names: list[str] = STAR_TABLES) -> dict[str, DataFrame]:
-    makers = {
-        "dim_customer": lambda: W.dimension(pits["pit_customer"], W.DIM_CUSTOMER_COLUMNS),
-        "dim_product": lambda: W.dimension(pits["pit_product"], W.DIM_PRODUCT_COLUMNS),
-        "fact_purchase": lambda: W.fact(pits["pit_purchase"]),
-    }
-    return {name: makers[name]() for name in names}
-
-
 def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None = None, out: str | None = None) -> dict[str, DataFrame]:
-    """Vault, PIT tables and star, each layer written and read back.
+    """Vault, PIT tables and star, each layer written as Parquet and read back.
 
-    Vault tables are bucketed on their hash key (one bucket per 128 MB of
-    the staging table they come from), so the PIT joins of hubs to satellites and of the link to
-    its satellite need no shuffle. Only the tables ``targets`` depend on are built (all when None). When a
+    Joins therefore start from plain files of known size, so that adaptive
+    execution chooses their partitions and splits busy accounts and products.
+    Only the tables ``targets`` depend on are built (all when None). When a
     star table is built, the hash keys of the hubs and links it uses are
     validated first; a true collision stops the load.
     """
-    needed = _needed(targets or STAR_TABLES)
+    needed = _needed(targets or PIT_TABLES + STAR_TABLES)
     out = out or scratch_dir(spark, "warehouse")
     customers, products, purchases = _staging(spark, folder)
     labels = [t for t in KEYED_TABLES if t in needed] if any(t in needed for t in STAR_TABLES) else []
@@ -173,28 +164,23 @@ def load_warehouse(spark: SparkSession, folder: str, targets: list[str] | None =
         if shared:
             grain.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            vault_all = V.retail_vault(customers, products, purchases, grain)
-            sizes = {src: V.bucket_count(spark, [table_path(folder, src)]) for src in STAGING_TABLES}
-            buckets = {t: sizes[V.BUCKET_SOURCES[t]] for t in VAULT_TABLES}
-            prefix = f"vault_{uuid.uuid4().hex[:12]}"
-            wanted = {t: vault_all[t] for t in VAULT_TABLES if t in needed}
-            vault = V.write_bucketed(spark, wanted, f"{out}/vault", V.BUCKET_KEYS, buckets, prefix)
+            vault = V.retail_vault(customers, products, purchases, grain)
+            built = V.read_tables(spark, V.write_tables({t: vault[t] for t in VAULT_TABLES if t in needed}, f"{out}/vault"))
         finally:
             if shared:
                 grain.unpersist()
-        pit_names = [t for t in PIT_TABLES if t in needed]
-        pits = V.read_tables(spark, V.write_tables(build_pits(vault, pit_names), f"{out}/pit")) if pit_names else {}
-        if checked is not None:
-            checked.result()
-    star_names = [t for t in STAR_TABLES if t in needed]
-    star = V.read_tables(spark, V.write_tables(build_star(pits, star_names), f"{out}/star")) if star_names else {}
-    return {**vault, **pits, **star}
+        for layer in LAYERS:
+            if layer is STAR_TABLES and checked is not None:
+                checked.result()
+            tables = {t: BUILDERS[t](built) for t in layer if t in needed}
+            if tables:
+                built |= V.read_tables(spark, V.write_tables(tables, f"{out}/{'star' if layer is STAR_TABLES else 'pit'}"))
+    return built
 
 
 def _pit_on_vault(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A PIT table computed on the written vault tables it reads."""
-    vault = load_warehouse(spark, folder, [t for t in VAULT_TABLES if t in _needed([name])])
-    return build_pits(vault, [name])[name]
+    """A PIT table computed on the written tables it reads."""
+    return BUILDERS[name](load_warehouse(spark, folder, DEPENDS_ON[name]))
 
 
 def pit_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,13 +220,13 @@ def star_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_fact_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase fact, written through the vault and PIT tables and read back."""
+    """Purchase fact, written from the purchase link and its satellite and read back."""
     return load_warehouse(spark, folder, ["fact_purchase"])["fact_purchase"]
 
 
 def star_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: stage, vault, PIT, star, then sales amount per current product category."""
-    wh = load_warehouse(spark, folder, STAR_TABLES)
+    wh = load_warehouse(spark, folder)
     return W.revenue_by(wh["fact_purchase"], wh["dim_product"], V.PRODUCT_HK, "category")
 
 
@@ -251,14 +237,11 @@ def star_customer_purchases(spark: SparkSession, folder: str, customer_name: str
     report always has a customer to show.
     """
     customers = read_table(spark, folder, "customer_extracts")
-    purchases = read_table(spark, folder, "purchases")
     hub = V.hub(customers, "customer_id", V.CUSTOMER_HK, "extract_date")
     sat = V.satellite(customers, "customer_id", V.CUSTOMER_HK, V.CUSTOMER_ATTRIBUTES, "extract_date")
     dim = W.dimension(W.pit(hub, sat, V.CUSTOMER_HK), W.DIM_CUSTOMER_COLUMNS)
-    grain = V.purchase_grain(purchases)
-    fact = grain.select(*W.FACT_COLUMNS)
     name = customer_name if customer_name is not None else W.name_of_first_customer(dim)
-    return W.purchases_of(fact, dim, W.product_keys(purchases), name)
+    return W.purchases_of(read_table(spark, folder, "purchases"), dim, name)
 
 
 def order_revenue(spark: SparkSession, folder: str) -> DataFrame:

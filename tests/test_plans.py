@@ -79,25 +79,58 @@ def test_no_python_evaluation(spark, folder, job):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_bucketed_vault_tables_join_without_exchange(spark, tmp_path):
-    from lakeworks.operators import vault as V
-    from lakeworks.operators import warehouse as W
-
-    # Made-up customers over three extracts.
-    rows = [(i, f"n{i}", f"a{i % 7}", None, None, d) for i in range(200) for d in (dt.date(2024, 1, 31), dt.date(2024, 3, 31), dt.date(2024, 5, 31))]
-    customers = spark.createDataFrame(rows, "customer_id BIGINT, name STRING, address STRING, contact STRING, loyalty_tier STRING, extract_date DATE")
-    tables = {
-        "hub_customer": V.hub(customers, "customer_id", V.CUSTOMER_HK, "extract_date"),
-        "sat_customer": V.satellite(customers, "customer_id", V.CUSTOMER_HK, V.CUSTOMER_ATTRIBUTES, "extract_date"),
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as for tables too large to broadcast, with partitions counted as skewed at a small size."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    stored = V.write_bucketed(spark, tables, str(tmp_path), V.BUCKET_KEYS, 4, "plan_test_vault")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        pit = W.pit(stored["hub_customer"], stored["sat_customer"], V.CUSTOMER_HK)
-        plan = _executed(pit)
-        assert pit.count() == 200
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan and _exchanges(plan) == 0
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key in conf:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def busy_account(spark, tmp_path):
+    """Made-up purchases, half of them by one customer, written in several files."""
+    days = [dt.date(2024, 1, 31), dt.date(2024, 3, 31)]
+    spark.createDataFrame(
+        [(i, f"n{i}", f"a{i}{d}", None, None, d) for i in range(300) for d in days],
+        "customer_id BIGINT, name STRING, address STRING, contact STRING, loyalty_tier STRING, extract_date DATE",
+    ).write.parquet(str(tmp_path / "customer_extracts.parquet"))
+    spark.createDataFrame(
+        [(f"S{i}", f"p{i}", "c", None, days[0]) for i in range(300)],
+        "product_sku STRING, name STRING, category STRING, price DECIMAL(18,2), extract_date DATE",
+    ).write.parquet(str(tmp_path / "product_catalog.parquet"))
+    spark.range(0, 40_000, 1, 8).selectExpr(
+        "IF(id % 2 = 0, 7, id % 300) AS customer_id", "concat('S', id % 293) AS product_sku",
+        "date_add(DATE '2024-02-01', CAST(id % 301 AS INT)) AS purchase_date", "1 AS quantity", "CAST(id AS DECIMAL(18,2)) AS sales_amount",
+    ).write.parquet(str(tmp_path / "purchases.parquet"))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("job", [retail.pit_purchase, customers.purchases_with_customer_version])
+def test_purchases_of_a_busy_account_are_split(spark, shuffled_joins, busy_account, job):
+    joined = job(spark, busy_account)
+    assert len(joined.collect()) > 20_000
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan
+    assert not re.search(r"hashpartitioning\([^)]*, 1\)|SinglePartition", plan)
+
+
+def test_snapshots_without_deletes_are_plain_reads(spark, tmp_path):
+    from lakeworks.operators.versions import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.create(spark.range(10).toDF("id"))
+    table.append(spark.range(5).toDF("id"))
+    assert _exchanges(_executed(table.snapshot())) == 0
+    table.delete_where("id = 3")
+    table.restore(1)
+    assert table.snapshot().count() == 15

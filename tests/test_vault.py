@@ -76,12 +76,13 @@ def test_golden_star(spark, staging):
         "Hub_Customer_HK", "customer_id", "Load_Date_x", "Record_Source_x", "Batch_ID_x",
         "name", "address", "contact", "loyalty_tier", "Load_Date_y", "Record_Source_y", "Batch_ID_y",
     ]
-    fact = W.fact(W.pit_purchase(vault["link_purchase"], vault["sat_purchase"], pit_c, pit_p))
+    fact = W.fact(vault["link_purchase"], vault["sat_purchase"])
+    assert W.pit_purchase(vault["link_purchase"], vault["sat_purchase"], pit_c, pit_p).count() == fact.count() == 5
     dim_p = W.dimension(pit_p, W.DIM_PRODUCT_COLUMNS)
     revenue = {r.category: r.revenue for r in W.revenue_by(fact, dim_p, V.PRODUCT_HK, "category").collect()}
     assert revenue == {"Kitchen": Decimal("237.50"), "Lighting": Decimal("42.00")}
     dim_c = W.dimension(pit_c, W.DIM_CUSTOMER_COLUMNS)
-    bought = W.purchases_of(fact, dim_c, W.product_keys(staging[2]), "Ondine").orderBy("purchase_date").collect()
+    bought = W.purchases_of(staging[2], dim_c, "Ondine").orderBy("purchase_date").collect()
     assert [(r.product_sku, r.purchase_date, r.sales_amount) for r in bought] == [
         ("KET-3", D(2024, 2, 29), Decimal("55.50")),
         ("LAM-8", D(2024, 3, 4), Decimal("42.00")),
@@ -129,14 +130,16 @@ def test_hub_without_satellite_drops_out_of_pit(spark, staging):
     assert sorted(r.customer_id for r in W.pit(hub, sat, V.CUSTOMER_HK).collect()) == [11, 12, 14]
 
 
-def test_collisions_are_reported_apart_from_repeats(spark):
+def test_collisions_are_reported_apart_from_repeats(spark, tmp_path):
     # A one-character "hash" makes different keys collide on purpose.
     rows = spark.createDataFrame([("a1",), ("a1",), ("a2",), ("b1",)], "k STRING")
     weak = F.substring(F.col("k"), 1, 1)
     report = V.key_check(rows, weak, ["k"], "weak").first()
     assert (report.row_count, report.distinct_keys, report.repeated_keys, report.collisions) == (4, 2, 1, 1)
     with pytest.raises(V.HashCollisionError):
-        V.assert_no_collisions(V.key_check(rows, weak, ["k"], "weak"))
+        V.passed_key_check(V.key_check(rows, weak, ["k"], "weak"), str(tmp_path / "report"))
+    # The report of the failed check can still be read.
+    assert spark.read.parquet(str(tmp_path / "report")).first().collisions == 1
     strong = V.key_check(rows, hash_key("k"), ["k"], "strong").first()
     assert (strong.repeated_keys, strong.collisions, strong.has_repeats) == (1, 0, True)
 
