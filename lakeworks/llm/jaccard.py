@@ -187,10 +187,10 @@ class SimilarityJoin:
         members = self.keys.join(several.select(F.col("key").alias("k")), F.col("key") == F.col("k"))
         return self.saved(members.select("key", "code").distinct(), "meetings")
 
-    def apart(self, meetings: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+    def apart(self, meetings: DataFrame, components: DataFrame, name: str) -> DataFrame:
         """Those of ``meetings`` where links so far leave different components, with component, size and sketch."""
         placed = self.saved(
-            meetings.join(connected_components(edges), F.col("code") == F.col("node"), "left").select(
+            meetings.join(components, F.col("code") == F.col("node"), "left").select(
                 "key", "code", F.coalesce("component", "code").alias("component")
             ),
             f"{name}-placed",
@@ -245,11 +245,16 @@ class SimilarityJoin:
 
     def run(self) -> DataFrame:
         edges = self.linked(self.leader_pairs(), "first")
-        meetings = self.meetings()
-        for turn in range(LED_ROUNDS):
-            edges = edges.unionByName(self.linked(self.led_pairs(self.apart(meetings, edges, f"led{turn}"), turn), f"led{turn}"))
-        edges = edges.unionByName(self.linked(self.remaining_pairs(self.apart(meetings, edges, "last")), "last"))
         components = connected_components(edges)
+        meetings = self.meetings()
+        for turn in range(LED_ROUNDS + 1):
+            apart = self.apart(meetings, components, f"turn{turn}")
+            if apart.isEmpty():
+                break
+            found = self.linked(self.led_pairs(apart, turn) if turn < LED_ROUNDS else self.remaining_pairs(apart), f"turn{turn}")
+            if not found.isEmpty():
+                edges = edges.unionByName(found)
+                components = connected_components(edges)
         placed = self.classes.join(components, F.col("code") == F.col("node"), "left").select(
             "code", "first_id", F.coalesce("component", "code").alias("component")
         )
