@@ -5,7 +5,8 @@ in an index: word, template, position. The inverse document frequency of these
 words comes from the corpus. For each template the rarest words are looked up
 in a document, and each place found proposes where the template would start.
 Places on which enough words agree are kept, and a label is given if the
-template's mandatory phrases stand there.
+template's mandatory phrases stand there. Notices are often copied with a few
+words more or less, so their words need only keep their order.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ NOTICES = (
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
+        'documentation files (the "Software"), to deal in the Software without restriction',
         ("permission is hereby granted free of charge", "without restriction"),
     ),
     (
@@ -66,6 +67,9 @@ NOTICES = (
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", ("with or without fee is hereby granted",)),
 )
 
+# So many words may be added to a notice, or left out, before its other words count as standing elsewhere.
+ROOM = 5
+
 
 def words_of(text: str | None) -> list[str]:
     """Words of a text after A-Z are lower-cased: runs of digits, letters and all that isn't ASCII."""
@@ -87,7 +91,7 @@ TEMPLATES = tuple(Template(label, tuple(words_of(name)), (tuple(words_of(name)),
 
 @dataclass(frozen=True)
 class Match:
-    """A template at a place of a document, counted in words, with the share of its words found there."""
+    """A template at a place of a document, counted in words, with the share of its words found there in order."""
 
     template: Template
     start: int
@@ -118,21 +122,41 @@ class LicenceIndex:
                 for number, position in self.postings[word]:
                     votes[number, place - position] += 1
         found = []
-        for (number, start), agreeing in votes.items():
+        for number, start in sorted(votes):
             template = self.templates[number]
-            if agreeing < self.needed[number] or start < 0:
+            # Words behind an added or missing one vote for a start close by.
+            room = 0 if template.name else ROOM
+            if start < -room or sum(votes.get((number, start + d), 0) for d in range(-room, room + 1)) < self.needed[number]:
+                continue
+            there = words[max(0, start - room) : start + len(template.words) + room]
+            if not all(_stands_in(p, there) for p in template.mandatory):
+                continue
+            share = _in_order(template.words, there) / len(template.words)
+            if share < (1 if template.name else self.least):
                 continue
-            there = words[start : start + len(template.words)]
-            share = sum(a == b for a, b in zip(there, template.words)) / len(template.words)
-            if share >= (1 if template.name else self.least) and all(_stands_in(p, there) for p in template.mandatory):
-                found.append(Match(template, start, share))
-        return sorted(found, key=lambda m: (m.start, m.template.label))
+            match, last = Match(template, max(0, start), share), found[-1] if found else None
+            if template.name or last is None or last[0].template is not template or start - last[0].start >= len(template.words):
+                found.append((match, votes[number, start]))
+            elif (share, votes[number, start]) > (last[0].share, last[1]):
+                # The same notice, seen from a better start.
+                found[-1] = (match, votes[number, start])
+        return sorted((m for m, _ in found), key=lambda m: (m.start, m.template.label))
 
 
 def _stands_in(phrase: tuple[str, ...], words: list[str]) -> bool:
     return any(tuple(words[i : i + len(phrase)]) == phrase for i in range(len(words) - len(phrase) + 1))
 
 
+def _in_order(wanted: tuple[str, ...], words: list[str]) -> int:
+    """How many of the wanted words stand in ``words`` in their order, with others between them or not."""
+    best = [0] * (len(words) + 1)
+    for word in wanted:
+        before = 0
+        for i, other in enumerate(words, 1):
+            before, best[i] = best[i], before + 1 if word == other else max(best[i], best[i - 1])
+    return best[-1]
+
+
 def build_index(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> LicenceIndex:
     """Index with document frequencies counted over all rows of ``docs``; only those of template words are kept."""
     vocabulary = frozenset(w for t in templates for w in t.words)

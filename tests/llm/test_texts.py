@@ -83,6 +83,39 @@ def test_licences(spark):
     assert found[5].base_labels == "gpl"
 
 
+# Opening words of licences and notices, as published.
+PUBLISHED = {
+    "mit": '''Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software''',
+    "apache": '''you may not use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0''',
+    "gpl": '''This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or''',
+    "bsd": '''Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: 1. Redistributions of source code must retain the above copyright notice''',
+    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not",
+    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "isc": '''Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.''',
+}
+
+
+def test_published_notices():
+    index = licences.LicenceIndex({}, 1000)
+
+    def labels(text):
+        return [m.template.label for m in index.matches(licences.words_of(text)) if not m.template.name]
+
+    for label, text in PUBLISHED.items():
+        assert labels(text) == labels(f"Copyright 2020 A. Body {text} and so on") == [label]
+        assert labels(f"{text} {text}") == [label, label]
+    mit = PUBLISHED["mit"]
+    assert labels(mit.replace('(the "Software")', "")) == labels(mit.replace("this software", "this software, its fonts")) == ["mit"]
+    assert labels(PUBLISHED["isc"].replace("and/or", "and")) == ["isc"]
+    assert labels(mit.replace("without restriction", "")) == labels("free of charge, without restriction") == []
+
+
 def edits_between(a: bytes, b: bytes) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
