@@ -1,11 +1,12 @@
 """Main text of web pages, by two passes of rules over their blocks.
 
 The first pass looks at one block at a time. Blocks in menus, footers, forms
-and the like, and blocks that are mostly links, are boilerplate. Long blocks
-with many stop words are text. Everything else is undecided: short blocks,
-headings, or long ones with few stop words. The second pass gives an undecided
-block the label of the nearest decided one, of those in the same region: the
-article, if the page marks one, or the rest of the page.
+and the like, and blocks that are mostly links, are boilerplate. Other long
+blocks are text if they stand in an article or have many stop words; on pages in
+a language without known stop words, all are. Short blocks and headings are
+undecided. The second pass gives them the label of the nearest decided block, of
+those in the same region: the article, if the page marks one, or the rest of the
+page.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ STOP_WORDS = frozenset(
     pas pour que qui sa se ses son sur un une vous al como con del el ella en era es esta este ha hay la las lo los más
     me mi muy no o para pero por que se ser si sin sobre su sus también te un una y ya""".split()
 )
-# Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|head"
+# Elements whose content is never text of the page. With the title, that is all a head may hold, so the head itself,
+# whose end tag may be left out, needs no care.
+RAW = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|title"
 BOILERPLATE_TAGS = frozenset("nav footer aside form dialog menu header".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 INLINE_TAGS = frozenset(
@@ -65,6 +67,9 @@ class Block:
     linked: int
     article: bool
     boilerplate: bool
+    # The innermost article around it, by number, and how many marked elements stand around that.
+    number: int = 0
+    around: int = 0
 
 
 def blocks(page: str) -> list[Block]:
@@ -72,15 +77,15 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked, link = 0, False
-    # Open elements that matter: tag, and what its content is.
-    open_tags: list[tuple[str, bool, bool]] = []
-    article = boilerplate = False
+    # Open elements that matter: tag, number of the innermost article, marked elements around that, and inside it.
+    open_tags: list[tuple[str, int, int, int]] = []
+    article = around = marks = articles = 0
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked, article, boilerplate))
+            found.append(Block(text, linked, article > 0, marks > 0, article, around))
         parts, linked = [], 0
 
     def add(raw: str) -> None:
@@ -111,18 +116,44 @@ def blocks(page: str) -> list[Block]:
                     break
         elif tag not in VOID_TAGS and tag not in ("p", "li"):
             link = link and tag in INLINE_TAGS
-            inside_article = article or tag in ARTICLE_TAGS
-            # A header inside the article holds its headline.
-            unwanted = (tag in BOILERPLATE_TAGS and not (tag == "header" and article)) or _marked(token["attributes"])
-            open_tags.append((tag, inside_article, boilerplate or (unwanted and tag not in ("html", "body") and tag not in ARTICLE_TAGS)))
+            if tag in ARTICLE_TAGS:
+                articles += 1
+                open_tags.append((tag, articles, around + marks, 0))
+            else:
+                # A header inside the article holds its headline.
+                unwanted = (tag in BOILERPLATE_TAGS and not (tag == "header" and article)) or _marked(token["attributes"])
+                open_tags.append((tag, article, around, marks + (unwanted and tag not in ("html", "head", "body"))))
         elif _marked(token["attributes"]):
-            open_tags.append((tag, article, True))
-        article, boilerplate = open_tags[-1][1:] if open_tags else (False, False)
+            open_tags.append((tag, article, around, marks + 1))
+        article, around, marks = open_tags[-1][1:] if open_tags else (0, 0, 0)
     add(page[at:])
     close()
+    _mark_side_articles(found)
     return found
 
 
+def _mark_side_articles(found: list[Block]) -> None:
+    """Mark articles inside marked elements, such as reader comments and teasers, but not the page's own.
+
+    Names like has-sidebar also stand on elements around the whole page. An
+    article in there is the page's own if it is longer than all text with
+    fewer marked elements around it.
+    """
+    lengths: dict[tuple[int, int], int] = {}
+    for block in found:
+        if not block.boilerplate:
+            key = (block.around, block.number)
+            lengths[key] = lengths.get(key, 0) + len(block.text) - block.linked
+    own = outside = 0
+    for level in sorted({around for around, _ in lengths}):
+        here = [length for (around, _), length in lengths.items() if around == level]
+        if max(here) > outside:
+            own = level
+        outside += sum(here)
+    for block in found:
+        block.boilerplate = block.boilerplate or block.around > own
+
+
 def _marked(attributes: str | None) -> bool:
     """Whether an element's class, id or role names something that isn't the page's text."""
     if not attributes or "=" not in attributes:
@@ -132,24 +163,37 @@ def _marked(attributes: str | None) -> bool:
     )
 
 
-def first_pass(block: Block, long: int = 70, density: float = 0.25, links: float = 0.5) -> bool | None:
-    """True for text, False for boilerplate, None if the block alone doesn't tell."""
+def first_pass(block: Block, long: int = 70, density: float = 0.25, links: float = 0.5, known: bool = True) -> bool | None:
+    """True for text, False for boilerplate, None if the block alone doesn't tell.
+
+    Long blocks with few stop words are text inside an article, and elsewhere
+    if the page's language isn't ``known``, that is, has other stop words.
+    """
     if block.boilerplate or block.linked > links * len(block.text):
         return False
     if len(block.text) < long:
         return None
+    if block.article or not known:
+        return True
     words = block.text.lower().split()
-    return True if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= density * len(words) else None
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= density * len(words)
 
 
 def second_pass(found: list[Block]) -> list[bool]:
-    """Labels of all blocks: an undecided one takes that of the nearest decided one of its region.
+    """Labels of all blocks: a short one takes that of the nearest decided one of its region.
 
     Of two equally near, text wins. Where a region has none, the article is
     text and so is a page without an article; what surrounds an article isn't.
+    Links alone don't decide about the rest of an article.
     """
     first = [first_pass(b) for b in found]
     marked = any(b.article and not b.boilerplate for b in found)
+    if not marked:
+        long = [(label, len(b.text)) for b, label in zip(found, first, strict=True) if first_pass(b, known=False)]
+        if sum(n if label else -n for label, n in long) < 0:
+            first = [first_pass(b, known=False) for b in found]
+    elif not any(label and b.article for b, label in zip(found, first, strict=True)):
+        first = [True if label is None and b.article else label for b, label in zip(found, first, strict=True)]
     nearest: list[tuple[int, bool] | None] = [None] * len(found)
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
         seen: dict[bool, int] = {}

@@ -158,6 +158,31 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p> </p>") == ""
 
 
+def test_articles_inside_marked_elements():
+    story = "<h1>News</h1><p>It was the best of times and it was the worst of times, as they say in the book of that name.</p>"
+    text = main_text.main_text(f"<article>{story}</article>")
+    assert text.startswith("News\nIt was")
+    side = "<aside><article>Read on</article></aside>"
+    for page in (
+        f'<div class="has-sidebar"><article>{story}</article>{side}</div>',
+        f"<form><header>Site</header><main>{story}</main>{side}<footer>(c)</footer></form>",
+        f'<main><div class="has-sidebar"><article>{story}</article></div></main>',
+        f'<article>{story}</article><div id="comments"><article>First!</article></div>',
+        f"<div>{story}</div>{side}",
+        f"<html><head><title>t</title><meta name=a><script>'<p>'</script><body>{story}",
+        f"<html><head><title>t</title><link rel=a>{story}",
+    ):
+        assert main_text.main_text(page) == text
+
+
+def test_text_without_known_stop_words():
+    russian = "Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему, писал Толстой."
+    link = "<p><a href=x>Читать также</a></p>"
+    for page in ("<article>{}</article>", "<div>{}</div>"):
+        assert main_text.main_text(page.format(f"<p>{russian}</p>{link}<p>{russian}</p>")) == f"{russian}\n{russian}"
+    assert main_text.main_text(f"<article><p>短い文。</p>{link}<p>次の文。</p></article>") == "短い文。\n次の文。"
+
+
 def test_url_verdicts(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [
