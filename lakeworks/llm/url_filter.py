@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
+from lakeworks.session import scratch_dir
 from lakeworks.sources.tables import read_table
 
 # Rules in force: verdict, host, start of the path.
@@ -64,14 +65,40 @@ def address_key(url: Column) -> Column:
     )
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """The full address that ``link`` means on the page at ``url``."""
+    origin, path = F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*", 0), path_of(url)
+    full = (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(url, "^(?s:.*?):(?=//)", 0), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link.startswith("?"), F.concat(origin, path, link))
+        .when(link.startswith("#"), url)
+        .otherwise(F.concat(origin, F.regexp_replace(path, "[^/]*$", ""), F.when(path == "", "/").otherwise(""), link))
+    )
+    # Steps like ./ and ../ are taken; a path that ends in one names a folder.
+    steps = F.split(F.regexp_replace(path_of(full), r"(/\.\.?)$", "$1/"), "/")
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.when(
+        path_of(full).rlike(r"/\.\.?(/|$)"),
+        F.concat(F.regexp_extract(full, r"^(?s:.*?)://[^/?#]*", 0), F.array_join(taken, "/"), F.regexp_extract(full, r"[?#](?s:.*)$", 0)),
+    ).otherwise(full)
+
+
 def linked_addresses(html: Column) -> Column:
-    """Absolute addresses that a page names as its canonical one or redirects to."""
+    """Links, absolute or relative, that a page names as its canonical address or redirects to."""
     patterns = (
         r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""",
         r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""",
     )
     targets = F.array(*[F.regexp_extract(html, p, 1) for p in patterns])
-    return F.transform(F.filter(targets, lambda t: t.contains("://")), lambda t: F.regexp_replace(t, "&amp;", "&"))
+    return F.transform(F.filter(targets, lambda t: t != ""), lambda t: F.regexp_replace(t, "&amp;", "&"))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -86,22 +113,24 @@ def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
     judged = rows.select(
         "page_id", host_of(rows["url"]).alias("host"), path_of(rows["url"]).alias("path"), address_key(rows["url"]).alias("address")
     ).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    edges = (
-        rows.where(rows["url"].isNotNull() & rows["html"].isNotNull())
-        .select(address_key(rows["url"]).alias("a"), F.explode(linked_addresses(rows["html"])).alias("target"))
-        .select("a", address_key(F.col("target")).alias("b"))
-        .dropna()
+    # Links are few beside the pages they are found in, so they are kept instead of searched twice.
+    kept = scratch_dir(pages.sparkSession, "page-links")
+    found = rows.where((host_of(rows["url"]) != "") & rows["html"].isNotNull()).select("url", F.explode(linked_addresses(rows["html"])).alias("link"))
+    found.select(address_key(F.col("url")).alias("a"), resolved(F.col("link"), F.col("url")).alias("target")).write.parquet(kept)
+    links = pages.sparkSession.read.parquet(kept).withColumn("b", address_key(F.col("target"))).dropna()
+    joined = connected_components(links.select("a", "b"))
+    # A link's target counts with its own rules, even if it isn't among the pages. No path is the same as /.
+    target_path = F.when(path_of(F.col("target")) == "", "/").otherwise(path_of(F.col("target")))
+    targets = links.select(F.col("b").alias("address"), matching_rule(host_of(F.col("target")), target_path, rules)["verdict"].alias("verdict"))
+    placed = (
+        judged.where("found is not null and address is not null")
+        .select("address", F.col("found.verdict").alias("verdict"))
+        .unionByName(targets.dropna())
     )
-    joined = connected_components(edges)
-    # A redirect's target counts with its own rules, even if it isn't among the pages.
-    member = F.concat(F.lit("http://"), F.col("node"))
-    targets = joined.select("component", matching_rule(host_of(member), path_of(member), rules)["verdict"].alias("verdict"))
-    placed = judged.where("found is not null and address is not null").select("address", F.col("found.verdict").alias("verdict"))
     own = placed.groupBy("address").agg(_decision().alias("verdict"))
     of_component = (
         own.join(joined, F.col("address") == F.col("node"), "left")
         .select(F.coalesce("component", "address").alias("component"), "verdict")
-        .unionByName(targets.dropna())
         .groupBy("component")
         .agg(_decision().alias("inherited"))
     )

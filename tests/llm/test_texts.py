@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from urllib.parse import urljoin
 
 import pytest
 
@@ -207,6 +208,31 @@ def test_url_verdicts(spark):
     assert found[9][2:] == (None, "allow")
 
 
+def test_links_to_addresses_that_are_no_pages(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        ("http://mirror.io/1", "http://foo.net/", "block"),
+        ("http://mirror.io/2", "http://foo.net", "block"),
+        ("http://mirror.io/3", "http://example.com/de/", "block"),
+        ("http://mirror.io/4", "/de/x", "allow"),
+        ("http://example.com/5", "/de/x", "block"),
+        ("http://example.com/6/a?b", "../de/", "block"),
+        ("http://example.com", "de/x?y=/../z", "block"),
+        ("https://mirror.io/8", "//example.com/de/y", "block"),
+        ("http://mirror.io/9", "mailto:a@foo.net", "allow"),
+        ("http://mirror.io/10", "/login?next=http://foo.net/", "allow"),
+        ("http://mirror.io/11", "?page=2", "allow"),
+    ]
+    pages = spark.createDataFrame([(i, url, refresh.format(link)) for i, (url, link, _) in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(pages).collect()}
+    assert [found[i] for i in range(len(rows))] == [verdict for *_, verdict in rows]
+    links = ("a", "./a", "../a", "../../../a", "..", "/x/./y/../z?q#f", "#top", "?q")
+    shown = spark.createDataFrame([("http://h.io/b/c/d?e", link) for link in links], "url string, link string")
+    assert [r[0] for r in shown.select(url_filter.resolved(shown["link"], shown["url"])).collect()] == [
+        urljoin("http://h.io/b/c/d?e", link) if link != "#top" else "http://h.io/b/c/d?e" for link in links
+    ]
+
+
 def test_classifier_on_held_out_texts_with_new_words(spark):
     rng = random.Random(1)
 
