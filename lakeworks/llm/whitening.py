@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.session import scratch_dir
+from lakeworks.session import remove_own_dir, scratch_dir
 from lakeworks.sources.tables import read_table
 
 COMPONENTS = 32
@@ -166,6 +166,7 @@ def whiten(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", comp
     fits = {length: _fitted(n, sums, spread[length], components) for length, (n, sums) in sizes.items()}
 
     _whitened(vectors, fits).write.parquet(f"{folder}/whitened")
+    remove_own_dir(spark, f"{folder}/vectors")
     different = spark.read.parquet(f"{folder}/whitened").withColumn("length", F.size("x"))
     known = []
     for length, fit in fits.items():
