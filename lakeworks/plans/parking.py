@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.readings import label_lateness, to_readings
-from lakeworks.operators import fees, occupancy
+from lakeworks.operators import fees, occupancy, timeline
 from lakeworks.operators.measure import median_seconds
 from lakeworks.operators.relational import join_count_by_strategy
 from lakeworks.session import scratch_dir
@@ -162,8 +162,46 @@ def stay_fee_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return fees.fee_reconciliation(priced)
 
 
+def slot_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per terminal, zone and UTC date: the share of time that slots were occupied, not of readings."""
+    return timeline.slot_utilisation(_readings(spark, folder))
+
+
+def zone_peak_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone and UTC date: the most vehicles parked at once and when that was first reached."""
+    stays = read_table(spark, folder, "parking_stays").select("stay_id", "zone_id", "entry_time", "exit_time").dropDuplicates(["stay_id"])
+    peaks = timeline.peak_presence(stays, ["zone_id"], "entry_time", "exit_time")
+    return peaks.withColumnRenamed("peak", "peak_stays")
+
+
 # Equivalent SQL ------------------------------------------------------------------
 
+_DAY = 86_400_000_000
+
+SLOT_UTILISATION_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (terminal, zone, slot_id, event_time) terminal, zone, slot_id, epoch_us(event_time) AS us, lower(trim(status)) = 'occupied' AS occ
+  FROM slot_readings WHERE slot_id IS NOT NULL AND event_time IS NOT NULL AND lower(trim(status)) IN ('occupied', 'available')
+  ORDER BY terminal, zone, slot_id, event_time, reading_id DESC),
+p AS (SELECT *, lead(us) OVER (PARTITION BY terminal, zone, slot_id ORDER BY us) AS next FROM r),
+d AS (SELECT *, unnest(range(us // {_DAY}, (next - 1) // {_DAY} + 1)) AS day FROM p WHERE next IS NOT NULL),
+t AS (SELECT terminal, zone, occ, day, least(next, (day + 1) * {_DAY}) - greatest(us, day * {_DAY}) AS us FROM d)
+SELECT terminal, zone, DATE '1970-01-01' + CAST(day AS INTEGER) AS date, sum(us) / 3.6e9 AS known_hours,
+       coalesce(sum(us) FILTER (WHERE occ), 0) / 3.6e9 AS occupied_hours, coalesce(sum(us) FILTER (WHERE occ), 0) / sum(us) AS utilisation
+FROM t GROUP BY terminal, zone, day
+"""
+
+# The greatest number is first reached when a stay begins or at midnight.
+ZONE_PEAK_STAYS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT ON (stay_id) zone_id, epoch_us(entry_time) AS a, epoch_us(exit_time) AS b FROM parking_stays WHERE exit_time > entry_time),
+c AS (SELECT zone_id, a AS us FROM s UNION SELECT zone_id, unnest(range((a // {_DAY} + 1) * {_DAY}, b, {_DAY})) FROM s),
+n AS (SELECT c.zone_id, c.us, count(*) AS stays FROM c JOIN s ON s.zone_id = c.zone_id AND s.a <= c.us AND c.us < s.b GROUP BY ALL)
+SELECT DISTINCT ON (zone_id, us // {_DAY}) zone_id, DATE '1970-01-01' + CAST(us // {_DAY} AS INTEGER) AS date,
+       stays AS peak_stays, make_timestamp(us) AS peak_at
+FROM n ORDER BY zone_id, us // {_DAY}, stays DESC, us
+"""
+
 _DISTINCT_READINGS = """
   SELECT DISTINCT ON (reading_id) *, lower(trim(status)) = 'occupied' AS occ,
          CAST(timezone('UTC', event_time) AS DATE) AS event_date

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.functions.parsing import strict_date
 from lakeworks.functions.timeparts import utc_date
 from lakeworks.operators import occupancy as batch_occupancy
 from lakeworks.session import scratch_dir
 from lakeworks.streaming import occupancy as S
 from lakeworks.streaming import runner
 from lakeworks.streaming.sources import SLOT_READINGS_SCHEMA, readings_stream
+from lakeworks.streaming.tables import KeptTable
 
 # Progress updates kept per query: all that a query can make, one small record per micro-batch.
 PROGRESS_RETENTION = 2**31 - 1
@@ -44,8 +46,24 @@ def ingest_readings(spark: SparkSession, stream: DataFrame, table: str, checkpoi
 
 def complete_table(spark: SparkSession, result: DataFrame, name: str, table: str, checkpoint: str) -> DataFrame:
     """Keep ``table`` equal to the whole aggregate ``result``; returns it read back."""
-    runner.run_available(result, name, checkpoint, "complete", runner.overwrite_table(table))
-    return spark.read.parquet(table)
+    kept = KeptTable(spark, table)
+    runner.run_available(result, name, checkpoint, "complete", kept.replace)
+    return kept.read()
+
+
+def signups_by_month(spark: SparkSession, exports: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Keep a table of sign-ups per country and month from a stream of subscriber exports.
+
+    A subscription date that isn't a real ``yyyy-MM-dd`` date (white space
+    around it aside) counts under a null month. Each micro-batch passes on only
+    the counts that changed, and these replace the earlier ones in the table. A
+    restart goes on from the saved progress.
+    """
+    month = F.trunc(strict_date("subscription_date", trim=True), "month").alias("month")
+    signups = exports.groupBy("country", month).agg(F.count(F.lit(1)).alias("signups"))
+    kept = KeptTable(spark, table, keys=["country", "month"])
+    runner.run_available(signups, "SubscriberSignups", checkpoint, "update", kept.merge)
+    return kept.read()
 
 
 def micro_batch_analytics(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -147,9 +165,10 @@ def stream_concurrent_queries(spark: SparkSession, folder: str) -> DataFrame:
         "ZoneCongestion": S.windowed_congestion(readings_stream(spark, folder), "1 minute", 0.5),
         "TerminalOccupancy": S.sliding_occupancy(readings_stream(spark, folder), "15 seconds", "5 seconds", 0.85),
     }
+    tables = {name: KeptTable(spark, f"{out}/{name}/table") for name in specs}
     queries = [
         runner.start(
-            df, name, f"{out}/{name}/checkpoint", "complete", runner.overwrite_table(f"{out}/{name}/table"),
+            df, name, f"{out}/{name}/checkpoint", "complete", tables[name].replace,
             trigger={"processingTime": "5 seconds"},
         )
         for name, df in specs.items()
@@ -163,7 +182,7 @@ def stream_concurrent_queries(spark: SparkSession, folder: str) -> DataFrame:
         for q in queries:
             q.awaitTermination()
     counts = [
-        spark.read.parquet(f"{out}/{name}/table").agg(F.count(F.lit(1)).alias("result_rows")).select(F.lit(name).alias("query_name"), "result_rows")
+        tables[name].read().agg(F.count(F.lit(1)).alias("result_rows")).select(F.lit(name).alias("query_name"), "result_rows")
         for name in specs
     ]
     return counts[0].unionByName(counts[1])

@@ -46,18 +46,6 @@ def _state_settings(spark: SparkSession, partitions: int | None):
                 spark.conf.set(k, v)
 
 
-def overwrite_table(path: str, partition_by: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that replaces the table at ``path`` with each batch's output."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-
-    return write
-
-
 def start(
     df: DataFrame,
     name: str,

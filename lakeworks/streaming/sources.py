@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakeworks.sources.files import CSV_READ_OPTIONS
+
 SLOT_READINGS_SCHEMA = T.StructType(
     [
         T.StructField("reading_id", T.LongType()),
@@ -21,7 +23,7 @@ SLOT_READINGS_SCHEMA = T.StructType(
 def file_stream(
     spark: SparkSession,
     folder: str,
-    schema: T.StructType,
+    schema: T.StructType | str,
     fmt: str = "parquet",
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -41,6 +43,17 @@ def file_stream(
     return reader.load(folder)
 
 
+def csv_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType | str,
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """CSV files with a header row, read as they arrive; text comes through exactly, as with ``files.read_csv``."""
+    return file_stream(spark, folder, schema, "csv", max_files_per_trigger=max_files_per_trigger, options={**CSV_READ_OPTIONS, **(options or {})})
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """The table ``<folder>/<name>.parquet`` as a file stream.
 
