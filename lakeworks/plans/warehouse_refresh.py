@@ -39,6 +39,12 @@ ROW_KEYS = {
 }
 
 
+def _between(date: str, since: dt.date | None, until: dt.date) -> Column:
+    """Dates after ``since``, if given, and up to ``until``."""
+    up_to = F.col(date) <= F.lit(until)
+    return up_to if since is None else up_to & (F.col(date) > F.lit(since))
+
+
 class RetailWarehouse:
     """The warehouse in the folder ``path``, which one job at a time loads."""
 
@@ -71,16 +77,16 @@ class RetailWarehouse:
         if any(load.load_date == load_date for load in done):
             return False
         number, until = len(done) + 1, purchases_up_to or load_date
-        since = done[-1].purchases_up_to if done else dt.date.min
+        since = done[-1].purchases_up_to if done else None
         folder = f"{self.path}/loads/{number}-{uuid.uuid4().hex[:12]}"
 
         dated = F.col("extract_date") == F.lit(load_date)
-        recent = (F.col("purchase_date") > F.lit(since)) & (F.col("purchase_date") <= F.lit(until))
+        recent = _between("purchase_date", since, until)
         V.purchase_grain(purchases.where(recent)).write.parquet(f"{folder}/grain")
         grain = self.spark.read.parquet(f"{folder}/grain")
         staged = V.retail_vault(customers.where(dated), products.where(dated), purchases, grain) | {"fact_purchase": grain.select(*W.FACT_COLUMNS)}
         self._check_keys(staged, grain)
-        new_purchase = (F.col("Load_Date") > F.lit(since)) & (F.col("Load_Date") <= F.lit(until))
+        new_purchase = _between("Load_Date", since, until)
         among = {
             "sat_customer": F.col("Load_Date") == F.lit(load_date), "sat_product": F.col("Load_Date") == F.lit(load_date),
             "link_purchase": new_purchase, "sat_purchase": new_purchase, "fact_purchase": recent,
