@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.parsing import decimal_number, digits_to_long, strict_date
@@ -42,6 +42,49 @@ def engagement(stats: DataFrame, min_total_minutes: float = 50.0) -> DataFrame:
     return kept.withColumn("engagement_score", 1.5 * F.col("total_duration_hrs") + F.col("avg_duration_hrs"))
 
 
+def with_activity(members: DataFrame, activity: DataFrame) -> DataFrame:
+    """Every member with ``activities``, ``total_duration_min`` and ``last_active``.
+
+    Activity rows are counted per user before the join. Members without any
+    have 0 activities; durations and dates that do not parse are left out.
+    """
+    per_user = (
+        activity.select(digits_to_long("user_id").alias("_uid"), decimal_number("duration_min").alias("_dur"), strict_date("activity_date").alias("_day"))
+        .where(F.col("_uid").isNotNull())
+        .groupBy("_uid")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_dur").cast("double").alias("total_duration_min"), F.max("_day").alias("last_active"))
+    )
+    joined = members.join(per_user, F.col("id") == F.col("_uid"), "left")
+    return joined.select(*members.columns, F.coalesce("_n", F.lit(0)).alias("activities"), "total_duration_min", "last_active")
+
+
+def retention(members: DataFrame, activity: DataFrame) -> DataFrame:
+    """How many members of each cohort are active in each later month.
+
+    A cohort is the members whose first activity falls into the same month.
+    Only rows of known members with a real ``yyyy-MM-dd`` date count. Each
+    member is reduced to the months they were active in, so a busy account is as
+    small as any other.
+    """
+    months = (
+        activity.select(digits_to_long("user_id").alias("id"), F.trunc(strict_date("activity_date"), "month").alias("month"))
+        .where(F.col("id").isNotNull() & F.col("month").isNotNull())
+        .groupBy("id")
+        .agg(F.collect_set("month").alias("months"))
+        .join(members.select("id"), "id", "left_semi")
+    )
+    active = (
+        months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("activity_month"))
+        .groupBy("cohort_month", "activity_month")
+        .agg(F.count(F.lit(1)).alias("active_members"))
+    )
+    # All members of a cohort are active in its own month.
+    size = F.max(F.when(F.col("activity_month") == F.col("cohort_month"), F.col("active_members"))).over(Window.partitionBy("cohort_month"))
+    return active.select(
+        "cohort_month", "activity_month", size.alias("cohort_members"), "active_members", (F.col("active_members") / size).alias("retention")
+    )
+
+
 # Strict typing with a quarantine -------------------------------------------------
 
 ACTIVITY_COLUMNS = ["user_id", "activity_date", "activity_type", "duration_min"]

@@ -1,21 +1,21 @@
-"""Data layout: Z-order clustering, per-file statistics and file skipping.
+"""Data layout: clustering on several columns, per-file statistics and file skipping.
 
 Clustering rewrites a dataset so that each file covers a compact region of
-several columns at once. Each column is cut into ``2**bits`` quantile buckets
-(bounds from ``approxQuantile``, applied with the JVM-side ``Bucketizer``),
-bucket numbers are bit-interleaved into a Morton key, and the rows are range
-partitioned on that key into the requested number of files, sorted within
-each file so that Parquet row groups get tight min/max statistics too. Rows
-are unchanged: only their placement moves.
+several columns at once. The rows are cut into equal parts on the first column,
+each part into equal parts on the second, and so on, until there are as many
+parts as files: 16 files on two columns are four bands of four. A value of
+either column then lies in the range of about four files. Within a file rows
+are sorted, so that Parquet row groups get tight statistics too. Rows are
+unchanged: only their placement moves.
 """
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,44 +31,43 @@ def _numeric(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
-def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 8, relative_error: float = 0.005) -> DataFrame:
-    """Add ``_zorder``: the bit-interleaved quantile buckets of ``cols``.
+def cuts_per_column(files: int, columns: int) -> list[int]:
+    """Into how many parts each column is cut, as alike as the number of files allows."""
+    cuts, left = [], files
+    for remaining in range(columns, 0, -1):
+        even = left ** (1 / remaining)
+        fitting = [n for n in range(1, left + 1) if left % n == 0]
+        cuts.append(left if remaining == 1 else min(fitting, key=lambda n: (round(abs(math.log(n / even)), 9), n)))
+        left //= cuts[-1]
+    return cuts
 
-    Only ``2**bits - 1`` bounds per column reach the driver. Nulls get the
-    bucket after the last one, so they cluster together.
-    """
-    numeric = df.withColumns({f"_num_{c}": _numeric(df, c) for c in cols})
-    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = numeric.approxQuantile([f"_num_{c}" for c in cols], probs, relative_error)
-    out = numeric
-    for c, b in zip(cols, bounds):
-        splits = [float("-inf"), *sorted(set(b)), float("inf")]
-        out = Bucketizer(splits=splits, inputCol=f"_num_{c}", outputCol=f"_raw_{c}", handleInvalid="keep").transform(out)
-        # Few distinct values give few buckets; spread them over the whole
-        # 2**bits range so every column reaches the high bits of the key.
-        buckets = len(splits) - 1
-        scaled = ((F.col(f"_raw_{c}").cast("long") * (1 << bits)) / buckets).cast("long")
-        out = out.withColumn(f"_bucket_{c}", scaled).drop(f"_raw_{c}")
-    width = bits + 1
-    z = F.lit(0).cast("long")
-    for bit in range(width):
-        for j, c in enumerate(cols):
-            b = F.col(f"_bucket_{c}").cast("long")
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * len(cols) + j))
-    return out.withColumn("_zorder", z).drop(*[f"_num_{c}" for c in cols], *[f"_bucket_{c}" for c in cols])
-
-
-def cluster_by(df: DataFrame, path: str, cols: Sequence[str], files: int, bits: int = 8) -> None:
-    """Write ``df`` to ``path`` as ``files`` Parquet files Z-ordered on ``cols``.
-
-    With one column this is a plain range sort on it.
+
+def with_cell(df: DataFrame, cols: Sequence[str], files: int, accuracy: int = 1000) -> DataFrame:
+    """Add ``_cell``, the number from 0 of the part that each row belongs to.
+
+    The cuts of a column are quantiles within each part made so far, so there
+    are fewer of them than files, and they are broadcast. A value so frequent
+    that several cuts fall on it is spread over the parts between them. Nulls
+    go to the last part of their column.
     """
-    if len(cols) == 1:
-        laid = df.repartitionByRange(files, cols[0]).sortWithinPartitions(cols[0])
-    else:
-        keyed = zorder_key(df, cols, bits)
-        laid = keyed.repartitionByRange(files, "_zorder").sortWithinPartitions("_zorder").drop("_zorder")
-    laid.write.mode("overwrite").parquet(path)
+    spread = F.xxhash64(*df.columns)
+    out = df.withColumn("_cell", F.lit(0))
+    for col, parts in zip(cols, cuts_per_column(files, len(cols)), strict=True):
+        if parts == 1:
+            continue
+        valued = out.withColumn("_value", _numeric(df, col))
+        cuts = valued.groupBy("_cell").agg(F.percentile_approx("_value", [i / parts for i in range(1, parts)], accuracy).alias("_cuts"))
+        below = F.size(F.filter("_cuts", lambda cut: cut < F.col("_value")))
+        equal = F.size(F.filter("_cuts", lambda cut: cut == F.col("_value")))
+        part = F.when(F.col("_value").isNull() | F.col("_cuts").isNull(), parts - 1).otherwise(below + F.pmod(spread, F.greatest(equal, F.lit(1))))
+        out = valued.join(F.broadcast(cuts), "_cell").withColumn("_cell", (F.col("_cell") * parts + part).cast("int")).drop("_value", "_cuts")
+    return out
+
+
+def cluster_by(df: DataFrame, path: str, cols: Sequence[str], files: int) -> None:
+    """Write ``df`` to ``path`` as ``files`` Parquet files clustered on ``cols`` together."""
+    laid = with_cell(df, cols, files).repartitionById(files, "_cell").sortWithinPartitions(*cols).drop("_cell")
+    laid.select(*df.columns).write.mode("overwrite").parquet(path)
 
 
 def file_stats(spark: SparkSession, path: str, cols: Sequence[str]) -> DataFrame:
@@ -85,6 +84,24 @@ def file_stats(spark: SparkSession, path: str, cols: Sequence[str]) -> DataFrame
     return per_file.select(decoded_file_name(F.col("_path")).alias("file_name"), *[a for a in per_file.columns if a != "_path"])
 
 
+def range_overlaps(stats: DataFrame, col: str) -> DataFrame:
+    """Add ``<col>_overlaps``: how many other files have a value range that shares a value with the file's.
+
+    Others overlap unless they end before the file starts or start after it
+    ends, which running counts of starts and ends tell. They run over one row
+    per end of a range, so two per file, in one task.
+    """
+    ends = F.array(
+        F.struct(F.col(f"{col}_min").alias("at"), F.lit(False).alias("closes")), F.struct(F.col(f"{col}_max").alias("at"), F.lit(True).alias("closes"))
+    )
+    points = stats.where(F.col(f"{col}_min").isNotNull()).select("file_name", F.explode(ends).alias("end")).select("file_name", "end.*")
+    # At the same value starts come before ends, since ranges that touch share that value.
+    so_far = Window.orderBy("at", "closes").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = points.withColumn("others", F.when(F.col("closes"), F.count_if(~F.col("closes")).over(so_far) - 1).otherwise(-F.count_if("closes").over(so_far)))
+    overlaps = counted.groupBy("file_name").agg(F.sum("others").alias("_others"))
+    return stats.join(overlaps, "file_name", "left").withColumn(f"{col}_overlaps", F.coalesce("_others", F.lit(0))).drop("_others")
+
+
 def write_file_stats(spark: SparkSession, path: str, cols: Sequence[str]) -> str:
     """Record the per-file statistics of a dataset beside it, in ``path/_file_stats``.
 

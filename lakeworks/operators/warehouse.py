@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.relational import broadcast_if_small, latest_per_key, suffixed
@@ -137,3 +137,28 @@ def order_revenue(purchases: DataFrame, products: DataFrame) -> DataFrame:
     qty = purchases.groupBy("product_sku").agg(F.sum("quantity").cast("decimal(38,0)").alias("_q"))
     priced = qty.join(latest_catalog(products), "product_sku", "inner")
     return priced.groupBy("category").agg(F.sum(F.col("_q") * F.col("price")).cast("decimal(38,2)").alias("revenue"))
+
+
+def bought_together(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of product categories that customers buy on the same day, with their lift over chance.
+
+    A basket is what a customer bought on a date, returns and products without
+    a category aside. Baskets with the same categories are counted first, and
+    pairs are made once for each such set: there are few of them, however many
+    purchases a busy account has.
+    """
+    kept = purchases.where("quantity > 0").select("customer_id", "purchase_date", "product_sku").distinct()
+    categories = latest_catalog(products).where(F.col("category").isNotNull()).select("product_sku", "category")
+    baskets = kept.join(categories, "product_sku").groupBy("customer_id", "purchase_date").agg(F.array_sort(F.collect_set("category")).alias("set"))
+    sets = baskets.groupBy("set").agg(F.count(F.lit(1)).alias("n")).withColumn("all", F.sum("n").over(Window.partitionBy(F.lit(1))))
+    # Each category with itself and all later ones; the pairs with itself count its baskets.
+    pairs = F.flatten(F.transform("set", lambda a, i: F.transform(F.slice("set", i + 1, F.size("set")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    counts = sets.select("n", "all", F.explode(pairs).alias("pair")).groupBy("pair.a", "pair.b", "all").agg(F.sum("n").alias("both"))
+    alone = counts.where("a = b")
+    found = (
+        counts.where("a <> b")
+        .join(alone.select("a", F.col("both").alias("baskets_a")), "a")
+        .join(alone.select("b", F.col("both").alias("baskets_b")), "b")
+    )
+    lift = F.col("both").cast("double") * F.col("all") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return found.select(F.col("a").alias("category_a"), F.col("b").alias("category_b"), "baskets_a", "baskets_b", F.col("both").alias("baskets_both"), lift.alias("lift"))

@@ -1,4 +1,4 @@
-"""Layout jobs over sensor readings: Z-order clustering and per-file statistics."""
+"""Layout jobs over sensor readings: clustering on slot id and event time together, and per-file statistics."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ STUCK_SENSOR = 999999
 
 
 def clustered_readings(spark: SparkSession, folder: str) -> str:
-    """Rewrite the readings into 16 files Z-ordered on slot id and event time; returns the path."""
+    """Rewrite the readings into 16 files clustered on slot id and event time; returns the path."""
     out = f"{scratch_dir(spark, 'readings-zorder')}/readings"
     L.cluster_by(read_table(spark, folder, "slot_readings"), out, CLUSTER_COLUMNS, CLUSTER_FILES)
     L.write_file_stats(spark, out, CLUSTER_COLUMNS)
@@ -26,7 +26,7 @@ def clustered_readings(spark: SparkSession, folder: str) -> str:
 
 
 def layout_zorder(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings read back from their Z-ordered rewrite."""
+    """The readings read back from their clustered rewrite."""
     return spark.read.parquet(clustered_readings(spark, folder))
 
 
@@ -35,6 +35,12 @@ def layout_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     return L.file_stats(spark, table_path(folder, "slot_readings"), CLUSTER_COLUMNS)
 
 
+def layout_file_stats_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file of the clustered readings: its statistics, and how many others its slot ids overlap with."""
+    stats = spark.read.parquet(f"{clustered_readings(spark, folder)}/_file_stats")
+    return L.range_overlaps(stats, "slot_id")
+
+
 def zorder_filter_count(spark: SparkSession, folder: str, slot_id: int = STUCK_SENSOR) -> DataFrame:
     """Readings of one sensor counted before and after clustering, with time and files read.
 

@@ -249,6 +249,11 @@ def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return W.order_revenue(read_table(spark, folder, "purchases"), read_table(spark, folder, "product_catalog"))
 
 
+def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product categories that customers buy on the same day, and how much more often than chance."""
+    return W.bought_together(read_table(spark, folder, "purchases"), read_table(spark, folder, "product_catalog"))
+
+
 # Equivalent SQL over the staging tables ------------------------------------
 
 CATEGORY_REVENUE_SQL = """
@@ -418,3 +423,13 @@ FROM purchases g JOIN ({_LATEST_CUSTOMER}) l ON l.customer_id = g.customer_id
 WHERE l.name = (SELECT name FROM ({_LATEST_CUSTOMER}) ORDER BY customer_id LIMIT 1)
 GROUP BY g.customer_id, l.name, g.product_sku, g.purchase_date
 """
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT p.customer_id, p.purchase_date, l.category
+           FROM purchases p JOIN ({_LATEST_PRODUCT}) l USING (product_sku) WHERE p.quantity > 0 AND l.category IS NOT NULL),
+c AS (SELECT category, count(*) AS n FROM b GROUP BY category),
+t AS (SELECT x.category AS a, y.category AS b, count(*) AS n FROM b x JOIN b y USING (customer_id, purchase_date) WHERE x.category < y.category GROUP BY ALL)
+SELECT t.a AS category_a, t.b AS category_b, ca.n AS baskets_a, cb.n AS baskets_b, t.n AS baskets_both,
+       CAST(t.n AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT customer_id, purchase_date FROM b)) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM t JOIN c ca ON ca.category = t.a JOIN c cb ON cb.category = t.b
+"""

@@ -100,8 +100,8 @@ class RetailWarehouse:
             built |= V.read_tables(self.spark, V.write_tables(fresh, folder))
         revenue = W.revenue_by(built["fact_purchase"], built["dim_product"], V.PRODUCT_HK, "category")
         revenue.select(F.lit(load_date).alias("load_date"), "category", F.col("revenue").cast("decimal(38,2)").alias("revenue")).write.parquet(f"{folder}/revenue")
-        entry = self.spark.createDataFrame([(number, load_date, until, folder)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
+        entry = [F.lit(number).alias("load_number"), F.lit(load_date).alias("load_date"), F.lit(until).alias("purchases_up_to"), F.lit(folder).alias("folder")]
+        self.spark.range(1, numPartitions=1).select(*entry).write.mode("append").parquet(f"{self.path}/ledger")
         return True
 
     def _check_keys(self, staged: dict[str, DataFrame], grain: DataFrame) -> None:

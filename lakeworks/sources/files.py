@@ -62,17 +62,19 @@ def write_csv(df: DataFrame, path: str, files: int | None = None, options: Mappi
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).options(**(options or {})).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None, multiline: bool = True) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, multiline: bool = True, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """JSON records; ``multiline`` reads files holding one array or object spread over lines."""
-    reader = spark.read.option("multiLine", "true" if multiline else "false")
+    reader = spark.read.option("multiLine", "true" if multiline else "false").options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """One row per line (``value``) with the decoded name of the file it came from."""
-    return spark.read.text(path, lineSep="\n").select("value", decoded_file_name(F.col("_metadata.file_path")).alias("file_name"))
+    return spark.read.options(**{"lineSep": "\n", **(options or {})}).text(path).select("value", decoded_file_name(F.col("_metadata.file_path")).alias("file_name"))
 
 
 def read_parquet(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -124,20 +126,19 @@ def file_name_of(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def read_side_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+def read_side_files(spark: SparkSession, folder: str, glob: str | None = None, encoding: str = "UTF-8", options: Mapping[str, str] | None = None) -> DataFrame:
     """Whole text files of a folder as ``(file_name, text)``; empty files give ''.
 
-    File contents are read by the cluster as binary files and decoded as
-    UTF-8. File scans skip zero-length files, so those are found by an anti
+    File contents are read by the cluster as binary files and decoded. File scans skip zero-length files, so those are found by an anti
     join of the scan's own file list (which Spark already holds) against the
     files that returned content, and given the empty text. Read errors
     surface as job failures, never as missing files.
     """
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").options(**(options or {}))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.load(folder)
-    texts = raw.select(file_name_of(F.col("path")).alias("file_name"), F.decode(F.col("content"), "UTF-8").alias("text"))
+    texts = raw.select(file_name_of(F.col("path")).alias("file_name"), F.decode(F.col("content"), encoding).alias("text"))
     listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path STRING")
     names = listed.select(decoded_file_name(F.col("path")).alias("file_name"))
     empty = names.join(raw.select(file_name_of(F.col("path")).alias("file_name")), "file_name", "left_anti")

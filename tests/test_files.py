@@ -57,7 +57,7 @@ def test_line_counts(spark, tmp_path):
 def test_zorder_keeps_rows_and_clusters(spark, tmp_path):
     df = spark.range(0, 4000).selectExpr("id", "id % 97 AS a", "CAST(id * 7 % 101 AS BIGINT) AS b", "CASE WHEN id % 50 = 0 THEN NULL ELSE id END AS c")
     out = str(tmp_path / "z")
-    L.cluster_by(df, out, ["a", "b"], files=4, bits=6)
+    L.cluster_by(df, out, ["a", "b"], files=4)
     back = spark.read.parquet(out)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 4
@@ -82,9 +82,31 @@ def test_register_partitioned_location_as_table(spark, tmp_path):
 def test_file_skipping_never_loses_rows(spark, tmp_path):
     df = spark.range(0, 3000).selectExpr("id", "CASE WHEN id % 13 = 0 THEN NULL ELSE id % 211 END AS a", "id * 37 % 997 AS b")
     out = str(tmp_path / "z")
-    L.cluster_by(df, out, ["a", "b"], files=6, bits=5)
+    L.cluster_by(df, out, ["a", "b"], files=6)
     stats = L.write_file_stats(spark, out, ["a", "b"])
     for value in (0, 1, 57, 105, 210, 500):
         hits = L.files_that_may_match(spark, out, stats, "a", value)
         n, _ = L.count_equal(spark, hits, "a", value)
         assert n == df.filter(f"a = {value}").count()
+
+
+def test_clustered_files_overlap_little(spark, tmp_path):
+    # A tenth of the rows has one value, and another value is so frequent that several cuts fall on it.
+    df = spark.range(0, 20_000).selectExpr(
+        "id", "CASE WHEN id % 10 = 0 THEN 99999 WHEN id % 50 = 1 THEN NULL ELSE hash(id) % 3000 END AS a", "CASE WHEN id % 10 < 6 THEN 7 ELSE hash(id, 1) % 5000 END AS b"
+    )
+    out = str(tmp_path / "clustered")
+    L.cluster_by(df, out, ["a", "b"], files=16)
+    back = spark.read.parquet(out)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    stats = L.range_overlaps(L.file_stats(spark, out, ["a", "b"]), "a").collect()
+    assert len(stats) == 16 and max(r.rows for r in stats) < 2 * 20_000 / 16
+    rows = df.select("a", "b").collect()
+    inside = sum(r.a_min <= row.a <= r.a_max for row in rows if row.a is not None for r in stats)
+    assert inside / sum(row.a is not None for row in rows) < 4.5
+    for r in stats:
+        assert r.a_overlaps == sum(o is not r and o.a_min <= r.a_max and r.a_min <= o.a_max for o in stats)
+
+
+def test_cuts_fit_the_number_of_files():
+    assert [L.cuts_per_column(*given) for given in ((16, 2), (12, 2), (7, 2), (64, 3), (5, 1))] == [[4, 4], [3, 4], [1, 7], [4, 4, 4], [5]]
