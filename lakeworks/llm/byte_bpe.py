@@ -12,28 +12,53 @@ before it, so a place that failed once never has to be tried again.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.units import REMEMBERED_UNITS, units
+from lakeworks.llm.units import units
 from lakeworks.sources.tables import read_table
 
 # Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# A worker remembers the ids of so many parts of texts, none longer than this, and of as many pairs of tokens
+# whether they fit. That is about 100 MB, however many texts pass by and however long they are.
+REMEMBERED = 300_000
+LONGEST_REMEMBERED = 64
+# Bytes of a part whose tokens are looked up at a time.
+BLOCK = 1 << 14
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Rank of each token, from lines of its base64 and its rank."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class _Remembered(dict):
+    """Answers to short questions, worked out at first sight; starts afresh when it is full."""
+
+    def __init__(self, answer: Callable[[str], bytes]):
+        super().__init__()
+        self.answer = answer
+
+    def __missing__(self, question: str) -> bytes:
+        found = self.answer(question)
+        if len(question) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[question] = found
+        return found
+
+
 class ByteBpe:
     """Encodes texts to ids and decodes ids to bytes."""
 
@@ -48,8 +73,9 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.longest = max(map(len, ranks), default=1)
+        self.fits: dict[int, bool] = {}
+        self.parts = _Remembered(self._encode_part)
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids by merging the neighbours of lowest rank first; for short pieces."""
@@ -63,9 +89,9 @@ class ByteBpe:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens side by side; ``left`` is -1 at the start of a piece."""
-        pair = (left, right)
+        pair = (left + 1) << 32 | right
         if (answer := self.fits.get(pair)) is None:
-            if len(self.fits) > REMEMBERED_UNITS:
+            if len(self.fits) >= REMEMBERED:
                 self.fits.clear()
             wanted = [right] if left < 0 else [left, right]
             answer = self.fits[pair] = self.merge(b"".join(map(self.tokens.__getitem__, wanted))) == wanted
@@ -75,15 +101,17 @@ class ByteBpe:
         """Ids of one match of the split pattern."""
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
-        starting: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for last, (length, rank) in self.automaton.iter(piece.decode("latin-1")):
-            starting[last + 1 - length].append((last + 1, rank))
+        text, blocks = piece.decode("latin-1"), {}
         path: list[int] = []
         places, at, failed = [], 0, set()
         while at < len(piece):
-            before = path[-1] if path else -1
-            while starting[at]:
-                end, rank = starting[at].pop()
+            block = at // BLOCK
+            if block not in blocks:
+                # Two blocks are kept; one that is needed again later is made anew, and ``failed`` tells what was tried.
+                blocks = {k: v for k, v in blocks.items() if abs(k - block) == 1} | {block: self._starting(text, block * BLOCK)}
+            before, candidates = path[-1] if path else -1, blocks[block][at - block * BLOCK]
+            while candidates:
+                end, rank = candidates.pop()
                 if end not in failed and self.compatible(before, rank):
                     path.append(rank)
                     places.append(at)
@@ -97,24 +125,23 @@ class ByteBpe:
                 at = places.pop()
         return path
 
+    def _starting(self, text: str, start: int) -> list[list[tuple[int, int]]]:
+        """Ends and ranks of the tokens that start at each place of a block, shortest first."""
+        found: list[list[tuple[int, int]]] = [[] for _ in range(min(BLOCK, len(text) - start))]
+        for last, (length, rank) in self.automaton.iter(text[start : start + BLOCK + self.longest - 1]):
+            if (first := last + 1 - length) < len(found):
+                found[first].append((start + last + 1, rank))
+        return found
+
+    def _encode_part(self, part: str) -> bytes:
+        ids = array("I")
+        for match in self.split.finditer(part):
+            ids.extend(self.encode_piece(match.group().encode("utf-8")))
+        return ids.tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian unsigned 32-bit integers."""
-        found = units(text)
-        try:
-            return b"".join(map(self.known.__getitem__, found))
-        except KeyError:
-            pass
-        if len(self.known) > REMEMBERED_UNITS:
-            self.known.clear()
-        for unit in found:
-            if unit not in self.known:
-                ids = array("I")
-                for piece in self.split.findall(unit):
-                    if (part := self.known.get(piece)) is None:
-                        part = self.known[piece] = array("I", self.encode_piece(piece.encode("utf-8"))).tobytes()
-                    ids.frombytes(part)
-                self.known[unit] = ids.tobytes()
-        return b"".join(map(self.known.__getitem__, found))
+        return b"".join(map(self.parts.__getitem__, units(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """Bytes of the tokens with these ids."""
@@ -157,6 +184,26 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode(encoded["ids"]))
 
 
+def round_trips(docs: DataFrame, path: str) -> DataFrame:
+    """Encode each row's whole text and decode it again (doc_id, n_tokens, ids_sha256, decoded_sha256).
+
+    The digests are those of the ids, as ``encode_documents`` gives them, and of
+    the bytes that they stand for. Ids and bytes don't leave the worker.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = worker_bpe(path)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = bpe.encode(text or "")
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digest(F.coalesce(docs["text"], F.lit(""))).alias("found")).select("doc_id", "found.*")
+
+
 def default_ranks() -> str:
     """byte_bpe_multi_50k.tiktoken in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -167,8 +214,4 @@ def document_encodings(spark: SparkSession, folder: str, ranks: str | None = Non
 
     ``ranks`` is a file that every worker can read.
     """
-    path = ranks or default_ranks()
-    encoded = encode_documents(read_table(spark, folder, "documents"), path)
-    return decode_documents(encoded, path).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    return round_trips(read_table(spark, folder, "documents"), ranks or default_ranks())

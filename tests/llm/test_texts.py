@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 from urllib.parse import urljoin
 
 import pytest
@@ -66,6 +67,31 @@ def test_byte_bpe_is_exact_and_decodes(spark, tokenizers_dir):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_byte_bpe_remembers_little(tokenizers_dir, monkeypatch):
+    import tiktoken
+
+    monkeypatch.setattr(byte_bpe, "BLOCK", 50)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 40)
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    bpe, rng = byte_bpe.ByteBpe(ranks), random.Random(9)
+    for _ in range(150):
+        # Long texts without spaces, and many short words.
+        text = "".join(rng.choices(rng.choice(["日本語中文字漢", "abcdeéstin", "aab", "ab c,d. e"]), k=1500))
+        assert list(memoryview(bpe.encode(text)).cast("I")) == library.encode_ordinary(text)
+        assert len(bpe.parts) <= 40 and len(bpe.fits) <= 40
+        assert max(map(len, bpe.parts), default=0) <= byte_bpe.LONGEST_REMEMBERED
+
+
+def test_round_trip_digests(spark, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken")
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    ids = {r.doc_id: (r.n_tokens, bytes(r.ids)) for r in byte_bpe.encode_documents(docs, path).collect()}
+    for r in byte_bpe.round_trips(docs, path).collect():
+        text = (ODD[r.doc_id] or "").encode()
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (ids[r.doc_id][0], sha256(ids[r.doc_id][1]).hexdigest(), sha256(text).hexdigest())
+
+
 def test_licences(spark):
     texts = [
         None,
