@@ -1,25 +1,23 @@
 """Similarity join of documents on word shingles, by parity sketches.
 
 Documents whose sets of shingles have a Jaccard similarity of 0.8 or more are
-linked, and each document gets the smallest id that links reach. The join loses
-no link:
-
-* A set's parity sketch is a row of bits in which each shingle flips one. Two
-  sketches differ in no more bits than the sets have shingles apart, so sketches
-  that differ in too many rule a pair out.
-* In a sketch of 2**64 bits hardly any shingles meet, and only the places of its
-  set bits are kept. If two documents are to be linked, at most a fifth of
-  either one's bits are unset in the other. So of any bits of a document, one
-  more than a fifth in number, the other shares one at least (pigeonhole).
-* These are the rarest bits, in an order that all documents have in common. The
-  first bit that two documents share is then among those that both bring, and
-  passages that many documents hold stay out. They meet per band of set sizes.
-
-Documents with equal sets are one class throughout. Others are linked in steps,
-so that a large family of near copies never becomes all its pairs: first each
-class with one leader for each of some of its bits, then of all, and at last any
-classes that share a bit and that these steps left in different components. Every pair found
-is checked by sketches of a fixed length and then by the whole sets.
+linked, and each document gets the smallest id that links reach. No link is lost:
+
+* A set's sketch is a row of words of 64 bits. Each shingle flips bits in one
+  word, by exclusive or. So two sketches differ in no more words than the sets
+  have shingles apart.
+* Sets are compared per band of sizes. A band says how many shingles two linked
+  sets can have apart, and its sketches have more words than that. Two linked
+  sets then have a word in common, at the same place (pigeonhole).
+* Shingles that very many documents hold are left out of the sketches. That
+  brings sketches nearer to each other, never further apart. A set with too few
+  other shingles also brings a sketch of all of them.
+
+Sets that share a word meet in tasks that each hold a share of all words. Then
+links are looked for in steps, so that a large family of near copies never
+becomes all its pairs: each set is compared with one leader of those it met, a
+few times, and at last with all that are still in another component. What is
+compared goes through a sketch of fixed length first, then by the whole sets.
 """
 
 from __future__ import annotations
@@ -29,25 +27,28 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
 from lakeworks.llm.shingles import mixed, shingle_set
 from lakeworks.operators.relational import broadcast_if_small
-from lakeworks.session import scratch_dir
+from lakeworks.session import remove_own_dir, scratch_dir
 from lakeworks.sources.tables import read_table
 
 # Counters for how common shingles are; a fixed size, whatever the input.
 COUNTERS = 1 << 20
-# A counter leaves its task only if it reached this many shingles there, and so many times the mean.
-COMMON, ABOVE_MEAN = 8, 4
-# Longs of the short sketch and of the wide one, which only documents that are to be compared get.
-SKETCH, WIDE = 16, 256
-# Share of bits, as one in so many, that the first step looks at.
-LEADING = 8
-# Rounds over all bits that link classes with leaders only, before all pairs that are left.
-LED_ROUNDS = 2
+# Shingles are common if their counter is this high, and so many times the mean.
+COMMON, ABOVE_MEAN = 16, 8
+# Longs of the sketch of fixed length.
+SKETCH = 16
+# Words that a task gathers before it deals them out, and about as many that meet in one task.
+GATHERED = 1 << 20
+# Sets with a word in common that are dealt out with the others; larger groups of a task are known to meet.
+FEW = 16
+# Rounds in which each set is compared with one leader, before all pairs that are left.
+LED_ROUNDS = 3
 # Rows up to which the ids of documents to compare go to every task.
 BROADCAST_ROWS = 1_000_000
 
@@ -57,10 +58,10 @@ def _counter(codes: np.ndarray) -> np.ndarray:
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """How common shingles are over all documents, as a fixed number of counters.
+    """Which shingles very many documents hold, as a fixed number of flags.
 
-    Only an order is taken from them, which has to be the same for all
-    documents but not exact; so tasks leave out counters that stayed low.
+    Any choice gives the same links as long as it is one for all documents, so
+    tasks leave out counters that stayed low.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,200 +69,303 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(total, _counter(shingle_set(text)), 1)
-        high = np.flatnonzero(total >= max(COMMON, ABOVE_MEAN * total.mean()))
+        high = np.flatnonzero(total >= max(2, ABOVE_MEAN * total.mean()))
         yield pd.DataFrame({"counter": high, "n": total[high]})
 
     counted = docs.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(COUNTERS, np.int64)
     total[counted["counter"].to_numpy(np.int64)] = counted["n"]
-    return total
+    return total >= max(COMMON, ABOVE_MEAN * total.mean())
 
 
-def bands(size: int) -> list[int]:
-    """Size bands of a set: its own (1 to 15, 16 to 255, ...) and the next if a linked set may lie there."""
-    band = (size.bit_length() - 1) // 4
-    return [band, band + 1] if size * 5 >= 16 ** (band + 1) * 4 else [band]
+def bands(size: int) -> list[tuple[int, int, int]]:
+    """Size bands of a set: name, words of its sketches, and how many shingles a linked set can differ in.
 
-
-def rarest_bits(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The bits that a set brings to the join, as one code for each bit and size band."""
-    order = np.lexsort((codes, common[_counter(codes)]))[: len(codes) // 5 + 1]
-    return np.concatenate([mixed(codes[order] + np.uint64(band)) for band in bands(len(codes))])
+    A set is in one band with the sizes from a power of two to the next, and
+    near a power of two in one that links the sizes on both sides of it. Linked
+    sets have at most a ninth of both sizes apart.
+    """
+    if size < 4:
+        return []
+    exponent = size.bit_length() - 1
+    top = 2 ** (exponent + 1) - 1
+    found = [(2 * exponent, 2 * top // 9, (size + min(size * 5 // 4, top)) // 9)]
+    for power in (exponent, exponent + 1):
+        middle = 2**power
+        if 4 * middle <= 5 * size and 4 * size <= 5 * middle:
+            other = size * 5 // 4 if size < middle else middle - 1
+            found.append((2 * power + 1, middle // 4, (size + other) // 9))
+    # A few words more, so that few sets have too many empty ones.
+    return [(name, apart + 3 + apart // 20, own) for name, apart, own in found]
+
+
+def sketch_words(codes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of a sketch's words that have shingles; ``codes`` are sorted."""
+    if not len(codes):
+        return np.zeros(0, np.int64), codes
+    place = ((codes >> np.uint64(32)) * np.uint64(words) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    return place[first], np.bitwise_xor.reduceat(mixed(codes), first)
+
+
+def meeting_words(codes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """One code for each word by which this set can meet others."""
+    found = []
+    for band, words, apart in bands(len(codes)):
+        for kind, members in enumerate((codes[~common[_counter(codes)]], codes)):
+            places, values = sketch_words(members, words)
+            found.append(mixed(values + mixed((places * 1024 + band * 4 + kind).astype(np.uint64))))
+            if len(places) > apart:
+                break
+        else:
+            # So few shingles that linked sets may share nothing but empty words.
+            empty = np.setdiff1d(np.arange(words), places)
+            found.append(mixed((empty * 1024 + band * 4 + 2).astype(np.uint64)))
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def parity_sketch(codes: np.ndarray, longs: int) -> np.ndarray:
-    """Parity sketch of a fixed length, as longs."""
-    bits = np.bincount((codes >> np.uint64(40)).astype(np.int64) % (64 * longs), minlength=64 * longs) & 1
+def parity_sketch(codes: np.ndarray) -> np.ndarray:
+    """Sketch of a fixed length in which each shingle flips one bit, as longs."""
+    bits = np.bincount((codes >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def set_code(codes: np.ndarray) -> int:
-    """One code for a whole set that isn't empty."""
-    return int(mixed(codes.sum(dtype=np.uint64, keepdims=True) ^ mixed(np.bitwise_xor.reduce(codes, keepdims=True)))[0].view(np.int64))
+def set_codes(codes: np.ndarray) -> tuple[int, int]:
+    """Two codes of 64 bits for a whole set that isn't empty."""
+    total, parity = codes.sum(dtype=np.uint64, keepdims=True), np.bitwise_xor.reduce(mixed(codes + np.uint64(1)), keepdims=True)
+    return int(mixed(total ^ mixed(parity)).view(np.int64)[0]), int(mixed(parity + np.uint64(len(codes))).view(np.int64)[0])
 
 
-def sketched(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Size, class, sketch and rarest bits of each document's set.
+def sketched(docs: DataFrame) -> DataFrame:
+    """Each document's doc_id, digest of the text, n_shingles, and the two codes (null if it is empty) and fixed sketch of its set."""
 
-    Returns doc_id, n_shingles, code (of the set; null if it is empty), sketch
-    and keys. Sets under four shingles are linked with equal ones only and
-    bring no keys.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        often = shared.value
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                codes = shingle_set(text)
-                n = len(codes)
-                if not n:
-                    rows.append((doc, 0, None, None, None))
-                    continue
-                code = set_code(codes)
-                keys = rarest_bits(codes, often).view(np.int64) if n > 3 else None
-                rows.append((doc, n, code, parity_sketch(codes, SKETCH), keys))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            out = dict(zip(("doc_id", "n_shingles", "code", "sketch", "keys"), map(list, columns), strict=True))
-            # Beside a null, pandas would round whole numbers.
-            yield pd.DataFrame(out | {"code": pd.array(out["code"], dtype="Int64")})
+            for text in batch["text"]:
+                codes = shingle_set(text.as_py())
+                rows.append((len(codes), *set_codes(codes), parity_sketch(codes)) if len(codes) else (0, None, None, None))
+            columns = [list(column) for column in zip(*rows)] if rows else [[]] * 4
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], *map(pa.array, columns, types)], names=["doc_id", "digest", "n_shingles", "code", "check", "sketch"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    return rows.mapInArrow(sketch, f"doc_id {id_type}, digest long, n_shingles long, code long, check long, sketch array<long>")
+
 
-    schema = "doc_id string, n_shingles long, code long, sketch array<long>, keys array<long>"
-    found = docs.select(docs["doc_id"].cast("string").alias("doc_id"), "text").mapInPandas(sketch, schema)
-    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+def _packed(rows: list[tuple[int, bool, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "share": pa.array([r[0] for r in rows], pa.int32()), "known": pa.array([r[1] for r in rows], pa.bool_()),
+        "words": pa.array([r[2].tobytes() for r in rows], pa.binary()), "codes": pa.array([r[3].tobytes() for r in rows], pa.binary()),
+    })
 
 
-def _may_link_wide(a: str, b: str) -> Column:
-    """Whether the wide sketches of two rows allow a link."""
-    apart = F.aggregate(F.zip_with(f"wide_{a}", f"wide_{b}", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return apart * 9 <= F.col(f"n_{a}") + F.col(f"n_{b}")
+def _dealt(words: np.ndarray, codes: np.ndarray, shares: int) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    """Deal out what a task has gathered: by share, the low halves of words and the codes of their sets.
+
+    Where more than a few sets of this task have a word in common, they are
+    known to meet and travel spread out. Only a 0 goes to the word's share.
+    """
+    low, share = (words & np.uint64(0xFFFFFFFF)).astype(np.uint32), ((words >> np.uint64(32)) % np.uint64(shares)).astype(np.int64)
+    order = np.lexsort((low, share))
+    low, share, codes = low[order], share[order], codes[order]
+    first = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (share[1:] != share[:-1])))
+    sizes = np.diff(np.append(first, len(low)))
+    many = np.repeat(sizes > FEW, sizes)
+    meeting = (share << 32 | low)[many]
+    for at in range(0, len(meeting), GATHERED // 8):
+        part = slice(at, at + GATHERED // 8)
+        yield int(meeting[at] * 31 + at) % shares, True, meeting[part], codes[many][part]
+    heads = first[sizes > FEW]
+    low, share = np.append(low[~many], low[heads]), np.append(share[~many], share[heads])
+    codes = np.append(codes[~many], np.zeros(len(heads), np.int64))
+    order = np.argsort(share, kind="stable")
+    ends = np.searchsorted(share[order], np.arange(shares + 1))
+    for number in np.flatnonzero(np.diff(ends)).tolist():
+        part = order[ends[number] : ends[number + 1]]
+        yield number, False, low[part], codes[part]
+
+
+def _met(share: int, words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sets that share a word with another one, as (group, code); groups with the same sets appear once."""
+    order = np.lexsort((codes, words))
+    words, codes = words[order], codes[order]
+    new = np.append(True, (words[1:] != words[:-1]) | (codes[1:] != codes[:-1]))
+    words, codes = words[new], codes[new]
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    sizes = np.diff(np.append(first, len(words)))
+    known = np.logical_or.reduceat(codes == 0, first)
+    together = mixed(np.add.reduceat(mixed(codes.view(np.uint64)), first)).view(np.int64)
+    group = np.where(known, np.int64(share) << 32 | words[first].astype(np.int64), together)
+    kept = np.zeros(len(first), bool)
+    kept[np.unique(group, return_index=True)[1]] = True
+    inside = np.repeat(kept & (sizes > 1), sizes) & (codes != 0)
+    return np.repeat(group, sizes)[inside], codes[inside]
+
+
+def meetings(docs: DataFrame, common: np.ndarray, shares: int) -> DataFrame:
+    """Sets that have a word of their sketches in common (key, code)."""
+    flags = docs.sparkSession.sparkContext.broadcast(common)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, codes, size, seen = [], [], 0, set()
+        for batch in batches:
+            for text in batch["text"]:
+                shingles = shingle_set(text.as_py())
+                if len(shingles) < 4 or (code := set_codes(shingles)[0]) in seen:
+                    continue
+                seen.add(code)
+                found = meeting_words(shingles, flags.value)
+                words.append(found)
+                codes.append(np.full(len(found), code, np.int64))
+                size += len(found)
+                if size >= GATHERED:
+                    yield _packed(list(_dealt(np.concatenate(words), np.concatenate(codes), shares)))
+                    words, codes, size, seen = [], [], 0, set()
+        if size:
+            yield _packed(list(_dealt(np.concatenate(words), np.concatenate(codes), shares)))
+
+    def meet(share: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        number, known = share[0].as_py(), rows["known"].to_pylist()
+        words, codes = rows["words"].to_pylist(), rows["codes"].to_pylist()
+        found = [(np.frombuffer(w, np.int64), np.frombuffer(c, np.int64)) for w, c, k in zip(words, codes, known) if k]
+        dealt = [(np.frombuffer(w, np.uint32), np.frombuffer(c, np.int64)) for w, c, k in zip(words, codes, known) if not k]
+        if dealt:
+            found.append(_met(number, *map(np.concatenate, zip(*dealt))))
+        keys, members = map(np.concatenate, zip(*found))
+        return pa.table({"key": pa.array(keys, pa.int64()), "code": pa.array(members, pa.int64())})
+
+    packed = docs.select("text").mapInArrow(deal, "share int, known boolean, words binary, codes binary")
+    return packed.groupBy("share").applyInArrow(meet, "key long, code long").distinct()
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Whether sizes and short sketches of two rows allow a link."""
+    """Whether sizes and fixed sketches of two rows allow a link."""
     larger, smaller = F.greatest(f"{a}.n", f"{b}.n"), F.least(f"{a}.n", f"{b}.n")
-    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH)])
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH)])
     # 100 * common >= 80 * union leaves at most a ninth of both sizes apart.
     return (smaller * 5 >= larger * 4) & (apart * 9 <= larger + smaller)
 
 
 class SimilarityJoin:
-    """One run over the documents; every step is written to the shared scratch folder."""
+    """One run over the documents; steps are written to the shared scratch folder and deleted after use.
+
+    Documents with equal sets are one class, known by its ``node``.
+    """
 
     def __init__(self, docs: DataFrame):
         self.spark = docs.sparkSession
         self.folder = scratch_dir(self.spark, "jaccard")
         self.docs = docs.select("doc_id", "text")
-        self.sets = self.saved(sketched(self.docs, common_shingles(self.docs)), "sets")
-        classes = self.sets.where("code is not null").groupBy("code").agg(
-            F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.min("sketch").alias("sketch")
-        )
-        self.classes = self.saved(
-            classes.select("code", "first_id", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH)]), "classes"
-        )
-        self.keys = self.sets.select(F.explode("keys").alias("key"), "code")
 
     def saved(self, frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def leader_pairs(self) -> DataFrame:
-        """Each class with the leader of some of its bits; each bit has a leader of its own."""
-        some = self.keys.where(F.pmod("key", F.lit(LEADING)) == 0)
-        leader = F.struct(F.xxhash64("key", "code"), "code")
-        leaders = (
-            some.groupBy("key")
-            .agg(F.min(leader)["code"].alias("b"), F.min("code").alias("low"), F.max("code").alias("high"))
-            .where("low <> high")
-            .select(F.col("key").alias("k"), "b")
-        )
-        met = some.join(leaders, F.col("key") == F.col("k")).where("code <> b")
-        pairs = self.saved(met.select(F.least("code", "b").alias("a"), F.greatest("code", "b").alias("b")).distinct(), "leaders")
-        a, b = self.classes.alias("x"), self.classes.alias("y")
-        return pairs.join(a, F.col("a") == F.col("x.code")).join(b, F.col("b") == F.col("y.code")).where(_may_link("x", "y")).select("a", "b")
-
-    def meetings(self) -> DataFrame:
-        """Classes that share a bit with another one (key, code)."""
-        several = self.keys.groupBy("key").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
-        members = self.keys.join(several.select(F.col("key").alias("k")), F.col("key") == F.col("k"))
-        return self.saved(members.select("key", "code").distinct(), "meetings")
-
-    def apart(self, meetings: DataFrame, components: DataFrame, name: str) -> DataFrame:
-        """Those of ``meetings`` where links so far leave different components, with component, size and sketch."""
-        placed = self.saved(
-            meetings.join(components, F.col("code") == F.col("node"), "left").select(
-                "key", "code", F.coalesce("component", "code").alias("component")
-            ),
-            f"{name}-placed",
-        )
-        split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        rest = placed.join(split.select(F.col("key").alias("k")), F.col("key") == F.col("k")).drop("k")
-        return self.saved(rest.join(self.classes, "code"), f"{name}-apart")
+    def dropped(self, *names: str) -> None:
+        for name in names:
+            remove_own_dir(self.spark, f"{self.folder}/{name}")
+
+    def classes(self, sets: DataFrame) -> DataFrame:
+        """Each different set with its node, size, sketch and smallest doc_id.
+
+        The node is the first code. If two sets have that in common, one of them gets another node.
+        """
+        known = F.struct("check", F.col("n_shingles").alias("n"), "sketch")
+        alike = sets.where("code is not null").groupBy("code", "check").agg(F.min("doc_id").alias("first_id"), F.min(known).alias("set"))
+        twice = alike.groupBy("code").agg(F.min("check").alias("low"), F.max("check").alias("high")).where("low <> high").select("code", F.col("high").alias("check"), F.lit(True).alias("second"))
+        node = F.when(F.col("second"), F.xxhash64("code", "check")).otherwise(F.col("code"))
+        return alike.join(twice, ["code", "check"], "left").select("code", "check", node.alias("node"), "first_id", "set.n", "set.sketch")
+
+    def apart(self, met: DataFrame, components: DataFrame | None, name: str) -> DataFrame:
+        """Those of ``met`` (key, node, n, sketch) whose groups lie in several components so far, with ``component``."""
+        if components is None:
+            return met.withColumn("component", F.col("node"))
+        links = components.select(F.col("node").alias("at"), F.col("component"))
+        placed = self.saved(met.join(links, F.col("node") == F.col("at"), "left").drop("at").withColumn("component", F.coalesce("component", "node")), f"{name}-placed")
+        split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+        rest = self.saved(placed.join(split, "key"), f"{name}-apart")
+        self.dropped(f"{name}-placed")
+        return rest
 
     def led_pairs(self, apart: DataFrame, turn: int) -> DataFrame:
-        """Each class with the leader of each of its bits, if that lies in another component."""
-        leader = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "code", F.lit(turn)), "code"))["code"].alias("led_by"))
-        x, y = apart.alias("x"), apart.join(leader.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & (F.col("code") == F.col("led_by"))).alias("y")
-        return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y")).select(
-            F.least("x.code", "y.code").alias("a"), F.greatest("x.code", "y.code").alias("b")
-        ).distinct()
+        """Each class with one leader of a group, if that lies in another component and may be linked."""
+        rank = F.xxhash64("node", F.lit(turn)).alias("rank")
+        leaders = apart.groupBy("key").agg(F.min(F.struct(rank, "node", "component", "n", "sketch")).alias("y"))
+        met = apart.alias("x").join(leaders.select(F.col("key").alias("k"), "y"), F.col("x.key") == F.col("k"))
+        other = (F.col("x.component") != F.col("y.component")) & _may_link("x", "y")
+        return met.where(other).groupBy("x.node").agg(F.min(F.struct("y.rank", "y.node"))["node"].alias("b")).select(F.col("node").alias("a"), "b")
 
     def remaining_pairs(self, apart: DataFrame) -> DataFrame:
-        """All pairs of classes that share a bit, may be linked, and lie in different components."""
+        """All pairs of classes that met, may be linked, and lie in different components."""
         x, y = apart.alias("x"), apart.alias("y")
-        met = (F.col("x.key") == F.col("y.key")) & (F.col("x.code") < F.col("y.code")) & (F.col("x.component") != F.col("y.component"))
-        return x.join(y, met & _may_link("x", "y")).select(F.col("x.code").alias("a"), F.col("y.code").alias("b")).distinct()
+        met = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+        return x.join(y, met & _may_link("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
-    def linked(self, pairs: DataFrame, name: str) -> DataFrame:
+    def linked(self, pairs: DataFrame, classes: DataFrame, name: str) -> DataFrame:
         """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
         pairs = self.saved(pairs, f"{name}-pairs")
         if pairs.isEmpty():
             return pairs
-        codes = pairs.select(F.col("a").alias("code")).unionByName(pairs.select(F.col("b").alias("code"))).distinct()
-        chosen = self.saved(self.classes.join(codes, "code").select("code", F.col("first_id").alias("doc_id"), "n"), f"{name}-chosen")
+        nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+        chosen = self.saved(classes.join(nodes, "node").select("node", "code", "check", F.col("first_id").alias("doc_id")), f"{name}-chosen")
 
-        def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = []
-                for code, text in zip(batch["code"], batch["text"]):
-                    codes = shingle_set(text)
-                    # Where an id comes more than once, only texts with the set that was asked for.
-                    if len(codes) and set_code(codes) == code:
-                        rows.append((code, len(codes), parity_sketch(codes, WIDE), codes.view(np.int64)))
-                yield pd.DataFrame(rows, columns=["code", "n", "wide", "codes"])
-
-        texts = self.docs.join(broadcast_if_small(chosen, BROADCAST_ROWS), "doc_id").select("code", "text")
-        sets = self.saved(texts.mapInPandas(collect, "code long, n int, wide array<long>, codes array<long>"), f"{name}-sets")
-
-        def of(end: str, *columns: str) -> DataFrame:
-            return sets.select(F.col("code").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns])
-
-        close = pairs.join(of("a", "n", "wide"), "a").join(of("b", "n", "wide"), "b").where(_may_link_wide("a", "b")).select("a", "b").distinct()
-        close = self.saved(close, f"{name}-close")
+                codes, checks, sets = [], [], []
+                for text, code in zip(batch["text"], batch["code"].to_pylist()):
+                    shingles = shingle_set(text.as_py())
+                    own = set_codes(shingles) if len(shingles) else (None, None)
+                    # An id may stand on several texts; a text without one is looked up by its codes alone.
+                    if code is None or own[0] == code:
+                        codes.append(own[0])
+                        checks.append(own[1])
+                        sets.append(shingles.view(np.int64))
+                arrays = [pa.array(codes, pa.int64()), pa.array(checks, pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["code", "check", "codes"])
+
+        named = self.docs.join(broadcast_if_small(chosen.where("doc_id is not null").select("doc_id", "code"), BROADCAST_ROWS), "doc_id").select("code", "text")
+        nameless = self.docs.where("doc_id is null").select(F.lit(None).cast("long").alias("code"), "text")
+        sets = named.unionByName(nameless).mapInArrow(collect, "code long, check long, codes array<long>")
+        sets = self.saved(sets.join(broadcast_if_small(chosen.select("node", "code", "check"), BROADCAST_ROWS), ["code", "check"]).select("node", "codes"), f"{name}-sets")
+
+        def of(end: str) -> DataFrame:
+            return sets.select(F.col("node").alias(end), F.col("codes").alias(f"codes_{end}"))
+
         common = F.size(F.array_intersect("codes_a", "codes_b"))
-        alike = common * 100 >= (F.col("n_a") + F.col("n_b") - common) * 80
-        return self.saved(close.join(of("a", "n", "codes"), "a").join(of("b", "n", "codes"), "b").where(alike).select("a", "b").distinct(), name)
+        alike = common * 100 >= (F.size("codes_a") + F.size("codes_b") - common) * 80
+        found = self.saved(pairs.join(of("a"), "a").join(of("b"), "b").where(alike).select("a", "b").distinct(), name)
+        self.dropped(*[f"{name}-{part}" for part in ("pairs", "chosen", "sets")])
+        return found
 
     def run(self) -> DataFrame:
-        edges = self.linked(self.leader_pairs(), "first")
-        components = connected_components(edges)
-        meetings = self.meetings()
+        sets = self.saved(sketched(self.docs), "sets")
+        classes = self.saved(self.classes(sets), "classes")
+        words = classes.agg(F.sum("n")).first()[0] or 0
+        met = meetings(self.docs, common_shingles(self.docs), words // (2 * GATHERED) + self.spark.sparkContext.defaultParallelism)
+        met = self.saved(met.join(classes.select("code", "node", "n", "sketch"), "code").select("key", "node", "n", "sketch"), "met")
+        edges, components = None, None
         for turn in range(LED_ROUNDS + 1):
-            apart = self.apart(meetings, components, f"turn{turn}")
+            apart = self.apart(met, components, f"turn{turn}")
             if apart.isEmpty():
                 break
-            found = self.linked(self.led_pairs(apart, turn) if turn < LED_ROUNDS else self.remaining_pairs(apart), f"turn{turn}")
+            found = self.linked(self.led_pairs(apart, turn) if turn < LED_ROUNDS else self.remaining_pairs(apart), classes, f"turn{turn}")
+            if components is not None:
+                self.dropped(f"turn{turn}-apart")
             if not found.isEmpty():
-                edges = edges.unionByName(found)
-                components = connected_components(edges)
-        placed = self.classes.join(components, F.col("code") == F.col("node"), "left").select(
-            "code", "first_id", F.coalesce("component", "code").alias("component")
-        )
+                edges = found if edges is None else edges.unionByName(found)
+                components = self.saved(connected_components(edges), f"components{turn}")
+        placed = classes.withColumn("component", F.col("node"))
+        if components is not None:
+            links = components.select(F.col("node").alias("at"), "component")
+            placed = classes.join(links, F.col("node") == F.col("at"), "left").withColumn("component", F.coalesce("component", "node"))
+        placed = self.saved(placed.select("code", "check", "first_id", "component"), "placed")
         smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        ids = self.saved(placed.join(smallest, "component").select("code", "component_id"), "components")
-        return self.sets.join(ids, "code", "left").select(
-            "doc_id", "n_shingles", F.when(F.col("code").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        ids = self.saved(placed.join(smallest, "component").select("code", "check", "component_id"), "ids")
+        self.dropped("classes", "met", "placed")
+        return sets.join(ids, ["code", "check"], "left").select(
+            "doc_id", "n_shingles", F.when(F.col("code").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "digest"
         )
 
 
@@ -271,11 +375,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_shingles (distinct shingles of five words) and
     component_id, the smallest doc_id that links reach. Texts with one to four
     words are one shingle; null texts and those without words have none, are
-    linked with nothing, and stand for themselves. Rows with the same id and
-    text are linked like any others. Ids are integers; a null id counts only
-    where its component has no other.
+    linked with nothing, and stand for themselves. Rows that repeat, and texts
+    with the same id, are linked like any others. Ids may be of any type that
+    has an order; a null id counts only where its component has no other.
     """
-    return SimilarityJoin(docs).run()
+    return SimilarityJoin(docs).run().drop("digest")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,6 +388,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """One document of each component, the one with the smallest id, with all its columns.
+
+    Other texts with the same id stay if they are in no such component. Rows
+    that have the id that stays and a similar text stay too, and so do similar
+    ones that all lack an id.
+    """
+    found = SimilarityJoin(docs).run().where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    dropped = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    same = docs["doc_id"].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_digest"])
+    return docs.join(dropped, same, "left_anti")

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from lakeworks.llm import copies, jaccard
@@ -89,6 +90,51 @@ def test_similar_documents(spark, made_up):
     assert found == {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
+def test_linked_sets_have_a_word_in_common(monkeypatch):
+    rng = np.random.default_rng(6)
+    common = rng.random(jaccard.COUNTERS) < 0.3
+    met = 0
+    for _ in range(1500):
+        # Sets of all sizes that are just similar enough; some have hardly any rare shingles.
+        union = np.sort(rng.integers(0, 2**64, int(2 ** rng.uniform(2.3, 11)), dtype=np.uint64))
+        if rng.random() < 0.3:
+            union = np.sort(np.unique(union & ~np.uint64(jaccard.COUNTERS - 1) | np.uint64(np.flatnonzero(common)[0])))
+        apart = rng.permutation(len(union))[: len(union) // 5]
+        cut = rng.integers(0, len(apart) + 1)
+        a, b = np.delete(union, apart[:cut]), np.delete(union, apart[cut:])
+        assert set(jaccard.meeting_words(a, common).tolist()) & set(jaccard.meeting_words(b, common).tolist())
+        other = np.sort(rng.integers(0, 2**64, len(a), dtype=np.uint64))
+        met += bool(set(jaccard.meeting_words(a, common).tolist()) & set(jaccard.meeting_words(other, common).tolist()))
+    assert met < 300
+
+
+def test_large_families_meet(spark, monkeypatch):
+    # Tasks that gather little have many words that more than a few sets share.
+    monkeypatch.setattr(jaccard, "GATHERED", 2000)
+    rng = random.Random(7)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join(passage + rng.choices(["x", "y", "z", *map(str, range(500))], k=70)) for _ in range(60)]
+    base = [f"w{i}" for i in range(200)]
+    for i in range(120):
+        changed = list(base)
+        changed[i] = changed[(i * 7) % 200] = f"n{i}"
+        texts.append(" ".join(changed))
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(spark.createDataFrame(rows_with(texts), SCHEMA)).collect()}
+    assert found == {i: min(i, 60) for i in range(180)}
+
+
+def test_similar_texts_with_odd_ids(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    near, other = text + " end", " ".join(f"o{i}" for i in range(50))
+    # Ids 1 and 5 are linked only through a text without an id; id 5 also stands on another text.
+    steps = [" ".join([f"w{i}" for i in range(100)] + [f"e{i}" for i in range(n)]) for n in (0, 20, 40)]
+    rows = [(1, steps[0]), (None, steps[1]), (5, steps[2]), (5, other), (None, other + " x"), (None, None), (8, near)]
+    docs = spark.createDataFrame([(i, t, "", "", 0) for i, t in rows], SCHEMA)
+    found = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(1, 96, 1), (0, 116, 1), (5, 136, 1), (5, 46, 5), (0, 47, 5), (0, 0, None), (8, 97, 1)], key=str)
+    assert sorted(((r.doc_id or 0, r.text) for r in jaccard.without_near_duplicates(docs).collect()), key=str) == [(0, None), (1, steps[0]), (5, other)]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert copies.exact_copies(empty).count() == 0
