@@ -6,14 +6,19 @@ minus place in the passage) lie within e of each other. So shared q-grams are
 counted in bands of diagonals that overlap by half; bands that reach the bound
 are regions to look at, and a banded alignment gives their edits.
 
-Benchmarks are a small, fixed set of queries. They are read by every task, and
-the job stops with an error if they exceed ``MOST_BENCHMARK_BYTES``.
+Most passages are looked up by q-grams of 12 bytes. Where these could all be
+broken by the edits allowed, shorter ones are taken, and for the shortest
+passages, which allow no edit, the passage itself is the q-gram.
+
+Benchmarks are queries that each worker holds. Larger ones than
+``PART_BYTES`` are searched for in several parts, each over all documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -22,16 +27,18 @@ from pyspark.sql import functions as F
 
 from lakeworks.sources.tables import read_table
 
-Q = 12
+# Lengths of q-grams, the longest that fits being taken.
+Q = (12, 8)
 EDIT_SHARE = 0.05
-MOST_BENCHMARK_BYTES = 64 * 1024 * 1024
+PART_BYTES = 32 * 1024 * 1024
 
 # Letters in lower case; white space of any kind is a space.
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[ord("A") : ord("Z") + 1] += 32
 FOLD[[9, 10, 11, 12, 13]] = 32
 
-_FLAGS = 1 << 22
+_FLAG_BITS = 22
+_FLAGS = 1 << _FLAG_BITS
 _BLOCK = 1 << 20
 
 
@@ -40,15 +47,17 @@ def folded(text: str | None) -> np.ndarray:
     return FOLD[np.frombuffer((text or "").encode("utf-8"), np.uint8)]
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """A 64-bit code of the q-gram that starts at each byte."""
-    if len(data) < Q:
+def grams(data: np.ndarray, q: int) -> np.ndarray:
+    """A 64-bit code of the q-gram that starts at each byte; up to 8 bytes it is the q-gram itself."""
+    size = len(data) - q + 1
+    if size <= 0:
         return np.zeros(0, np.uint64)
-    two = data[:-1].astype(np.uint64) | data[1:].astype(np.uint64) << np.uint64(8)
-    four = two[:-2] | two[2:] << np.uint64(16)
-    eight = four[:-4] | four[4:] << np.uint64(32)
-    mixed = eight[: len(data) - Q + 1] * np.uint64(0x9E3779B97F4A7C15) + four[Q - 4 :] * np.uint64(0xC2B2AE3D27D4EB4F)
-    return mixed ^ mixed >> np.uint64(29)
+    codes = np.zeros(size, np.uint64)
+    for place in range(q):
+        if place == 8:
+            codes *= np.uint64(0x9E3779B97F4A7C15)
+        codes += data[place : place + size].astype(np.uint64) << np.uint64(8 * (place % 8))
+    return codes if q <= 8 else (codes ^ codes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 @dataclass(frozen=True)
@@ -61,55 +70,67 @@ class Region:
     edits: int
 
 
-class PassageIndex:
-    """Q-grams of all passages."""
+class _Postings:
+    """Q-grams of one length, with where they stand in the passages."""
 
-    def __init__(self, passages: list[str | None], edit_share: float = EDIT_SHARE):
-        self.passages = [folded(p) for p in passages]
-        self.budgets = [int(len(p) * edit_share) for p in self.passages]
-        codes = [grams(p) for p in self.passages]
-        sizes = [len(c) for c in codes]
-        every = np.concatenate([np.zeros(0, np.uint64), *codes])
+    def __init__(self, q: int, numbers: list[int], passages: list[np.ndarray]):
+        self.q = q
+        codes = [grams(passages[n], q) for n in numbers]
+        every = np.concatenate(codes)
         order = np.argsort(every, kind="stable")
         self.codes = every[order]
-        self.items = np.repeat(np.arange(len(codes)), sizes)[order]
-        self.offsets = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])[order]
+        self.items = np.repeat(numbers, [len(c) for c in codes])[order]
+        self.offsets = np.concatenate([np.arange(len(c)) for c in codes])[order]
         self.flags = np.zeros(_FLAGS, bool)
-        self.flags[(every % np.uint64(_FLAGS)).astype(np.int64)] = True
+        self.flags[self._flag(every)] = True
+
+    @staticmethod
+    def _flag(codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _FLAG_BITS)).astype(np.int64)
 
-    def hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def hits(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Place in ``data``, passage and place in the passage of every shared q-gram."""
-        places, firsts, counts = [], [], []
-        for start in range(0, max(0, len(data) - Q + 1), _BLOCK):
-            codes = grams(data[start : start + _BLOCK + Q - 1])
-            at = np.flatnonzero(self.flags[(codes & np.uint64(_FLAGS - 1)).astype(np.int64)])
+        for start in range(0, max(0, len(data) - self.q + 1), _BLOCK):
+            codes = grams(data[start : start + _BLOCK + self.q - 1], self.q)
+            at = np.flatnonzero(self.flags[self._flag(codes)])
             first = np.searchsorted(self.codes, codes[at], "left")
             count = np.searchsorted(self.codes, codes[at], "right") - first
-            known = count > 0
-            places.append(at[known] + start)
-            firsts.append(first[known])
-            counts.append(count[known])
-        if not places:
-            return (np.zeros(0, np.int64),) * 3
-        place, first, count = map(np.concatenate, (places, firsts, counts))
-        posting = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.repeat(place, count), self.items[posting], self.offsets[posting]
-
-    def regions(self, data: np.ndarray, hits: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[Region]:
+            posting = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            yield np.repeat(at + start, count), self.items[posting], self.offsets[posting]
+
+
+class PassageIndex:
+    """Passages to look for, and their q-grams. Those of white space alone are not looked for."""
+
+    def __init__(self, passages: list[str | None], edit_share: float = EDIT_SHARE):
+        self.passages = [folded(p) for p in passages]
+        self.budgets = [int(len(p) * edit_share) for p in self.passages]
+        fitting: dict[int, list[int]] = {}
+        bounds = np.ones(len(self.passages), np.int64)
+        for number, (passage, budget) in enumerate(zip(self.passages, self.budgets, strict=True)):
+            if (passage != ord(" ")).any():
+                # So many q-grams are left at least when each edit breaks as many as it can.
+                q = next((q for q in Q if len(passage) - q + 1 - q * budget > 0), len(passage) // (budget + 1))
+                bounds[number] = len(passage) - q + 1 - q * budget
+                fitting.setdefault(q, []).append(number)
+        self.bounds = bounds
+        self.postings = [_Postings(q, numbers, self.passages) for q, numbers in fitting.items()]
+
+    def regions(self, data: np.ndarray) -> list[Region]:
         """Occurrences within the edit budget; of overlapping ones of a passage, the one with fewest edits."""
-        place, item, offset = hits
+        parts = [hit for postings in self.postings for hit in postings.hits(data) if len(hit[0])]
+        if not parts:
+            return []
+        place, item, offset = map(np.concatenate, zip(*parts))
         found: list[Region] = []
-        for number in np.unique(item[np.bincount(item, minlength=len(self.passages))[item] >= self._bounds()[item]]):
+        for number in np.unique(item[np.bincount(item, minlength=len(self.passages))[item] >= self.bounds[item]]):
             mine = item == number
             found += self._regions_of(int(number), data, place[mine], offset[mine])
         return found
 
-    def _bounds(self) -> np.ndarray:
-        return np.array([max(1, len(p) - Q + 1 - Q * e) for p, e in zip(self.passages, self.budgets, strict=True)])
-
     def _regions_of(self, number: int, data: np.ndarray, place: np.ndarray, offset: np.ndarray) -> list[Region]:
         passage, budget = self.passages[number], self.budgets[number]
-        bound, width = int(self._bounds()[number]), budget + 1
+        bound, width = int(self.bounds[number]), budget + 1
         diagonal = place - offset
         # Bands of twice the width, each begun half a band after the last, hold every run of ``width`` diagonals.
         low = np.floor_divide(diagonal, width)
@@ -159,37 +180,49 @@ def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, in
     return (int(starts[end]), end, int(edits[end])) if edits[end] <= budget else None
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Places in ``docs`` (doc_id, text) where a passage of ``benchmark`` (item_id, text) stands.
+@lru_cache(maxsize=1)
+def _worker_index(passages: tuple[str, ...]) -> PassageIndex:
+    """The index of this Python worker, kept from task to task."""
+    return PassageIndex(list(passages))
 
-    One row for each place: doc_id, item_id, start_byte, end_byte (in the UTF-8
-    text) and edits. Letter case of A-Z and kinds of white space don't count.
-    Null texts hold nothing; passages under 12 bytes are not looked for. A
-    passage or document given twice gives its rows twice.
-    """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search for it in parts of at most {MOST_BENCHMARK_BYTES}")
-    items = sorted(((r.item_id, r.text) for r in benchmark.select("item_id", "text").collect() if r.text), key=str)
-    names, passages = [None if i is None else str(i) for i, _ in items], [t for _, t in items]
+
+def _search(docs: DataFrame, items: list[tuple[str | None, str]]) -> DataFrame:
+    """Places of some passages in all documents, with ids as text."""
+    names, shared = [name for name, _ in items], docs.sparkSession.sparkContext.broadcast(tuple(text for _, text in items))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = PassageIndex(passages)
+        index = _worker_index(shared.value)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                data = folded(text)
-                hits = index.hits(data)
-                if len(hits[0]):
-                    rows += [(doc, names[r.item], r.start, r.end, r.edits) for r in index.regions(data, hits)]
+            rows = [
+                (doc, names[r.item], r.start, r.end, r.edits) for doc, text in zip(batch["doc_id"], batch["text"]) for r in index.regions(folded(text))
+            ]
             if rows:
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start_byte", "end_byte", "edits"])
 
     # Ids travel as text: beside a null, pandas would round whole numbers.
     schema = "doc_id string, item_id string, start_byte long, end_byte long, edits int"
-    found = docs.select(docs["doc_id"].cast("string").alias("doc_id"), "text").mapInPandas(search, schema)
+    return docs.select(docs["doc_id"].cast("string").alias("doc_id"), "text").mapInPandas(search, schema)
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Places in ``docs`` (doc_id, text) where a passage of ``benchmark`` (item_id, text) stands.
+
+    One row for each place: doc_id, item_id, start_byte, end_byte (in the UTF-8
+    text) and edits, of which one is allowed for every 20 bytes of a passage.
+    Letter case of A-Z and kinds of white space don't count. Null texts hold
+    nothing; passages that are null or white space are not looked for. A
+    passage or document given twice gives its rows twice. A benchmark of more
+    than ``part_bytes`` takes one search of all documents for each part.
+    """
+    queries = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text <> ''")
+    size = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-size // part_bytes) or 1
+    found = []
+    for part in range(parts):
+        some = queries.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        found.append(_search(docs, sorted(((r.item_id, r.text) for r in some.collect()), key=str)))
     kinds = {"doc_id": docs.schema["doc_id"].dataType, "item_id": benchmark.schema["item_id"].dataType}
-    return found.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+    return reduce(DataFrame.unionByName, found).withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

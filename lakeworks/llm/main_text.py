@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,11 +51,15 @@ BOILERPLATE_NAMES = frozenset(
     skip social sponsor sponsored subscribe subscription toolbar widget""".split()
 )
 
+# What stands in a tag after its name. A tag whose quotes don't match ends at the next ">" instead. No search goes past
+# the next "<" outside quotes, so broken pages take no longer than others.
+_ATTRIBUTES = r"""(?:(?:[^<>"']|"[^"]*"|'[^']*')*+>|[^>]*>)"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|(?P<unclosed>\Z))|<(?P<raw>{RAW})\b{_ATTRIBUTES}.*?(?:</(?P=raw)\s*>|(?P<endless>\Z))"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[a-z]+")
 
@@ -72,14 +77,20 @@ class Block:
     around: int = 0
 
 
-def blocks(page: str) -> list[Block]:
-    """Blocks of a page in order, without empty ones; unclosed elements end with those around them."""
+def blocks(page: str, forms: bool = False) -> list[Block]:
+    """Blocks of a page in order, without empty ones; unclosed elements end with those around them.
+
+    Marked elements inside a line, such as a link to share the page, are left
+    out of their block. ``forms`` takes forms for ordinary elements.
+    """
     found: list[Block] = []
     parts: list[str] = []
     linked, link = 0, False
-    # Open elements that matter: tag, number of the innermost article, marked elements around that, and inside it.
-    open_tags: list[tuple[str, int, int, int]] = []
-    article = around = marks = articles = 0
+    # Open elements that matter: tag, number of the innermost article, marked elements around that and inside it, and
+    # how many of these are inside a line.
+    open_tags: list[tuple[str, int, int, int, int]] = []
+    article = around = marks = inline = articles = 0
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal parts, linked
@@ -90,14 +101,25 @@ def blocks(page: str) -> list[Block]:
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw:
+        if raw and not inline:
             parts.append(raw)
             linked += len(raw.strip()) if link else 0
 
+    def begin(tag: str, *inside: int) -> None:
+        open_tags.append((tag, *inside))
+        opened[tag] += 1
+
+    def end(tag: str) -> None:
+        while opened[tag]:
+            ended = open_tags.pop()[0]
+            opened[ended] -= 1
+            if ended == tag:
+                break
+
     at = 0
-    for token in _TOKEN.finditer(page):
+    for token in _TOKEN.finditer(page, 0, page.rfind(">") + 1):
         add(page[at : token.start()])
-        at = token.end()
+        at = len(page) if token["unclosed"] is not None or token["endless"] is not None else token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
@@ -106,27 +128,36 @@ def blocks(page: str) -> list[Block]:
         if tag in INLINE_TAGS:
             if tag in ("br", "img"):
                 parts.append(" ")
-            if not _marked(token["attributes"]):
+            elif tag in VOID_TAGS:
                 continue
+            elif token["end"]:
+                end(tag)
+            elif (hides := _marked(token["attributes"])) or opened[tag]:
+                begin(tag, article, around, marks, inline + hides)
+            article, around, marks, inline = open_tags[-1][1:] if open_tags else (0, 0, 0, 0)
+            continue
         close()
+        # A paragraph ends where the next block begins, and a list item at the next one.
+        for ended in ("p", "li") if not token["end"] and tag not in VOID_TAGS else ():
+            if (ended == "p" or tag == "li") and open_tags and open_tags[-1][0] == ended:
+                end(ended)
+                article, around, marks, inline = open_tags[-1][1:] if open_tags else (0, 0, 0, 0)
         if token["end"]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    del open_tags[i:]
-                    break
+            end(tag)
         elif tag not in VOID_TAGS and tag not in ("p", "li"):
-            link = link and tag in INLINE_TAGS
+            link = False
             if tag in ARTICLE_TAGS:
                 articles += 1
-                open_tags.append((tag, articles, around + marks, 0))
+                begin(tag, articles, around + marks, 0, inline)
             else:
                 # A header inside the article holds its headline.
-                unwanted = (tag in BOILERPLATE_TAGS and not (tag == "header" and article)) or _marked(token["attributes"])
-                open_tags.append((tag, article, around, marks + (unwanted and tag not in ("html", "head", "body"))))
-        elif _marked(token["attributes"]):
-            open_tags.append((tag, article, around, marks + 1))
-        article, around, marks = open_tags[-1][1:] if open_tags else (0, 0, 0)
-    add(page[at:])
+                unwanted = (tag in BOILERPLATE_TAGS and not (tag == "header" and article) and not (tag == "form" and forms)) or _marked(token["attributes"])
+                begin(tag, article, around, marks + (unwanted and tag not in ("html", "head", "body")), inline)
+        elif _marked(token["attributes"]) and tag not in VOID_TAGS:
+            begin(tag, article, around, marks + 1, inline)
+        article, around, marks, inline = open_tags[-1][1:] if open_tags else (0, 0, 0, 0)
+    rest = page[at:]
+    add(rest[: start.start()] if (start := _TAG_START.search(rest)) else rest)
     close()
     _mark_side_articles(found)
     return found
@@ -202,7 +233,9 @@ def second_pass(found: list[Block]) -> list[bool]:
             if found[i].boilerplate:
                 continue
             if first[i] is not None:
-                seen[region] = i
+                # Links inside an article say nothing about what stands beside them.
+                if first[i] or not region:
+                    seen[region] = i
             elif region in seen:
                 distance, label = abs(seen[region] - i), bool(first[seen[region]])
                 if nearest[i] is None or (distance, not label) < (nearest[i][0], not nearest[i][1]):
@@ -219,12 +252,20 @@ def second_pass(found: list[Block]) -> list[bool]:
 
 
 def main_text(page: str | None) -> str:
-    """Text blocks of a page, one to a line; empty for null, empty or text-free pages."""
-    found = blocks(page or "")
-    return "\n".join(b.text for b, wanted in zip(found, second_pass(found), strict=True) if wanted)
+    """Text blocks of a page, one to a line; empty for null, empty or text-free pages.
+
+    If nothing is left, the page may stand in one form as a whole; forms are then read like the rest.
+    """
+    for forms in (False, True):
+        found = blocks(page or "", forms)
+        text = "\n".join(b.text for b, wanted in zip(found, second_pass(found), strict=True) if wanted)
+        if text or "<form" not in (page or "").lower():
+            break
+    return text
 
 
 def main_text_column(page: Column) -> Column:
+    """``main_text`` of each whole page; null gives an empty text."""
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:
@@ -234,7 +275,10 @@ def main_text_column(page: Column) -> Column:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Main text of all pages (page_id, url, text, n_chars)."""
+    """Main text of all pages (page_id, url, text, n_chars).
+
+    A page without html or without text has an empty text. A page given twice comes back twice.
+    """
     pages = read_table(spark, folder, "pages")
     return pages.select("page_id", "url", main_text_column(pages["html"]).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from hashlib import sha256
 from urllib.parse import urljoin
 
@@ -176,6 +177,37 @@ def test_edited_benchmark_passages(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {0, 1, 2}
 
 
+def test_passages_of_all_lengths_against_a_plain_search():
+    rng = random.Random(12)
+    for size in [*range(1, 61)] * 4:
+        passage = "".join(rng.choices("abcdefgh ij", k=size - 1)) + "k"
+        allowed = size // 20
+        copy = list(passage)
+        for _ in range(rng.randint(0, allowed + 1)):
+            at = rng.randrange(len(copy)) if copy else 0
+            copy[at : at + 1] = rng.choice(["", "z", copy[at] + "y"]) if copy else ""
+        text = "".join(rng.choices("lmnop ", k=90)) + "".join(copy) + "".join(rng.choices("lmnop ", k=50))
+        # The fewest edits that make any part of the text into the passage.
+        row = [0] * (len(text) + 1)
+        for i, letter in enumerate(passage, 1):
+            above, row = row, [i]
+            for j, other in enumerate(text, 1):
+                row.append(min(above[j - 1] + (letter != other), above[j] + 1, row[-1] + 1))
+        found = decontamination.PassageIndex([passage, None, " "]).regions(decontamination.folded(text))
+        assert [r.edits for r in found if r.item == 0][:1] == [min(row)] * (min(row) <= allowed), (passage, text)
+
+
+def test_benchmarks_are_searched_in_parts(spark):
+    rng = random.Random(13)
+    passages = ["".join(rng.choices("abcdefghij", k=rng.randint(6, 90))) for _ in range(40)]
+    docs = spark.createDataFrame([(i, f"{'x' * i} {p} y") for i, p in enumerate(passages)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    whole, parts = (sorted(map(tuple, decontamination.find_passages(docs, benchmark, size).collect())) for size in (10**6, 700))
+    assert whole == parts and {(i, i) for i in range(40)} <= {row[:2] for row in whole}
+    nothing = benchmark.limit(0)
+    assert decontamination.find_passages(docs, nothing).count() == decontamination.find_passages(docs.limit(0), benchmark).count() == 0
+
+
 def test_main_text():
     page = """<html><head><title>t</title></head><body><header>Site</header><nav><a href=x>Home</a></nav>
     <div class="cookie-notice">We use cookies and that is the way it is on all of the pages of this site.</div>
@@ -202,6 +234,41 @@ def test_articles_inside_marked_elements():
         assert main_text.main_text(page) == text
 
 
+STORY = "It was the best of times and it was the worst of times, as they say in the book of that name."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<article><p>{STORY} <span class="promoted">Buy <span>now</span> this</span> End.</p><p>More.</p></article>', f"{STORY} End.\nMore."),
+        (f'<article><p>{STORY} <a class="share" href=x>Share</a> End.</p><p>More.</p></article>', f"{STORY} End.\nMore."),
+        (f'<article><p>{STORY} <img class="share" src=x>End.</p><p>More.</p></article>', f"{STORY} End.\nMore."),
+        (f'<article><p>{STORY}<span class="ad">Buy<p>More.</p></article>', f"{STORY}"),
+        (f'<article><p class="ad">Buy<p>{STORY}<p>More.</article>', f"{STORY}\nMore."),
+        (f'<article><ul><li class="ad">Buy<li>{STORY}<li>More.</ul></article>', f"{STORY}\nMore."),
+        (f"<form><div><h1>News</h1><p>{STORY}</p></div></form>", f"News\n{STORY}"),
+        (f"<article><p>Short one.</p><p><a href=x>{STORY}</a></p><p>{STORY}</p></article>", f"Short one.\n{STORY}"),
+        (f'<article><p title="a>{STORY}</p><p>More.</p></article>', f"{STORY}\nMore."),
+        (f'<article><p title="a > b < c">{STORY}</p>1 < 2 and 3 > 2</article>', f"{STORY}\n1 < 2 and 3 > 2"),
+        (f"<p>{STORY}</p><!-- > never closed {STORY}", STORY),
+        (f"<p>{STORY}</p><a href=", STORY),
+    ],
+)
+def test_no_article_text_is_lost(page, text):
+    assert main_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a ">"', '<p title="a>', "<!", '"<a>"', '<a "<a "', "<script ", "<span class=ad>", "<div><b>", "<div></p>", "</div>"])
+def test_broken_pages_take_no_longer(part):
+    # A tenth of the way, so that work that grows with the square would show.
+    times = []
+    for size in (50_000, 500_000):
+        start = time.process_time()
+        main_text.main_text(part * (size // len(part)))
+        times.append(time.process_time() - start)
+    assert times[1] < 30 * times[0] + 0.5
+
+
 def test_text_without_known_stop_words():
     russian = "Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему, писал Толстой."
     link = "<p><a href=x>Читать также</a></p>"
