@@ -9,6 +9,8 @@ more than once counts once, with its largest label.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from lakeworks.sources.tables import read_table
 TRAINING_ROWS = (3000, 1500)
 
 # A missed toxic document counts as so many clean ones that are taken for toxic.
-MISSED_TOXIC = 3.0
+MISSED_TOXIC = 4.0
 
 QUALITY_FEATURES = Features(prose=False)
-TOXICITY_FEATURES = Features(prose=True)
+TOXICITY_FEATURES = Features(prose=True, shortest=3)
+# A few words decide among hundreds: they need large steps, and rare pieces must not be learned by heart.
+TOXICITY_TRAINING = {"rate": 1.0, "rare": 1 / 60}
 
 
 def remainder(doc_id: Column, parts: int) -> Column:
@@ -38,6 +42,7 @@ def fit(
     usable: Column,
     rows: tuple[int, int] = TRAINING_ROWS,
     missed: float = 1.0,
+    training: Mapping[str, float] | None = None,
 ) -> Classifier:
     """Train on a bounded sample of labelled documents.
 
@@ -45,6 +50,7 @@ def fit(
     sample is the same in every run: the first ids by hash, in each class.
     ``missed`` is what a missed document of class 1 costs, in documents of
     class 0 that are taken for class 1; scores lean towards 1 by as much.
+    ``training`` are settings of ``train``.
     """
     known = (
         labels.select("doc_id", F.col(target).cast("int").alias("label"))
@@ -59,13 +65,13 @@ def fit(
     texts.sort(key=lambda r: (r.doc_id, r.text or ""))
     weighed = missed * sizes.get(1, 0)
     share = weighed / ((weighed + sizes.get(0, 0)) or 1)
-    return train([r.text for r in texts], [r.label for r in texts], features, share if 0 < share < 1 else None)
+    return train([r.text for r in texts], [r.label for r in texts], features, share if 0 < share < 1 else None, **(training or {}))
 
 
-def _scores(spark: SparkSession, folder: str, target: str, features: Features, parts: int, held: int, missed: float = 1.0) -> DataFrame:
+def _scores(spark: SparkSession, folder: str, target: str, features: Features, parts: int, held: int, **how) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels")
-    model = fit(docs, labels, target, features, remainder(F.col("doc_id"), parts) != held, missed=missed)
+    model = fit(docs, labels, target, features, remainder(F.col("doc_id"), parts) != held, **how)
     scored = docs.select(
         "doc_id", (remainder(F.col("doc_id"), parts) == held).alias("held_out"), score_column(model, F.col("text")).alias("score")
     )
@@ -85,10 +91,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents whose id has crc32 modulo 5 of 0 are held out of training.
     """
-    return _scores(spark, folder, "toxic", TOXICITY_FEATURES, 5, 0, MISSED_TOXIC)
+    return _scores(spark, folder, "toxic", TOXICITY_FEATURES, 5, 0, missed=MISSED_TOXIC, training=TOXICITY_TRAINING)
 
 
 def without_toxic(docs: DataFrame, train_docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the toxicity classifier accepts, with all their columns."""
-    model = fit(train_docs, labels, "toxic", TOXICITY_FEATURES, remainder(F.col("doc_id"), 5) != 0, missed=MISSED_TOXIC)
+    model = fit(train_docs, labels, "toxic", TOXICITY_FEATURES, remainder(F.col("doc_id"), 5) != 0, missed=MISSED_TOXIC, training=TOXICITY_TRAINING)
     return docs.where(score_column(model, docs["text"]) < 0.5)

@@ -115,6 +115,16 @@ class _Batch:
         self.used, piece = np.unique(np.concatenate([*pieces, [features.buckets]]).astype(np.int32), return_inverse=True)
         self.piece = piece[:-1].astype(np.int32)
 
+    def held(self) -> np.ndarray:
+        """The bucket of each piece of each text, once a text; the last one for repeated words."""
+        of_word = np.repeat(np.arange(self.words), self.sizes)
+        order = np.argsort(self.word, kind="stable")
+        first = np.searchsorted(self.word[order], np.arange(self.words + 1))
+        times = np.diff(first)[of_word]
+        owner = self.owner[order][np.repeat(first[of_word] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        pairs = np.unique(np.repeat(self.piece, times).astype(np.int64) << 32 | owner)
+        return np.append(self.used[pairs >> 32], np.full(np.count_nonzero(self.same), self.used[-1]))
+
     def means(self, vectors: np.ndarray) -> np.ndarray:
         """Average vector of each text, from the vectors of the used buckets (dims x used)."""
         found, of = [], np.repeat(np.arange(self.words), self.sizes)
@@ -144,11 +154,13 @@ def train(
     batch: int = 128,
     rate: float = 0.1,
     seed: int = 7,
+    rare: float = 0.0,
 ) -> Classifier:
     """Fit vectors and softmax together; rows must come in a fixed order for a repeatable model.
 
     Steps are scaled per parameter by its recent gradients, since rare n-grams
-    get few of them. ``share`` is the share of class 1 among all labelled
+    get few of them. Pieces that fewer than ``rare`` of the texts hold learn
+    nothing: they would tell the training texts apart by heart. ``share`` is the share of class 1 among all labelled
     rows, where the sample was drawn with another one. Without rows, or with
     one class only, the model gives every text the share seen (one half
     without rows).
@@ -164,6 +176,9 @@ def train(
     batches = [_Batch([texts[i] for i in rows], y[rows], features, known) for rows in parts]
     known.clear()
     vectors = rng.normal(0, 0.1, (dims, features.buckets + 1))
+    texts_with = np.bincount(np.concatenate([rows.held() for rows in batches]), minlength=features.buckets + 1)
+    learned = texts_with >= rare * len(y)
+    vectors[:, ~learned] = 0
     out, bias = rng.normal(0, 0.5, (dims, 2)), np.array([0, odds])
     seen = [np.full(x.shape, 1e-12) for x in (vectors, out, bias)]
 
@@ -176,7 +191,7 @@ def train(
             error = np.exp(logits - logits.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
             error[np.arange(len(error)), rows.labels] -= 1
-            steps = (rows.pull(error @ out.T), mean.T @ error, error.sum(axis=0))
+            steps = (rows.pull(error @ out.T) * learned[rows.used], mean.T @ error, error.sum(axis=0))
             places = ((slice(None), rows.used), slice(None), slice(None))
             for value, size, step, place in zip((vectors, out, bias), seen, steps, places, strict=True):
                 size[place] = 0.95 * size[place] + 0.05 * step**2

@@ -341,7 +341,9 @@ def test_classifier_on_held_out_texts_with_new_words(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     marked = spark.createDataFrame([*labels, (5, None), (None, 1)], "doc_id long, toxic int")
     fold = classifiers.remainder(docs["doc_id"], 5)
-    model = classifiers.fit(docs, marked, "toxic", Features(), classifiers.remainder(marked["doc_id"], 5) != 0)
+    model = classifiers.fit(
+        docs, marked, "toxic", classifiers.TOXICITY_FEATURES, classifiers.remainder(marked["doc_id"], 5) != 0, training=classifiers.TOXICITY_TRAINING
+    )
     scores = docs.select("doc_id", classifiers.score_column(model, docs["text"]).alias("score"), (fold == 0).alias("held")).collect()
     held = [r for r in scores if r.held and r.doc_id > 1]
     assert sum((r.score >= 0.5) == (r.doc_id % 3 == 0) for r in held) >= 0.95 * len(held)
