@@ -29,7 +29,8 @@ ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 # Names whose every place is counted, with their labels.
 NAMES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-# Wording of licences and notices: label, text, phrases that must stand in it.
+# Wording of licences and notices: label, text, phrases that must stand in it. Variants of a licence have other phrases,
+# so that none is taken for another.
 NOTICES = (
     (
         "mit",
@@ -60,13 +61,32 @@ NOTICES = (
         ("mozilla public license",),
     ),
     (
-        "cc-by",
-        "This work is licensed under a Creative Commons Attribution International License",
-        ("creative commons attribution",),
+        "lgpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+        ("free software", "gnu lesser general public license"),
+    ),
+    (
+        "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+        ("free software", "gnu affero general public license"),
     ),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", ("with or without fee is hereby granted",)),
 )
 
+# Creative Commons licences: label, and the conditions that the name has after "Attribution". No other may stand there.
+CONDITIONS = (
+    ("cc-by", ()),
+    ("cc-by-sa", ("ShareAlike",)),
+    ("cc-by-nd", ("NoDerivatives",)),
+    ("cc-by-nc", ("NonCommercial",)),
+    ("cc-by-nc-sa", ("NonCommercial", "ShareAlike")),
+    ("cc-by-nc-nd", ("NonCommercial", "NoDerivatives")),
+)
+# Other ways to write these.
+SPELLINGS = {"ShareAlike": ("share alike",), "NoDerivatives": ("noderivs", "no derivatives", "no derivs"), "NonCommercial": ("non commercial",)}
+
 # So many words may be added to a notice, or left out, before its other words count as standing elsewhere.
 ROOM = 5
 
@@ -80,12 +100,29 @@ def words_of(text: str | None) -> list[str]:
 class Template:
     label: str
     words: tuple[str, ...]
-    mandatory: tuple[tuple[str, ...], ...]
+    # Of each group of phrases one has to stand there, and of the others none.
+    mandatory: tuple[tuple[tuple[str, ...], ...], ...]
     name: bool
+    forbidden: tuple[tuple[str, ...], ...] = ()
+
+
+def _phrases(*texts: str) -> tuple[tuple[str, ...], ...]:
+    return tuple(tuple(words_of(text)) for text in texts)
+
+
+def _creative_commons(label: str, conditions: tuple[str, ...]) -> Template:
+    text = f"This work is licensed under a Creative Commons Attribution {' '.join(conditions)} International License"
+    others = [name for name in SPELLINGS if name not in conditions]
+    return Template(
+        label, tuple(words_of(text)), (_phrases("creative commons attribution"), *(_phrases(c, *SPELLINGS[c]) for c in conditions)), False,
+        _phrases(*others, *(spelling for name in others for spelling in SPELLINGS[name])),
+    )
 
 
-TEMPLATES = tuple(Template(label, tuple(words_of(name)), (tuple(words_of(name)),), True) for name, label in NAMES) + tuple(
-    Template(label, tuple(words_of(text)), tuple(tuple(words_of(p)) for p in phrases), False) for label, text, phrases in NOTICES
+TEMPLATES = (
+    *(Template(label, tuple(words_of(name)), (_phrases(name),), True) for name, label in NAMES),
+    *(Template(label, tuple(words_of(text)), tuple(_phrases(p) for p in phrases), False) for label, text, phrases in NOTICES),
+    *(_creative_commons(*licence) for licence in CONDITIONS),
 )
 
 
@@ -129,7 +166,7 @@ class LicenceIndex:
             if start < -room or sum(votes.get((number, start + d), 0) for d in range(-room, room + 1)) < self.needed[number]:
                 continue
             there = words[max(0, start - room) : start + len(template.words) + room]
-            if not all(_stands_in(p, there) for p in template.mandatory):
+            if not all(any(_stands_in(p, there) for p in phrases) for phrases in template.mandatory) or any(_stands_in(p, there) for p in template.forbidden):
                 continue
             share = _in_order(template.words, there) / len(template.words)
             if share < (1 if template.name else self.least):
