@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from lakeworks.functions.readings import is_occupied, normalized_status
 from lakeworks.functions.timeparts import MICROS_PER_SECOND, utc_date
 
+# Rows whose rolling means one task works out, on average. Sorting takes some hundred bytes for each.
+ROWS_PER_TASK = 250_000
+
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Readings with an event time, one row per ``reading_id``.
@@ -73,7 +76,8 @@ def rolling_mean(
     and zone in one task. Instead time is cut into buckets of
     ``bucket_seconds``: each row is a target in its own bucket and, when it
     falls in the last ``seconds`` of a bucket, also a context row of the next
-    one. Tasks are bounded by one bucket of one group. Inside it each row adds
+    one. Rows are counted first, so that there are more tasks for more rows and
+    each needs as much memory as before. Inside a bucket each row adds
     its value at ``t`` and takes it away just after ``t + seconds``, so one
     running sum gives every mean, however many rows a frame holds (both ends
     inclusive, peers included). Sums of whole numbers are exact; other doubles
@@ -92,7 +96,8 @@ def rolling_mean(
     tags = F.when(F.pmod(us, F.lit(size)) >= size - span, F.array(own, spill)).otherwise(F.array(own))
     tagged = df.withColumn("_us", us).withColumn("_tag", F.explode(tags))
     tagged = tagged.withColumn("_bucket", F.col("_tag.b")).withColumn("_target", F.col("_tag.t")).drop("_tag")
-    rows = tagged.repartition(*keys, "_bucket")
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+    rows = tagged.repartition(tasks, *keys, "_bucket")
     if dedup_key is not None:
         rows = rows.dropDuplicates([*keys, "_bucket", "_target", dedup_key])
     enter = F.struct(F.col("_us").alias("at"), F.lit(1).alias("sign"))

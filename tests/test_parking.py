@@ -123,3 +123,14 @@ def test_quarantine_location_is_the_callers(spark, tmp_path):
     priced = price_with_quarantine(spark, stays, tariffs, str(tmp_path / "rejected"))
     assert [r.stay_id for r in priced.collect()] == ["S1"]
     assert [r.stay_id for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == ["S2"]
+
+
+def test_more_readings_are_rolled_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(occupancy, "ROWS_PER_TASK", 500, raising=False)
+    seconds = F.timestamp_seconds(F.col("id") * 10)
+    readings = spark.range(20_000).select(
+        F.col("id").alias("reading_id"), F.lit("T1").alias("terminal"), F.lit("P1").alias("zone"), F.lit("Occupied").alias("status"), seconds.alias("event_time")
+    )
+    rolled = occupancy.rolling_occupancy(readings).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in rolled) == 20_000
+    assert max(r["count"] for r in rolled) < 1_500
