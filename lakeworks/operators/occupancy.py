@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from lakeworks.functions.readings import is_occupied, normalized_status
 from lakeworks.functions.timeparts import MICROS_PER_SECOND, utc_date
 
-# Rows whose rolling means one task works out, on average. Sorting takes some hundred bytes for each.
+# Rows that one task works on, on average. Sorting takes some hundred bytes for each.
 ROWS_PER_TASK = 250_000
 
 
+def tasks_for(df: DataFrame) -> int:
+    """Tasks among which to deal the rows of ``df``, so that each has about as many however many there are."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+
+
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Readings with an event time, one row per ``reading_id``.
 
@@ -96,8 +101,7 @@ def rolling_mean(
     tags = F.when(F.pmod(us, F.lit(size)) >= size - span, F.array(own, spill)).otherwise(F.array(own))
     tagged = df.withColumn("_us", us).withColumn("_tag", F.explode(tags))
     tagged = tagged.withColumn("_bucket", F.col("_tag.b")).withColumn("_target", F.col("_tag.t")).drop("_tag")
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
-    rows = tagged.repartition(tasks, *keys, "_bucket")
+    rows = tagged.repartition(tasks_for(df), *keys, "_bucket")
     if dedup_key is not None:
         rows = rows.dropDuplicates([*keys, "_bucket", "_target", dedup_key])
     enter = F.struct(F.col("_us").alias("at"), F.lit(1).alias("sign"))

@@ -69,7 +69,8 @@ def signups_by_month(spark: SparkSession, exports: DataFrame, table: str, checkp
 def micro_batch_analytics(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Per micro-batch, on that batch alone: zone congestion, rolling occupancy, terminal alerts.
 
-    No state is kept between batches. Each batch is persisted once and the
+    No state is kept between batches. Each batch is dealt to all tasks by
+    reading id, since it may come as a single file, and persisted once. The
     three analyses are written to their own tables, tagged with the batch id.
     Each batch overwrites only its own ``batch=<id>`` folder, so a batch that
     is run again after a failure replaces its output instead of adding to it.
@@ -77,13 +78,17 @@ def micro_batch_analytics(spark: SparkSession, stream: DataFrame, out: str, chec
     """
 
     def analyse(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.repartition(batch_occupancy.tasks_for(batch), "reading_id").persist()
         try:
             daily = batch_occupancy.with_occupancy_columns(batch_occupancy.distinct_readings(batch))
+            results = {
+                "zone_congestion": batch_occupancy.congested_zones(daily, 0.8),
+                "terminal_alerts": batch_occupancy.terminal_alerts(daily, 0.85),
+                "rolling_occupancy": batch_occupancy.rolling_occupancy(batch, 5),
+            }
             tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-            batch_occupancy.congested_zones(daily, 0.8).select(tag, "*").write.mode("overwrite").parquet(f"{out}/zone_congestion/batch={batch_id}")
-            batch_occupancy.terminal_alerts(daily, 0.85).select(tag, "*").write.mode("overwrite").parquet(f"{out}/terminal_alerts/batch={batch_id}")
-            batch_occupancy.rolling_occupancy(batch, 5).select(tag, "*").write.mode("overwrite").parquet(f"{out}/rolling_occupancy/batch={batch_id}")
+            for name, found in results.items():
+                found.select(tag, "*").write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
         finally:
             batch.unpersist()
 

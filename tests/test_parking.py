@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -129,8 +130,9 @@ def test_more_readings_are_rolled_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(occupancy, "ROWS_PER_TASK", 500, raising=False)
     seconds = F.timestamp_seconds(F.col("id") * 10)
     readings = spark.range(20_000).select(
-        F.col("id").alias("reading_id"), F.lit("T1").alias("terminal"), F.lit("P1").alias("zone"), F.lit("Occupied").alias("status"), seconds.alias("event_time")
+        F.col("id").alias("reading_id"), F.concat(F.lit("T"), F.col("id") % 3).alias("terminal"), F.concat(F.lit("P"), F.col("id") % 2).alias("zone"),
+        F.lit("Occupied").alias("status"), seconds.alias("event_time"),
     )
-    rolled = occupancy.rolling_occupancy(readings).groupBy(F.spark_partition_id().alias("task")).count().collect()
-    assert sum(r["count"] for r in rolled) == 20_000
-    assert max(r["count"] for r in rolled) < 1_500
+    tasks = Counter(r.task for r in occupancy.rolling_occupancy(readings).withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 1_500

@@ -78,3 +78,18 @@ def test_table_stored_as_a_folder_streams_too(spark, tmp_path):
     spark.createDataFrame(rows, SLOT_READINGS_SCHEMA).repartition(3).write.parquet(f"{folder}/slot_readings.parquet")
     out = plans_streams.stream_window_counts_table(spark, folder)
     assert sum(r["count"] for r in out.collect()) == 10
+
+
+def test_a_micro_batch_from_one_file_is_dealt_to_all_tasks(spark, tmp_path, monkeypatch):
+    src, partitions = str(tmp_path / "in"), []
+    _write_batches(spark, src, [[(i, "Occupied") for i in range(50)]])
+    rolling = streams.batch_occupancy.rolling_occupancy
+
+    def noted(batch, seconds):
+        partitions.append(batch.rdd.getNumPartitions())
+        return rolling(batch, seconds)
+
+    monkeypatch.setattr(streams.batch_occupancy, "rolling_occupancy", noted)
+    congested = streams.micro_batch_analytics(spark, _stream(spark, src), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert [(r.batch_id, r.total_slots) for r in congested.collect()] == [(0, 50)]
+    assert partitions == [spark.sparkContext.defaultParallelism]
