@@ -263,19 +263,22 @@ def append_new_keys(
     append_new_rows(spark, hub_path, rows, [hash_name])
 
 
-def append_new_rows(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
+def append_new_rows(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], among: Column | None = None, distinct: bool = False) -> None:
     """Append to the vault table at ``path`` the rows whose ``keys`` it does not hold yet.
 
     ``among`` is a condition that all stored rows with one of these keys meet,
-    such as a range of dates, so that the others needn't be read.
+    such as a range of dates, so that the others needn't be read. ``distinct``
+    says that no two of ``rows`` have the same keys.
 
     Works for hubs (hash key), links (link key) and satellites (hash key and
     load date). Existing rows never change, so a reload adds nothing; the
-    anti join shuffles both sides on the key, or broadcasts a small table.
+    anti join shuffles both sides on the key, or broadcasts a small table. It
+    is left out where no stored row can have one of the keys.
     """
-    fresh = rows.dropDuplicates(list(keys))
+    fresh = rows if distinct else rows.dropDuplicates(list(keys))
     if path_exists(spark, path):
         existing = spark.read.parquet(path)
         existing = (existing if among is None else existing.where(among)).select(*keys)
-        fresh = fresh.join(existing, list(keys), "left_anti")
+        if among is None or not existing.isEmpty():
+            fresh = fresh.join(existing, list(keys), "left_anti")
     fresh.write.mode("append").parquet(path)

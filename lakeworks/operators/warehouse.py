@@ -38,26 +38,30 @@ def customer_snapshot(hub_customer: DataFrame, sat_customer: DataFrame, as_of: d
     )
 
 
-def pit_purchase(link: DataFrame, sat_purchase: DataFrame, pit_customer: DataFrame, pit_product: DataFrame) -> DataFrame:
+def _as_bytes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash keys as bytes, which take half the room of their text when rows are shuffled."""
+    return df.withColumns({key: F.unhex(key) for key in keys})
+
+
+def pit_purchase(link: DataFrame, sat_purchase: DataFrame | None, pit_customer: DataFrame, pit_product: DataFrame) -> DataFrame:
     """Each link row left-joined to its satellite row and both hub PITs.
 
     The link and its satellite are 1:1 on the link key, so the row count is
-    the link's. Customer and product columns are null for business keys that
-    are in no extract.
+    the link's. Without ``sat_purchase``, the rows of ``link`` have the
+    satellite's columns already, as those of the fact do. Customer and product
+    columns are null for business keys that are in no extract.
     """
-    sat = sat_purchase.select(PURCHASE_HK, "purchase_date", "quantity", "sales_amount")
+    hash_keys = [PURCHASE_HK, CUSTOMER_HK, PRODUCT_HK]
+    measures = ["purchase_date", "quantity", "sales_amount"]
+    if sat_purchase is None:
+        purchases = _as_bytes(link.select(*hash_keys, *measures), hash_keys)
+    else:
+        purchases = _as_bytes(link.select(*hash_keys), hash_keys).join(_as_bytes(sat_purchase.select(PURCHASE_HK, *measures), [PURCHASE_HK]), PURCHASE_HK, "left")
     cust = pit_customer.select(CUSTOMER_HK, "customer_id", F.col("name").alias("customer_name"), "loyalty_tier")
     prod = pit_product.select(PRODUCT_HK, "product_sku", F.col("name").alias("product_name"), "category", "price")
-    joined = (
-        link.select(PURCHASE_HK, CUSTOMER_HK, PRODUCT_HK)
-        .join(sat, PURCHASE_HK, "left")
-        .join(cust, CUSTOMER_HK, "left")
-        .join(prod, PRODUCT_HK, "left")
-    )
+    joined = purchases.join(_as_bytes(cust, [CUSTOMER_HK]), CUSTOMER_HK, "left").join(_as_bytes(prod, [PRODUCT_HK]), PRODUCT_HK, "left")
     return joined.select(
-        PURCHASE_HK,
-        CUSTOMER_HK,
-        PRODUCT_HK,
+        *[F.lower(F.hex(key)).alias(key) for key in hash_keys],
         "customer_id",
         "customer_name",
         "loyalty_tier",

@@ -21,7 +21,7 @@ from lakeworks.functions.keys import hash_key
 from lakeworks.operators import vault as V
 from lakeworks.operators import warehouse as W
 from lakeworks.plans.retail import BUILDERS, LAYERS
-from lakeworks.session import path_exists, remove_own_dir, scratch_dir
+from lakeworks.session import checkpoint_root, path_exists, remove_own_dir, scratch_dir
 from lakeworks.sources.tables import read_table
 
 LEDGER_SCHEMA = "load_number INT, load_date DATE, purchases_up_to DATE, folder STRING"
@@ -37,6 +37,10 @@ ROW_KEYS = {
     "sat_purchase": [V.PURCHASE_HK],
     "fact_purchase": [V.PURCHASE_HK],
 }
+# The link's rows: one for each row of the purchase grain, whose keys were checked.
+PURCHASE_TABLES = ("link_purchase", "sat_purchase", "fact_purchase")
+# The fact holds link and satellite joined, so that a load needn't join all earlier purchases again.
+REFRESHERS = BUILDERS | {"pit_purchase": lambda t: W.pit_purchase(t["fact_purchase"], None, t["pit_customer"], t["pit_product"])}
 
 
 def _between(date: str, since: dt.date | None, until: dt.date) -> Column:
@@ -96,7 +100,7 @@ class RetailWarehouse:
 
         built = {name: self.spark.read.parquet(f"{self.path}/{name}") for name in ROW_KEYS}
         for layer in LAYERS:
-            fresh = {name: BUILDERS[name](built) for name in layer if name not in built}
+            fresh = {name: REFRESHERS[name](built) for name in layer if name not in built}
             built |= V.read_tables(self.spark, V.write_tables(fresh, folder))
         revenue = W.revenue_by(built["fact_purchase"], built["dim_product"], V.PRODUCT_HK, "category")
         revenue.select(F.lit(load_date).alias("load_date"), "category", F.col("revenue").cast("decimal(38,2)").alias("revenue")).write.parquet(f"{folder}/revenue")
@@ -111,19 +115,30 @@ class RetailWarehouse:
             path = f"{self.path}/{name}"
             return rows.unionByName(self.spark.read.parquet(path).select(*rows.columns)) if path_exists(self.spark, path) else rows
 
+        def sharing(name: str, rows: DataFrame, key: str) -> DataFrame:
+            """New rows, and stored ones with the key of a new one; the other stored ones were checked when they came."""
+            path = f"{self.path}/{name}"
+            if not path_exists(self.spark, path):
+                return rows
+            stored, packed = self.spark.read.parquet(path).select(*rows.columns), F.unhex(key).alias("packed")
+            shared = stored.select(packed).join(rows.select(packed), "packed", "left_semi").distinct()
+            checkpoint_root(self.spark)
+            shared = shared.select(F.lower(F.hex("packed")).alias(key)).checkpoint()
+            return rows if shared.isEmpty() else rows.unionByName(stored.join(shared, key, "left_semi"))
+
         parts = ["customer_hk", "product_hk", "purchase_date"]
         links = grain.select(V.PURCHASE_HK, V.CUSTOMER_HK, V.PRODUCT_HK, F.col("purchase_date").alias("Load_Date"))
         report = (
             V.key_check(known("hub_customer", staged["hub_customer"].select("customer_id")), hash_key("customer_id"), ["customer_id"], "hub_customer")
             .unionByName(V.key_check(known("hub_product", staged["hub_product"].select("product_sku")), hash_key("product_sku"), ["product_sku"], "hub_product"))
-            .unionByName(V.key_check(known("link_purchase", links).toDF("link_hk", *parts), F.col("link_hk"), parts, "link_purchase"))
+            .unionByName(V.key_check(sharing("link_purchase", links, V.PURCHASE_HK).toDF("link_hk", *parts), F.col("link_hk"), parts, "link_purchase"))
         )
         V.assert_no_collisions(report)
 
     def _append(self, staged: dict[str, DataFrame], among: dict[str, Column], number: int) -> None:
         def append(name: str) -> None:
             rows = staged[name].withColumn("Batch_ID", F.lit(number)) if "Batch_ID" in staged[name].columns else staged[name]
-            V.append_new_rows(self.spark, f"{self.path}/{name}", rows, ROW_KEYS[name], among.get(name))
+            V.append_new_rows(self.spark, f"{self.path}/{name}", rows, ROW_KEYS[name], among.get(name), distinct=name in PURCHASE_TABLES)
 
         with ThreadPoolExecutor(max_workers=4) as pool:
             for appended in [pool.submit(append, name) for name in staged]:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators import vault as V
+from lakeworks.operators import warehouse as W
 from lakeworks.plans import sales_model
 from lakeworks.plans.warehouse_refresh import ROW_KEYS, RetailWarehouse
 
@@ -100,3 +101,20 @@ def test_sales_facts_refer_to_dimension_rows(spark, staging, tmp_path):
         # Before a customer's first extract and for unknown customers the tier is null, as after it was taken away.
         (None, "School"): (4, 2, 10), ("Gold", None): (1, 2, 7), ("Silver", None): (1, 1, 99), ("Silver", "School"): (1, 1, 5),
     }
+
+
+def test_stored_purchases_are_neither_joined_nor_checked_again(spark, staging, tmp_path):
+    warehouse = RetailWarehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.load(JANUARY, *staging)
+    warehouse.load(MAY, *staging)
+    tables = warehouse.tables()
+    pits = tables["pit_customer"], tables["pit_product"]
+    joined = W.pit_purchase(tables["link_purchase"], tables["sat_purchase"], *pits)
+    assert sorted(map(repr, W.pit_purchase(tables["fact_purchase"], None, *pits).collect())) == sorted(map(repr, joined.collect()))
+    assert sorted(map(repr, tables["pit_purchase"].collect())) == sorted(map(repr, joined.collect()))
+
+    # A made-up new purchase of another customer under a stored key.
+    _, _, purchases = staging
+    grain = V.purchase_grain(purchases.where("purchase_date = '2024-01-05'")).withColumn(V.CUSTOMER_HK, F.lit("ab"))
+    with pytest.raises(V.HashCollisionError, match="link_purchase: 1"):
+        warehouse._check_keys(V.retail_vault(*staging, grain), grain)
