@@ -68,6 +68,19 @@ def test_byte_bpe_is_exact_and_decodes(spark, tokenizers_dir):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_byte_bpe_searches_each_word_once(tokenizers_dir):
+    import tiktoken
+
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    bpe, searched = byte_bpe.ByteBpe(ranks), []
+    search = bpe.encode_piece
+    bpe.encode_piece = lambda piece: searched.append(piece) or search(piece)
+    for text in ("zyxwvu. zyxwvu, zyxwvu! zyxwvu; zyxwvu", " a b ", "a  b", "a\n b\u2003 c", "a\x1c b \x85 c", "é\u200b “d” \n"):
+        assert list(memoryview(bpe.encode(text)).cast("I")) == library.encode_ordinary(text)
+    assert searched.count(b" zyxwvu") == 1
+
+
 def test_byte_bpe_remembers_little(tokenizers_dir, monkeypatch):
     import tiktoken
 
