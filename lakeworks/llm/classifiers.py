@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.embeddings import Classifier, Features, score_column, train
+from lakeworks.llm.embeddings import Classifier, Features, return_free_memory, score_column, train
 from lakeworks.sources.tables import read_table
 
 # At most so many labelled documents of class 0 and of class 1 are read for training.
@@ -65,7 +65,10 @@ def fit(
     texts.sort(key=lambda r: (r.doc_id, r.text or ""))
     weighed = missed * sizes.get(1, 0)
     share = weighed / ((weighed + sizes.get(0, 0)) or 1)
-    return train([r.text for r in texts], [r.label for r in texts], features, share if 0 < share < 1 else None, **(training or {}))
+    model = train([r.text for r in texts], [r.label for r in texts], features, share if 0 < share < 1 else None, **(training or {}))
+    del texts
+    return_free_memory()
+    return model
 
 
 def _scores(spark: SparkSession, folder: str, target: str, features: Features, parts: int, held: int, **how) -> DataFrame:

@@ -13,7 +13,9 @@ the score wherever it stands, which each Python worker remembers.
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -95,7 +97,7 @@ class _WordScores(dict):
 class _Batch:
     """A few texts as one sparse two-layer sum: pieces into words, words into texts."""
 
-    def __init__(self, texts: Sequence[str | None], labels: np.ndarray, features: Features, known: dict[str, np.ndarray]):
+    def __init__(self, texts: Sequence[str | None], labels: np.ndarray, features: Features, known: dict[str, bytes]):
         self.labels = labels
         slots: dict[str, int] = {}
         owner, word, share = [], [], []
@@ -109,10 +111,11 @@ class _Batch:
                 share.append(times / (len(words) + features.padding))
         self.same = same
         self.owner, self.word, self.share = np.array(owner, np.int32), np.array(word, np.int32), np.array(share, np.float32)
-        pieces = [known[w] if w in known else known.setdefault(w, np.array(features.pieces(w), np.int32)) for w in slots]
-        self.sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
+        # Bytes take half the memory of small arrays.
+        pieces = [known[w] if w in known else known.setdefault(w, np.array(features.pieces(w), np.int32).tobytes()) for w in slots]
+        self.sizes = np.fromiter(map(len, pieces), np.int32, len(pieces)) // 4
         self.words = len(slots)
-        self.used, piece = np.unique(np.concatenate([*pieces, [features.buckets]]).astype(np.int32), return_inverse=True)
+        self.used, piece = np.unique(np.append(np.frombuffer(b"".join(pieces), np.int32), np.int32(features.buckets)), return_inverse=True)
         self.piece = piece[:-1].astype(np.int32)
 
     def held(self) -> np.ndarray:
@@ -176,7 +179,9 @@ def train(
     batches = [_Batch([texts[i] for i in rows], y[rows], features, known) for rows in parts]
     known.clear()
     vectors = rng.normal(0, 0.1, (dims, features.buckets + 1))
-    texts_with = np.bincount(np.concatenate([rows.held() for rows in batches]), minlength=features.buckets + 1)
+    texts_with = np.zeros(features.buckets + 1, np.int64)
+    for rows in batches:
+        texts_with += np.bincount(rows.held(), minlength=features.buckets + 1)
     learned = texts_with >= rare * len(y)
     vectors[:, ~learned] = 0
     out, bias = rng.normal(0, 0.5, (dims, 2)), np.array([0, odds])
@@ -201,6 +206,12 @@ def train(
     return Classifier(features, (ahead @ vectors).astype(np.float32), float(bias[1] - bias[0]) + shift)
 
 
+def return_free_memory() -> None:
+    """Give memory that training has freed back to the system, where the C library can; the driver lives on for long."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def score_column(model: Classifier, text: Column) -> Column:
     """Probability of class 1 for each whole text, as a column."""
     shared = model

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import random
 import time
+import tracemalloc
 from hashlib import sha256
 from urllib.parse import urljoin
 
 import pytest
 
-from lakeworks.llm import byte_bpe, classifiers, decontamination, licences, main_text, token_counts, url_filter
+from lakeworks.llm import byte_bpe, classifiers, decontamination, embeddings, licences, main_text, token_counts, url_filter
 from lakeworks.llm.embeddings import Features
 
 ODD = [
@@ -81,6 +82,17 @@ def test_byte_bpe_searches_each_word_once(tokenizers_dir):
     assert searched.count(b" zyxwvu") == 1
 
 
+def test_training_takes_little_memory():
+    rng = random.Random(3)
+    words = [f"word{i}" for i in range(2000)]
+    texts = [" ".join(rng.sample(words, 200)) for _ in range(1500)]
+    tracemalloc.start()
+    embeddings.train(texts, [i % 2 for i in range(1500)], Features(), epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
+
+
 def test_byte_bpe_remembers_little(tokenizers_dir, monkeypatch):
     import tiktoken
 
