@@ -57,11 +57,14 @@ def _counter(codes: np.ndarray) -> np.ndarray:
     return (codes & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
+def common_shingles(docs: DataFrame, shingles: int) -> np.ndarray:
     """Which shingles very many documents hold, as a fixed number of flags.
 
     Any choice gives the same links as long as it is one for all documents, so
-    tasks leave out counters that stayed low.
+    tasks leave out counters that stayed low. In a small partition chance alone
+    lifts as many counters as common shingles do, so small ones are counted
+    together: a task gets at least about one shingle for each counter.
+    ``shingles`` is the sum of the sizes of all documents' sets.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +75,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         high = np.flatnonzero(total >= max(2, ABOVE_MEAN * total.mean()))
         yield pd.DataFrame({"counter": high, "n": total[high]})
 
-    counted = docs.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    texts = docs.select("text").coalesce(max(1, shingles // COUNTERS))
+    counted = texts.mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(COUNTERS, np.int64)
     total[counted["counter"].to_numpy(np.int64)] = counted["n"]
     return total >= max(COMMON, ABOVE_MEAN * total.mean())
@@ -343,7 +347,8 @@ class SimilarityJoin:
         sets = self.saved(sketched(self.docs), "sets")
         classes = self.saved(self.classes(sets), "classes")
         words = classes.agg(F.sum("n")).first()[0] or 0
-        met = meetings(self.docs, common_shingles(self.docs), words // (2 * GATHERED) + self.spark.sparkContext.defaultParallelism)
+        common = common_shingles(self.docs, sets.agg(F.sum("n_shingles")).first()[0] or 0)
+        met = meetings(self.docs, common, words // (2 * GATHERED) + self.spark.sparkContext.defaultParallelism)
         met = self.saved(met.join(classes.select("code", "node", "n", "sketch"), "code").select("key", "node", "n", "sketch"), "met")
         edges, components = None, None
         for turn in range(LED_ROUNDS + 1):

@@ -108,6 +108,14 @@ def test_linked_sets_have_a_word_in_common(monkeypatch):
     assert met < 300
 
 
+def test_common_shingles_in_small_partitions(spark):
+    # Each partition has one document, so none of them holds a shingle twice.
+    texts = [f"all of them hold this {' '.join(f'w{i}x{n}' for n in range(20))}" for i in range(40)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(t,) for t in texts], 40), "text string")
+    common = jaccard.common_shingles(docs, sum(len(shingle_set(t)) for t in texts))
+    assert np.flatnonzero(common).tolist() == jaccard._counter(shingle_set("all of them hold this")).tolist()
+
+
 def test_large_families_meet(spark, monkeypatch):
     # Tasks that gather little have many words that more than a few sets share.
     monkeypatch.setattr(jaccard, "GATHERED", 2000)
